@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.feeds import responses
-from magnetide.functions.values import contains_any, parse_json, strip
+from magnetide.functions.values import contains_any, evaluated_once, parse_json, strip
 from magnetide.operators.ordering import top_rows
 
 # Articles are read as text first, so that one malformed article leaves the others readable.
@@ -72,22 +72,18 @@ def parse_articles(payloads: DataFrame) -> DataFrame:
     article = F.col("article")
     listed = parse_json(F.col("body"), RESPONSE_JSON)["articles"]
     source = F.from_json(article["source"], "name string")["name"]
+    texts = {name: F.coalesce(article[name], F.lit("")) for name in ("title", "description", "url")}
+    fields = evaluated_once(
+        **{name: strip(text) for name, text in texts.items()},
+        published_at=article["publishedAt"],
+        source=F.coalesce(source, F.lit(UNKNOWN_SOURCE)),
+    )
     return (
         responses(payloads, "news")
         .select("payload_id", "fetched_at", F.posexplode(listed).alias("position", "json"))
         .where(F.col("json").startswith("{"))
         .withColumn("article", F.from_json("json", ARTICLE_JSON))
-        .select(
-            "payload_id",
-            "fetched_at",
-            "position",
-            *(
-                strip(F.coalesce(article[name], F.lit(""))).alias(name)
-                for name in ("title", "description", "url")
-            ),
-            article["publishedAt"].alias("published_at"),
-            F.coalesce(source, F.lit(UNKNOWN_SOURCE)).alias("source"),
-        )
+        .select("payload_id", "fetched_at", "position", fields)
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,19 @@ _INTEGER = r"^[+-]?\d+\z"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
+def present(*columns: str) -> Column:
+    """True where none of the columns is null. Unlike `dropna`, this reaches the Parquet scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+
+
+def evaluated_once(**columns: Column) -> Column:
+    """Select costly expressions so that later filters use their values instead of repeating them.
+
+    Catalyst copies a projection into the filters that it pushes below it, but not a generator.
+    """
+    return F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
 def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(_WHITE_SPACE))
 
@@ -45,8 +58,13 @@ def unless_missing(value: Column) -> Column:
     return F.nullif(value, F.lit(MISSING))
 
 
+def parse_decimal(text: Column) -> Column:
+    return F.when(text.rlike(_DECIMAL), text).cast("double")
+
+
 def parse_number(text: Column) -> Column:
-    return finite(F.when(text.rlike(_DECIMAL), text).try_cast("double"))
+    """Like `parse_decimal`, but also null where an exponent overflows."""
+    return finite(parse_decimal(text))
 
 
 def parse_integer(text: Column) -> Column:

@@ -7,11 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from magnetide.functions.clock import minute_of_day
 from magnetide.functions.curves import harmonic_basis
-from magnetide.operators.quiet_days import on_days
-from magnetide.operators.samples import present
-from magnetide.scratch import materialize
+from magnetide.operators.quiet_days import STATION_DAY, minutes_of, quiet_days
 
 _RESULT = """
     station string, test_day date, n_train bigint, n_test bigint, coefs array<double>,
@@ -19,10 +16,8 @@ _RESULT = """
 """
 
 
-def learn_harmonic_curves(
-    minutes: DataFrame, quiet: DataFrame, harmonics: int = 4, min_days: int = 3
-) -> DataFrame:
-    """Fit `h` minus its day's `level` on a station's `quiet` days, holding out the latest.
+def learn_harmonic_curves(summaries: DataFrame, harmonics: int = 4, min_days: int = 3) -> DataFrame:
+    """Fit the quiet days among a station's day `summaries`, less their levels, but for the latest.
 
     `coefs` is the constant, then the cosine and sine of each harmonic. Spark first reduces the
     minutes to a count, mean and variance per minute of day, which gives the same least-squares
@@ -42,19 +37,15 @@ def learn_harmonic_curves(
         return result
 
     station = Window.partitionBy("station")
-    days = quiet.select(
-        "station",
-        "day",
-        "level",
-        F.max("day").over(station).alias("test_day"),
-        F.count("*").over(station).alias("n_days"),
-    )
-    days = materialize(days.where(F.col("n_days") >= min_days), "quiet-days")
+    quiet = quiet_days(summaries).select(*STATION_DAY)
+    days = quiet.withColumns(
+        {"test_day": F.max("day").over(station), "n_days": F.count("*").over(station)}
+    ).where(F.col("n_days") >= min_days)
     target = F.col("h") - F.col("level")
     is_test = F.col("day") == F.col("test_day")
     return (
-        on_days(minutes.where(present("h")), days)
-        .groupBy("station", "test_day", is_test.alias("test"), minute_of_day("ts").alias("m"))
+        minutes_of(summaries.join(days, STATION_DAY), "day", "test_day", "level")
+        .groupBy("station", "test_day", is_test.alias("test"), "m")
         .agg(F.count("*").alias("n"), F.avg(target).alias("mean"), F.var_pop(target).alias("var"))
         .groupBy("station")
         .applyInPandas(fit, _RESULT)

@@ -7,17 +7,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from magnetide.functions.clock import HOURS_PER_DAY, MINUTES_PER_DAY, day_of, minute_of_day
+from magnetide.functions.clock import HOURS_PER_DAY
 from magnetide.functions.curves import curve_map
 from magnetide.operators.closes import WINDOW_MINUTES
 from magnetide.operators.k_index import MIN_VALID_MINUTES
-from magnetide.operators.quiet_days import (
-    QUIET_DAYS_PER_MONTH,
-    STATION_DAY,
-    daily_profiles,
-    quiet_days,
-)
-from magnetide.operators.samples import present, with_settings
+from magnetide.operators.quiet_days import QUIET_DAYS_PER_MONTH, STATION_DAY, quiet_days
+from magnetide.operators.samples import with_settings
 
 MIN_DAYS = 3
 QUIET_BELOW_K = 3
@@ -35,7 +30,7 @@ def _worst_ranges(h: np.ndarray, profiles: np.ndarray, to_curve: np.ndarray) ->
     return np.where(covered, ranges, 0).max(axis=1)
 
 
-def refine_quiet_days(minutes: DataFrame, stations: DataFrame, max_passes: int = 10) -> DataFrame:
+def refine_quiet_days(summaries: DataFrame, stations: DataFrame, max_passes: int = 10) -> DataFrame:
     """Per station and month, reselect the quiet days until the selection settles.
 
     Each pass builds a spline from the selected days and selects the days whose `worst_range`
@@ -46,10 +41,7 @@ def refine_quiet_days(minutes: DataFrame, stations: DataFrame, max_passes: int =
 
     def refine(days: pd.DataFrame) -> pd.DataFrame:
         days = days.sort_values("day", ignore_index=True)
-        h = np.full((len(days), MINUTES_PER_DAY), np.nan)
-        for row, day in enumerate(days.itertuples()):
-            h[row, day.m] = day.h - day.level
-        profiles = np.array(days["profile"].tolist(), dtype=float)
+        profiles, h = (np.stack(days[name]).astype(float) for name in ("profile", "minutes"))
         selected = np.flatnonzero(days["rank"] <= QUIET_DAYS_PER_MONTH)
         passes, reason = 0, None
         while reason is None:
@@ -66,17 +58,11 @@ def refine_quiet_days(minutes: DataFrame, stations: DataFrame, max_passes: int =
         result = days[STATION_DAY].assign(worst_range=worst, rounds=passes, stop_reason=reason)
         return result.iloc[selected]
 
-    values = (
-        minutes.where(present("h"))
-        .groupBy("station", day_of("ts").alias("day"))
-        .agg(F.collect_list(F.struct(minute_of_day("ts").alias("m"), "h")).alias("points"))
-        .select(*STATION_DAY, "points.m", "points.h")
-    )
     month = ["station", "month"]
     candidates = (
-        with_settings(quiet_days(daily_profiles(minutes), _DAYS_IN_MONTH), stations, "k_limits")
+        with_settings(quiet_days(summaries, _DAYS_IN_MONTH), stations, "k_limits")
         .withColumn("limit", F.element_at("k_limits", QUIET_BELOW_K))
         .withColumn("n_days", F.count("*").over(Window.partitionBy(*month)))
         .where(F.col("n_days") >= MIN_DAYS)
     )
-    return candidates.join(values, STATION_DAY).groupBy(*month).applyInPandas(refine, _RESULT)
+    return candidates.groupBy(*month).applyInPandas(refine, _RESULT)

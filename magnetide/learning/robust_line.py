@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from magnetide.functions.clock import minute_of_day
-from magnetide.operators.samples import present
 from magnetide.scratch import materialize
 
 HUBER_DELTA = 5.0
@@ -66,10 +64,10 @@ def _next_trials(lines: DataFrame) -> DataFrame:
     )
 
 
-def fit_robust_lines(minutes: DataFrame, delta: float = HUBER_DELTA) -> DataFrame:
-    """`station, n, a0, a1, loss`: the line of `h` on the minute of day with least mean loss."""
-    m = minute_of_day("ts").cast("double").alias("m")
-    points = materialize(minutes.where(present("h")).select("station", m, "h"), "huber-points")
+def fit_robust_lines(points: DataFrame, delta: float = HUBER_DELTA) -> DataFrame:
+    """`station, n, a0, a1, loss`: the line of `h` on the minute of day `m` of least mean loss."""
+    points = points.select("station", F.col("m").cast("double"), "h")
+    points = materialize(points, "huber-points")
     slope = F.coalesce(F.regr_slope("h", "m"), F.lit(0.0))
     least_squares = points.groupBy("station").agg(
         F.lit(1.0).alias("trial"),

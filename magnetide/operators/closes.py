@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from magnetide.functions.clock import (
     DAY,
     HOUR,
+    HOURS_PER_DAY,
     MINUTE,
+    MINUTES_PER_DAY,
     Moment,
     as_utc,
     floor_to,
+    midnight,
     require_ordered,
     shift,
     slot_of,
     slot_start,
 )
+from magnetide.functions.values import evaluated_once
 from magnetide.operators.ordering import time_grid
 
 CLOSE = ["station", "time_calc"]
@@ -46,6 +50,38 @@ def in_windows(rows: DataFrame, closes: DataFrame) -> DataFrame:
     )
 
 
+def as_stretches(window_minutes: DataFrame) -> DataFrame:
+    """Single minutes in the form that `day_stretches` gives."""
+    return window_minutes.select(*CLOSE, "ts", F.array("h").alias("minutes"))
+
+
+def day_stretches(days: DataFrame, closes: DataFrame, before: Column | None = None) -> DataFrame:
+    """Per close and day, the slice of the day's `minutes` in its window, which starts at `ts`.
+
+    Slices without any value are left out, as is everything from the time `before` on.
+    """
+    start, close = slot_of(midnight("day"), MINUTE), F.col("close")
+    limit = F.lit(MINUTES_PER_DAY)
+    if before is not None:
+        limit = F.least(slot_of(before, MINUTE) - start, limit)
+    reachable = [60 * hour for hour in range(HOURS_PER_DAY + WINDOW_HOURS)]
+    first = F.greatest(close - (WINDOW_MINUTES - 1), F.lit(0))
+    length = F.least(close + 1, "limit") - first
+    stretch = evaluated_once(
+        time_calc=slot_start(F.col("start") + close, MINUTE),
+        ts=slot_start(F.col("start") + first, MINUTE),
+        minutes=F.slice("minutes", first + 1, length),
+    )
+    return (
+        days.select("station", "minutes", start.alias("start"), limit.cast("int").alias("limit"))
+        .withColumn("close", F.explode(F.lit(reachable)))
+        .where(length > 0)
+        .select("station", stretch)
+        .where(F.array_max("minutes").isNotNull())
+        .join(closes, CLOSE, "left_semi")
+    )
+
+
 def close_grid(
     spans: DataFrame,
     step_hours: int = 1,
@@ -84,32 +120,3 @@ def pending_closes(
     """The closes of a grid that the `stored` K table lacks, or all of them when forced."""
     closes = close_grid(spans, step_hours, start, end)
     return closes if force else closes.join(stored, CLOSE, "left_anti")
-
-
-def window_coverage(minutes: DataFrame, closes: DataFrame) -> DataFrame:
-    """How many minutes of each close's window have a valid `h`, and those `minutes` in order."""
-    valid = (
-        in_windows(minutes.where(F.col("h").isNotNull()), closes)
-        .groupBy(*CLOSE)
-        .agg(
-            F.count("*").cast("int").alias("n_valid"),
-            F.min("ts").alias("first_valid"),
-            F.max("ts").alias("last_valid"),
-            F.sort_array(F.collect_list(F.struct("ts", "h"))).alias("minutes"),
-        )
-    )
-    return (
-        closes.join(valid, CLOSE, "left")
-        .fillna(0, "n_valid")
-        .select(
-            "station",
-            F.col("time_calc").alias("window_end"),
-            window_start("time_calc").alias("window_start"),
-            "n_valid",
-            F.lit(WINDOW_MINUTES).alias("n_expected"),
-            (F.col("n_valid") / WINDOW_MINUTES).alias("coverage"),
-            "first_valid",
-            "last_valid",
-            F.coalesce("minutes", F.array()).alias("minutes"),
-        )
-    )

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from magnetide.functions.clock import MICROSECOND, MINUTE
 from magnetide.functions.hampel import hampel_test
+from magnetide.functions.values import present
 from magnetide.operators.ordering import MAX_CELL_ROWS, cut_into_cells, sum_before
-from magnetide.operators.samples import present
+from magnetide.operators.packed import pack
+from magnetide.operators.samples import with_settings
 
 MODES = ("median", "blank", "off")
 
@@ -80,10 +82,6 @@ def _test_in_blocks(
     """Run the Hampel test on each series and return what `describe` says about each block."""
     usable = samples.where(present("ts", "x")).select(*keys, "ts", "x")
     cells = cut_into_cells(usable, keys, ["ts", "x"], max_rows=block_rows)
-    # Both lists take the same rows in the same order, and neither column has nulls.
-    packed = cells.rows.groupBy(*cells.id).agg(
-        F.collect_list(F.unix_micros("ts")).alias("micros"), F.collect_list("x").alias("x")
-    )
     first = F.floor(F.greatest(F.col("offset") - settings.reach, F.lit(0)) / block_rows)
     last = F.floor((F.col("offset") + F.col("n_rows") - 1 + settings.reach) / block_rows)
     dealt = cells.sizes.withColumn("offset", sum_before("n_rows", cells.in_order)).select(
@@ -105,7 +103,7 @@ def _test_in_blocks(
         return result
 
     key_schema = ", ".join(f"{name} {kind}" for name, kind in usable.select(*keys).dtypes)
-    blocks = packed.join(dealt, cells.id).groupBy(*keys, "block")
+    blocks = pack(cells.rows, cells.id, "x").join(dealt, cells.id).groupBy(*keys, "block")
     return blocks.applyInArrow(test_block, f"{key_schema}, {schema}")
 
 
@@ -209,6 +207,19 @@ def minute_parts(
     return _test_in_blocks(samples, keys, settings, block_rows, per_minute_sums, schema)
 
 
+def parts_from_cutover(parts: DataFrame, stations: DataFrame) -> DataFrame:
+    """The `minute_parts` that the samples from cutover on would give alone.
+
+    Trimming the parts spares the raw samples a join with the register.
+    """
+    cutover = F.col("cutover")
+    reaching_back = {
+        name: F.when(F.col(name) >= cutover, F.col(name)) for name in ("frame_from", "previous_from")
+    }
+    dated = with_settings(parts, stations, "cutover").where(F.col("ts") >= cutover)
+    return dated.withColumns(reaching_back).drop("cutover")
+
+
 def is_spike(minutes: tuple[Column, Column] | None = None) -> Column:
     """Whether a row of `minute_parts` is a spike.
 

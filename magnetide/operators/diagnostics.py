@@ -16,12 +16,23 @@ from magnetide.functions.clock import (
     month_of,
     seconds_between,
     slot_of,
+    slot_start,
 )
 from magnetide.functions.geomagnetic import total_field
+from magnetide.functions.values import present
 from magnetide.operators.asof import with_total_field
+from magnetide.operators.closes import (
+    CLOSE,
+    WINDOW_MINUTES,
+    close_grid,
+    day_stretches,
+    window_start,
+)
 from magnetide.operators.linear_model import residual, with_model
+from magnetide.operators.minutes import raw_minutes, spans_of
 from magnetide.operators.ordering import with_next
-from magnetide.operators.samples import absolute_field, present, with_settings
+from magnetide.operators.quiet_days import summarise_days
+from magnetide.operators.samples import Readings, absolute_field, from_cutover, with_settings
 from magnetide.scratch import materialize
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -53,6 +64,42 @@ def data_gaps(samples: DataFrame, min_seconds: int = 60) -> DataFrame:
     )
 
 
+def window_coverage(readings: Readings, closes: DataFrame | None = None) -> DataFrame:
+    """How many minutes of each close's window have a valid H; by default, of every hour's.
+
+    `minutes` holds the window's 180 values without despiking, null where there is none.
+    """
+    live = from_cutover(raw_minutes(readings.variometer, readings.stations), readings.stations)
+    archived = readings.archived().where(present("h"))
+    rows = archived.unionByName(materialize(live.drop("n"), "live-minutes"))
+    closes = materialize(close_grid(spans_of(rows)) if closes is None else closes, "closes")
+
+    # A window has at most two stretches, which meet at midnight.
+    stretches = day_stretches(summarise_days(rows), closes).groupBy(*CLOSE)
+    windows = stretches.agg(F.sort_array(F.collect_list(F.struct("ts", "minutes"))).alias("parts"))
+    start = slot_of(window_start("time_calc"), MINUTE)
+    lead_in = (slot_of(F.get("parts", 0)["ts"], MINUTE) - start).cast("int")
+    blank = F.array_repeat(F.lit(None).cast("double"), WINDOW_MINUTES)
+    padded = F.concat(F.slice(blank, 1, lead_in), F.flatten("parts.minutes"), blank)
+    valid = F.transform("minutes", lambda h, position: F.when(h.isNotNull(), position))
+    return (
+        closes.join(windows, CLOSE, "left")
+        .withColumn("minutes", F.coalesce(F.slice(padded, 1, WINDOW_MINUTES), blank))
+        .withColumn("valid", F.array_compact(valid))
+        .select(
+            "station",
+            F.col("time_calc").alias("window_end"),
+            window_start("time_calc").alias("window_start"),
+            F.size("valid").alias("n_valid"),
+            F.lit(WINDOW_MINUTES).alias("n_expected"),
+            (F.size("valid") / WINDOW_MINUTES).alias("coverage"),
+            slot_start(start + F.array_min("valid"), MINUTE).alias("first_valid"),
+            slot_start(start + F.array_max("valid"), MINUTE).alias("last_valid"),
+            "minutes",
+        )
+    )
+
+
 def second_coverage(samples: DataFrame) -> DataFrame:
     """Rows and distinct covered seconds per station, by day and by month (`grain`).
 

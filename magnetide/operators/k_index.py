@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from magnetide.functions.clock import HOUR, MINUTE, day_of, format_time, shift
+from magnetide.functions.clock import HOUR, MINUTE, day_of, format_time, minute_of_day, shift
 from magnetide.functions.geomagnetic import k_scale
+from magnetide.functions.values import present
 from magnetide.operators.closes import CLOSE, WINDOW_HOURS, window_start
 from magnetide.operators.ordering import top_rows
-from magnetide.operators.quiet_curves import PROVENANCE, current_runs, curve_residual
+from magnetide.operators.quiet_curves import PROVENANCE, current_runs
 from magnetide.operators.quiet_days import STATION_DAY
-from magnetide.operators.samples import present, with_settings
+from magnetide.operators.samples import with_settings
 
 MIN_VALID_MINUTES = 120
 RANGE_DECIMALS = 6
@@ -21,22 +22,23 @@ FAILURES = ("no_sr", "empty_window")
 
 def k_rows(
     closes: DataFrame,
-    windows: DataFrame,
+    stretches: DataFrame,
     curves: DataFrame,
     stations: DataFrame,
     min_valid: int = MIN_VALID_MINUTES,
 ) -> DataFrame:
     """A row per close in the K table's layout, with its `status`, `model` and `stored_run_id`.
 
-    `windows` holds each close's minutes and `curves` one quiet curve per station day. A whole
+    `stretches` hold each close's minutes and `curves` one quiet curve per station day. A whole
     window uses the curve of its close's day. The status is the first that applies of "no_sr",
     "empty_window", "warming_up" (too few valid minutes) and "ok"; only "ok" has a range and a K.
     """
     daily = {"day": day_of("time_calc")}
-    residual = curve_residual()
+    residual = F.col("h") - F.get("curve", F.col("first_minute") + F.col("later"))
     ranges = (
-        windows.withColumns(daily)
+        stretches.withColumns({**daily, "first_minute": minute_of_day("ts")})
         .join(curves.select(*STATION_DAY, "curve"), STATION_DAY)
+        .select("*", F.posexplode("minutes").alias("later", "h"))
         .groupBy(*CLOSE)
         .agg(F.count(residual).alias("n_valid"), (F.max(residual) - F.min(residual)).alias("range"))
     )

@@ -9,15 +9,11 @@ from pyspark.sql import functions as F
 
 from magnetide.functions.clock import MINUTE, day_of, floor_to, midnight, minute_of_day, shift
 from magnetide.functions.geomagnetic import linear_model
+from magnetide.functions.values import present
 from magnetide.operators.asof import asof_join
 from magnetide.operators.minutes import raw_minutes
-from magnetide.operators.quiet_days import (
-    MIN_POINTS_PER_DAY,
-    STATION_DAY,
-    Lookback,
-    choose_lookback,
-)
-from magnetide.operators.samples import present, with_settings
+from magnetide.operators.quiet_days import STATION_DAY, Lookback, choose_lookback, complete_days
+from magnetide.operators.samples import with_settings
 from magnetide.operators.seconds import REGRESSION_SUMS
 from magnetide.scratch import materialize
 
@@ -28,10 +24,6 @@ MEETING_MINUTE = 600
 LIVE_WAIT = timedelta(seconds=2)
 
 
-def complete_days(days: DataFrame, min_points: int = MIN_POINTS_PER_DAY) -> DataFrame:
-    return days.where(F.col("n") >= min_points)
-
-
 def last_complete_days(days: DataFrame, search_days: int = SEARCH_DAYS) -> DataFrame:
     """For each `today` on which a refit could run: the latest `complete_day` before it, and `n`.
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.functions.clock import MINUTE, floor_to
-from magnetide.operators.closes import CLOSE, in_windows, window_start
-from magnetide.operators.despiking import Despiking, is_spike, minute_parts
+from magnetide.functions.values import present
+from magnetide.operators.closes import CLOSE, as_stretches, day_stretches, in_windows, window_start
+from magnetide.operators.despiking import Despiking, is_spike, minute_parts, parts_from_cutover
 from magnetide.operators.ordering import time_grid
-from magnetide.operators.samples import Readings, present, with_settings
+from magnetide.operators.quiet_days import summarise_days
+from magnetide.operators.samples import Readings, with_settings
 from magnetide.scratch import materialize
 
 MIN_SAMPLES_PER_MINUTE = 20
@@ -41,12 +44,6 @@ def spans_of(rows: DataFrame, time: str = "ts") -> DataFrame:
     return rows.groupBy("station").agg(F.min(time).alias("start"), F.max(time).alias("end"))
 
 
-def record_spans(readings: Readings) -> DataFrame:
-    """The span of each station's usable readings, archive and live together."""
-    archived = readings.archived().where(present("h")).select("station", "ts")
-    return spans_of(archived.unionByName(readings.live().select("station", "ts")))
-
-
 def densify_minutes(minutes: DataFrame) -> DataFrame:
     """Add a row with `n` 0 for every absent minute between a station's first and last."""
     minutes = materialize(minutes, "minutes")
@@ -89,13 +86,22 @@ class MinuteRecord:
 
     @classmethod
     def of(cls, readings: Readings, despiking: Despiking = Despiking()) -> MinuteRecord:
-        parts = materialize(minute_parts(readings.live(), despiking), "minute-parts")
-        return cls(readings.stations, readings.archived().where(present("h")), parts, despiking)
+        stations = readings.stations
+        parts = parts_from_cutover(minute_parts(readings.variometer, despiking), stations)
+        archive = readings.archived().where(present("h"))
+        return cls(stations, archive, materialize(parts, "minute-parts"), despiking)
+
+    @cached_property
+    def days(self) -> DataFrame:
+        """`summarise_days` of the stitched series, computed on first use."""
+        live = despiked_minutes(self.parts, self.stations, self.despiking)
+        rows = self.archive.unionByName(live.select(*self.archive.columns))
+        return materialize(summarise_days(rows), "day-summaries")
 
     def spans(self) -> DataFrame:
-        """Each station's first and last minute."""
-        archived = self.archive.select("station", floor_to("ts", MINUTE).alias("ts"))
-        return spans_of(archived.unionByName(self.parts.select("station", "ts")))
+        """The first and last time of each station's record."""
+        ends = self.days.select("station", F.explode(F.array("start", "end")).alias("ts"))
+        return spans_of(ends.unionByName(self.parts.select("station", "ts")))
 
     def stitched(self) -> DataFrame:
         """`station, ts, origin, n, h`: archive minutes, then live minutes despiked in one go."""
@@ -109,14 +115,26 @@ class MinuteRecord:
         )
         return archived.unionByName(live)
 
-    def windows(self, closes: DataFrame) -> DataFrame:
+    def window_minutes(self, closes: DataFrame) -> DataFrame:
         """`station, time_calc, ts, n, h`: each close's minutes, despiked within its window."""
-        live = despiked_minutes(
+        archived = in_windows(minute_means(self.archive, "h"), closes)
+        return self._live_windows(closes, self.despiking.mode).unionByName(archived)
+
+    def window_stretches(self, closes: DataFrame, mode: str) -> DataFrame:
+        """The same values under a despiking `mode`, as arrays `minutes` that start at `ts`.
+
+        Archive minutes are alike in every window, so they are sliced from the day summaries
+        instead of being repeated row by row.
+        """
+        live = as_stretches(self._live_windows(closes, mode))
+        days = with_settings(self.days, self.stations, "cutover")
+        return live.unionByName(day_stretches(days, closes, F.col("cutover")))
+
+    def _live_windows(self, closes: DataFrame, mode: str) -> DataFrame:
+        return despiked_minutes(
             in_windows(self.parts, closes),
             self.stations,
-            self.despiking,
+            replace(self.despiking, mode=mode),
             keys=CLOSE,
             within=(window_start("time_calc"), F.col("time_calc")),
-        )
-        archived = in_windows(minute_means(self.archive, "h"), closes)
-        return live.drop("n_spikes").unionByName(archived)
+        ).drop("n_spikes")

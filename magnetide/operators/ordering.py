@@ -6,16 +6,17 @@ whatever must cross a cell's edge is worked out on a table with one row per cell
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from magnetide.functions.clock import HOUR, SECOND, day_of, slot_of
+from magnetide.functions.clock import HOUR, MINUTE, SECOND, day_of, slot_of
 from magnetide.scratch import materialize
 
+CELL_WIDTH = 15 * MINUTE
 MAX_CELL_ROWS = 250_000
 _GRID_CHUNK = 4096
 
@@ -23,8 +24,13 @@ _GRID_CHUNK = 4096
 def sort_across_tasks(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Sort rows into evenly filled tasks, spreading even identical rows by their input split."""
     ranges = [*order, F.spark_partition_id()]
-    spread = rows.repartitionByRange(tasks, *ranges) if tasks else rows.repartitionByRange(*ranges)
-    return spread.sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(tasks, *ranges) if tasks else rows.repartitionByRange(*ranges)
+    return ranged.sortWithinPartitions(*order)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores, where they are too few for Spark to see how much work each is."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def sum_before(value: Column | str, window: WindowSpec) -> Column:
@@ -70,31 +76,38 @@ def cut_into_cells(
     keys: Sequence[str],
     order: Sequence[str],
     *summaries: Column,
+    width: timedelta = CELL_WIDTH,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     max_rows: int = MAX_CELL_ROWS,
 ) -> Cells:
     """Cut each series into cells of at most `max_rows` rows, however skewed it is.
 
-    A cell is normally one hour of the time in `order[0]`, which takes no shuffle to assign. An
-    hour with more rows, from a very fast logger, a stuck clock or a flood of copies, is sorted
-    across tasks and cut into pieces. `sizes` has each cell's `n_rows` and `summaries`.
+    A cell is normally one `width` of the time in `order[0]`, which takes no shuffle to assign. A
+    slot with more rows, from a very fast logger, a stuck clock or a flood of copies, is passed
+    through `condense`, sorted across tasks and cut into pieces. `sizes` has each cell's `n_rows`
+    and `summaries`.
     """
-    hour = [*keys, "slot"]
+    slot = [*keys, "slot"]
+
+    def slotted(some: DataFrame) -> DataFrame:
+        return some.select(*rows.columns, slot_of(order[0], width).alias("slot"))
 
     def measure(cells: DataFrame) -> DataFrame:
-        return cells.groupBy(*hour, "piece").agg(F.count("*").alias("n_rows"), *summaries)
+        return cells.groupBy(*slot, "piece").agg(F.count("*").alias("n_rows"), *summaries)
 
-    hourly = rows.withColumns({"slot": slot_of(order[0], HOUR), "piece": F.lit(0).cast("long")})
-    sizes = materialize(measure(hourly), "cell-sizes")
-    crowded = sizes.where(F.col("n_rows") > max_rows).select(*hour)
+    whole = slotted(rows).withColumn("piece", F.lit(0).cast("long"))
+    sizes = materialize(measure(whole), "cell-sizes")
+    crowded = sizes.where(F.col("n_rows") > max_rows).select(*slot)
     if crowded.isEmpty():
-        return Cells(hourly, sizes, tuple(keys))
+        return Cells(whole, sizes, tuple(keys))
 
-    crowded = materialize(crowded, "crowded-hours")
-    in_sequence = sort_across_tasks(hourly.join(crowded, hour, "left_semi"), [*keys, *order])
+    crowded = materialize(crowded, "crowded-slots")
+    surplus = slotted(condense(whole.join(crowded, slot, "left_semi")))
     piece = F.call_function("div", F.monotonically_increasing_id(), F.lit(max_rows))
-    pieces = materialize(in_sequence.withColumn("piece", piece), "cell-pieces")
+    pieces = sort_across_tasks(surplus, [*keys, *order]).withColumn("piece", piece)
+    pieces = materialize(pieces, "cell-pieces")
     return Cells(
-        hourly.join(crowded, hour, "left_anti").unionByName(pieces),
+        whole.join(crowded, slot, "left_anti").unionByName(pieces),
         sizes.where(F.col("n_rows") <= max_rows).unionByName(measure(pieces)),
         tuple(keys),
     )

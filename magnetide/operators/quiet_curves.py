@@ -20,8 +20,9 @@ from magnetide.functions.clock import (
     minute_of_day,
 )
 from magnetide.functions.curves import SPLINE, coefficient_map, curve_map, fit_quality
+from magnetide.functions.values import present
+from magnetide.operators.ordering import spread
 from magnetide.operators.quiet_days import STATION_DAY, Lookback, choose_lookback
-from magnetide.operators.samples import present
 
 # `run_source` of curves built from the archive and the variometer together.
 MIXED_SOURCE = "mixto"
@@ -80,6 +81,7 @@ def hourly_anchors(profiles: DataFrame, histories: DataFrame) -> DataFrame:
     gathered = (
         histories.withColumn("quiet_day", F.explode("quiet_days"))
         .join(members, ["station", "quiet_day"])
+        .transform(spread, *STATION_DAY)
         .groupBy(*histories.columns)
         .agg(
             F.sort_array(F.collect_list("level")).alias("levels"),
@@ -213,25 +215,14 @@ def saved_curves(days: DataFrame, runs: DataFrame, points: DataFrame) -> DataFra
     )
 
 
-def curve_residual() -> Column:
-    """`h` minus `curve` at the minute of day of `ts`."""
-    return F.col("h") - F.get("curve", minute_of_day("ts"))
-
-
 def subtract_saved_curves(minutes: DataFrame, runs: DataFrame, points: DataFrame) -> DataFrame:
     """Each minute with its day's current `run_id`, that curve's `sr_h` and the residual `rh`."""
     curves = saved_curves(current_runs(runs), runs, points)
     return (
         minutes.withColumn("day", day_of("ts"))
         .join(curves, STATION_DAY, "left")
-        .select(
-            "station",
-            "ts",
-            "h",
-            "run_id",
-            F.get("curve", minute_of_day("ts")).alias("sr_h"),
-            curve_residual().alias("rh"),
-        )
+        .withColumn("sr_h", F.get("curve", minute_of_day("ts")))
+        .select("station", "ts", "h", "run_id", "sr_h", (F.col("h") - F.col("sr_h")).alias("rh"))
     )
 
 

@@ -8,13 +8,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from magnetide.functions.arrays import sorted_median
-from magnetide.functions.clock import HOURS_PER_DAY, day_of, hour_of_day, midnight
-from magnetide.operators.ordering import top_rows
-from magnetide.operators.samples import present
+from magnetide.functions.clock import (
+    DAY,
+    HOURS_PER_DAY,
+    MICROSECOND,
+    MINUTE,
+    MINUTES_PER_DAY,
+    day_of,
+    floor_to,
+    midnight,
+)
+from magnetide.functions.values import present
+from magnetide.operators.ordering import MAX_CELL_ROWS, cut_into_cells, spread, top_rows
+from magnetide.operators.packed import pack, summarise_packed
+from magnetide.operators.samples import mean_duplicates
 
 STATION_DAY = ["station", "day"]
 MIN_POINTS_PER_DAY = 1200
@@ -22,6 +33,11 @@ QUIET_DAYS_PER_MONTH = 5
 # Scores are compared at this precision, so that the order of a sum cannot decide a tie.
 SCORE_DECIMALS = 9
 
+_DAY_SUMMARY = """
+    n bigint, start timestamp, end timestamp, delta_h double, level double,
+    profile array<double>, minutes array<double>
+"""
+
 
 @dataclass(frozen=True)
 class Lookback:
@@ -39,57 +55,73 @@ class Lookback:
             raise ValueError("the look-back needs 1 <= min_quiet_days <= per_month")
 
 
-def _with_steps(minutes: DataFrame) -> DataFrame:
-    """Valid minutes with their `day` and absolute `step`, which bridges gaps but not midnight."""
+def daily_activity(minutes: DataFrame, min_minutes: int = MIN_POINTS_PER_DAY) -> DataFrame:
+    """Per well-covered station day: `n`, the mean absolute step `delta_h`, and `h_mean`.
+
+    Steps bridge missing minutes, but not midnight.
+    """
     previous = F.lag("h").over(Window.partitionBy(*STATION_DAY).orderBy("ts"))
-    return (
+    days = (
         minutes.where(present("h"))
         .withColumn("day", day_of("ts"))
         .withColumn("step", F.abs(F.col("h") - previous))
-    )
-
-
-def daily_activity(minutes: DataFrame, min_minutes: int = MIN_POINTS_PER_DAY) -> DataFrame:
-    """Per well-covered station day: `n`, the mean absolute step `delta_h`, and `h_mean`."""
-    return (
-        _with_steps(minutes)
         .groupBy(*STATION_DAY)
         .agg(F.count("*").alias("n"), F.avg("step").alias("delta_h"), F.avg("h").alias("h_mean"))
-        .where(F.col("n") >= min_minutes)
     )
+    return complete_days(days, min_minutes)
+
+
+def complete_days(days: DataFrame, min_points: int = MIN_POINTS_PER_DAY) -> DataFrame:
+    return days.where(F.col("n") >= min_points)
+
 
+def _row_medians(rows: np.ndarray) -> np.ndarray:
+    """Median of each row without its NaNs, or NaN if that leaves nothing."""
+    ranked, counts = np.sort(rows), (~np.isnan(rows)).sum(axis=1)
+    each = np.arange(len(rows))
+    return (ranked[each, (counts - 1) // 2] + ranked[each, counts // 2]) / 2
 
-def daily_profiles(minutes: DataFrame, min_minutes: int = MIN_POINTS_PER_DAY) -> DataFrame:
-    """Per well-covered station day: `n`, `delta_h`, its median `level`, and `profile`.
 
-    The profile holds the 24 hourly medians relative to the level, null for an hour without values.
+def _summarise_day(micros: np.ndarray, values: np.ndarray) -> dict:
+    minute = micros // (MINUTE // MICROSECOND) % MINUTES_PER_DAY
+    counts = np.bincount(minute, minlength=MINUTES_PER_DAY)
+    h = np.bincount(minute, values, MINUTES_PER_DAY) / np.where(counts > 0, counts, np.nan)
+    valid, level = h[counts > 0], _row_medians(h[None])[0]
+    return {
+        "n": len(valid),
+        "start": int(micros.min()),
+        "end": int(micros.max()),
+        "delta_h": np.abs(np.diff(valid)).mean() if len(valid) > 1 else None,
+        "level": level,
+        "profile": _row_medians((h - level).reshape(HOURS_PER_DAY, -1)),
+        "minutes": h,
+    }
+
+
+def summarise_days(rows: DataFrame, max_rows: int = MAX_CELL_ROWS) -> DataFrame:
+    """Everything that curves and K need of each station day, from rows of `station, ts, h`.
+
+    `minutes` holds the day's 1,440 minute means, of which `n` exist, from `start` to `end`.
+    `delta_h` is their mean absolute step and `level` their median. `profile` holds the 24 hourly
+    medians relative to the level. Minutes and hours without values are null.
     """
-    hours = (
-        _with_steps(minutes)
-        .groupBy(*STATION_DAY, hour_of_day("ts").alias("hour"))
-        .agg(F.sort_array(F.collect_list("h")).alias("values"), F.sum("step").alias("steps"))
-    )
-    days = hours.groupBy(*STATION_DAY).agg(
-        F.sum(F.size("values")).alias("n"),
-        F.sum("steps").alias("steps"),
-        F.map_from_entries(F.collect_list(F.struct("hour", "values"))).alias("by_hour"),
-    )
-    profile = F.transform(
-        F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)),
-        lambda hour: sorted_median(F.col("by_hour")[hour], minus=F.col("level")),
-    )
-    return (
-        days.where(F.col("n") >= min_minutes)
-        .withColumn("values", F.sort_array(F.flatten(F.map_values("by_hour"))))
-        .withColumn("level", sorted_median(F.col("values")))
-        .select(
-            *STATION_DAY,
-            "n",
-            F.try_divide("steps", F.col("n") - 1).alias("delta_h"),
-            "level",
-            profile.alias("profile"),
-        )
+
+    def by_minute(crowded: DataFrame) -> DataFrame:
+        return mean_duplicates(crowded.withColumn("ts", floor_to("ts", MINUTE)), ["h"])
+
+    valid = rows.where(present("ts", "h")).select("station", "ts", "h")
+    cells = cut_into_cells(
+        valid, ["station"], ["ts"], width=DAY, condense=by_minute, max_rows=max_rows
     )
+    # A condensed day has at most 1,440 rows, so its pieces can be joined up again.
+    days = pack(cells.rows.withColumn("day", day_of("ts")), STATION_DAY, "h")
+    return summarise_packed(days, "h", _summarise_day, _DAY_SUMMARY)
+
+
+def minutes_of(days: DataFrame, *kept: str) -> DataFrame:
+    """The valid minutes of `summarise_days` rows as `station, m, h` with the `kept` columns."""
+    values = F.posexplode("minutes").alias("m", "h")
+    return days.select("station", *kept, values).where(present("h"))
 
 
 def _score() -> Column:
@@ -129,6 +161,7 @@ def choose_lookback(
     reachable = (
         targets.select(*STATION_DAY, F.explode(months_back(day, lookback)).alias("month"))
         .join(months, ["station", "month"], "left")
+        .transform(spread, *STATION_DAY)
         .groupBy(*STATION_DAY)
         .agg(F.sort_array(F.collect_list(F.struct("month", "ranked")))["ranked"].alias("months"))
     )

@@ -4,16 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.functions import geomagnetic
-from magnetide.functions.clock import MINUTE, Moment, as_utc, floor_to, parse_time, require_ordered
-from magnetide.functions.values import finite
-from magnetide.operators.asof import with_total_field
+from magnetide.functions.clock import (
+    EPOCH,
+    MICROSECOND,
+    MINUTE,
+    Moment,
+    as_utc,
+    floor_to,
+    parse_time,
+    require_ordered,
+)
+from magnetide.functions.values import finite, present
+from magnetide.operators.asof import readings_since, with_total_field
 from magnetide.operators.ordering import newest
 from magnetide.scratch import materialize
 
@@ -22,11 +30,6 @@ FIELD_COLUMNS = ("h", "d_min", "d_deg", "vertical", "north", "east", "inclinatio
 VIEW_LENGTH = 300
 
 
-def present(*columns: str) -> Column:
-    """True where none of the columns is null. Unlike `dropna`, this reaches the Parquet scan."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
-
-
 def between(
     rows: DataFrame,
     start: Moment | None,
@@ -44,6 +47,13 @@ def between(
     return rows
 
 
+def time_bounds(rows: DataFrame, time: str) -> tuple[datetime, datetime]:
+    """The first and last value of a time column; both are the epoch when there is none."""
+    micros = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    first, last = (EPOCH + (value or 0) * MICROSECOND for value in micros)
+    return first, last
+
+
 def with_settings(rows: DataFrame, stations: DataFrame, *settings: str) -> DataFrame:
     """Keep the rows of registered stations and add the named columns of the register."""
     return rows.join(stations.select("station", *settings), "station")
@@ -73,11 +83,6 @@ class Readings:
         """`station, ts, h` of the archive rows before cutover; `h` may be null."""
         return before_cutover(resolve_h(self.archive, self.stations), self.stations)
 
-    def live(self) -> DataFrame:
-        """`station, ts, x` of the usable samples from cutover on."""
-        usable = self.variometer.where(present("ts", "x")).select("station", "ts", "x")
-        return from_cutover(usable, self.stations)
-
     def between(self, start: Moment | None, end: Moment | None) -> Readings:
         return replace(
             self,
@@ -85,9 +90,6 @@ class Readings:
             variometer=between(self.variometer, start, end),
         )
 
-    def of_stations(self, wanted: DataFrame) -> Readings:
-        return replace(self, stations=self.stations.join(wanted, "station", "left_semi"))
-
 
 def resolve_h(archive: DataFrame, stations: DataFrame) -> DataFrame:
     """`station, ts, h` from an archive that holds either absolute H or only its departure `x`.
@@ -99,7 +101,9 @@ def resolve_h(archive: DataFrame, stations: DataFrame) -> DataFrame:
     if source is None:
         raise ValueError(f"an archive needs a column h or x, but this has {archive.columns}")
     rows = archive.select(*(columns[name].alias(name) for name in ("station", "ts", source)))
-    h = F.col("h") if source == "h" else F.col("h0") + F.col("x")
+    if source == "h":
+        return rows
+    h = F.col("h0") + F.col("x")
     return with_settings(rows, stations, "h0").select("station", "ts", h.alias("h"))
 
 
@@ -168,7 +172,9 @@ def field_view(
 
     In the result `x`, `y` and `z` are the geographic north, east and vertical components.
     """
-    field = absolute_field(with_total_field(samples, scalar_readings), stations)
+    starts = samples.groupBy("station").agg(F.min("ts").alias("start"))
+    readings = readings_since(scalar_readings, materialize(starts, "view-starts"))
+    field = absolute_field(with_total_field(samples, readings), stations)
     return field.join(models, "station", "left").select(
         "station",
         "ts",

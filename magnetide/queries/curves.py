@@ -10,17 +10,19 @@ from magnetide.operators.minutes import MinuteRecord
 from magnetide.operators.quiet_days import STATION_DAY
 from magnetide.plans.curves import build_curves
 from magnetide.queries.minutes import DAILY_ACTIVITY_SQL, STITCH_MINUTES_SQL, stitch_minutes
-from magnetide.scratch import materialize
 from magnetide.sources.dataset import Dataset
 from magnetide.sources.products import CURVE_TABLES, Products
 
 
+def _days_and_histories(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    record = MinuteRecord.of(Dataset(spark, folder).readings())
+    days = quiet_days.complete_days(record.days)
+    return days, quiet_days.choose_lookback(days, quiet_days.calendar_days(record.spans()))
+
+
 def choose_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """The shortest history that gives each station day enough quiet days for a curve."""
-    record = MinuteRecord.of(Dataset(spark, folder).readings())
-    histories = quiet_days.choose_lookback(
-        quiet_days.daily_activity(record.stitched()), quiet_days.calendar_days(record.spans())
-    )
+    _, histories = _days_and_histories(spark, folder)
     return histories.withColumn("quiet_days", F.sort_array("quiet_days"))
 
 
@@ -48,10 +50,7 @@ CHOOSE_LOOKBACK_SQL = f"""
 
 
 def _anchors(spark: SparkSession, folder: str) -> DataFrame:
-    record = MinuteRecord.of(Dataset(spark, folder).readings())
-    profiles = materialize(quiet_days.daily_profiles(record.stitched()), "daily-profiles")
-    histories = quiet_days.choose_lookback(profiles, quiet_days.calendar_days(record.spans()))
-    return quiet_curves.hourly_anchors(profiles, histories)
+    return quiet_curves.hourly_anchors(*_days_and_histories(spark, folder))
 
 
 def hourly_anchors(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,34 +10,35 @@ from magnetide.learning.forecast import forecast_ranges
 from magnetide.learning.harmonic_curve import learn_harmonic_curves
 from magnetide.learning.robust_line import fit_robust_lines
 from magnetide.operators.k_index import calibrate_limits
-from magnetide.operators.quiet_days import STATION_DAY, daily_activity, daily_profiles, on_days, quiet_days
-from magnetide.queries.minutes import stitch_minutes
-from magnetide.scratch import materialize
+from magnetide.operators.minutes import MinuteRecord
+from magnetide.operators.quiet_days import STATION_DAY, complete_days, minutes_of, quiet_days
 from magnetide.sources.dataset import Dataset
 
 
+def _covered_days(spark: SparkSession, folder: str) -> DataFrame:
+    return complete_days(MinuteRecord.of(Dataset(spark, folder).readings()).days)
+
+
 def refine_quiet_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's quiet days, reselected by their range about the curve until that settles."""
     stations = Dataset(spark, folder)["stations"]
-    return refinement.refine_quiet_days(stitch_minutes(spark, folder), stations)
+    return refinement.refine_quiet_days(_covered_days(spark, folder), stations)
 
 
 def robust_linear_sq(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's linear quiet-day model, fitted so that disturbed stretches cannot pull it."""
-    minutes = stitch_minutes(spark, folder)
-    quiet = materialize(quiet_days(daily_activity(minutes)).select(*STATION_DAY), "quiet-days")
-    return fit_robust_lines(on_days(minutes, quiet))
+    days = _covered_days(spark, folder)
+    return fit_robust_lines(minutes_of(days.join(quiet_days(days), STATION_DAY, "left_semi")))
 
 
 def learn_harmonic_quiet_curve(spark: SparkSession, folder: str) -> DataFrame:
     """A four-harmonic quiet curve per station, tested on its latest quiet day."""
-    minutes = stitch_minutes(spark, folder)
-    return learn_harmonic_curves(minutes, quiet_days(daily_profiles(minutes)))
+    return learn_harmonic_curves(_covered_days(spark, folder))
 
 
 def cluster_daily_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Station days in four groups by the shape of their daily variation."""
-    return cluster_profiles(daily_profiles(stitch_minutes(spark, folder)))
+    return cluster_profiles(_covered_days(spark, folder))
 
 
 def forecast_k(spark: SparkSession, folder: str) -> DataFrame:

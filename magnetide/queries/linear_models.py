@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from magnetide.operators.linear_model import complete_days, fit_lines, last_complete_days
-from magnetide.operators.seconds import daily_point_counts, daily_seconds
+from magnetide.operators.linear_model import fit_lines, last_complete_days
+from magnetide.operators.quiet_days import complete_days
+from magnetide.operators.seconds import daily_seconds
 from magnetide.plans.models import recompute_models
 from magnetide.queries.files import CURRENT_MODELS_SQL
 from magnetide.scratch import materialize
@@ -45,8 +46,7 @@ STITCH_SECONDS_DAILY_SQL = f"""
 
 def last_complete_day(spark: SparkSession, folder: str) -> DataFrame:
     """For each day on which a refit could run, the latest earlier day with enough data."""
-    days = daily_point_counts(Dataset(spark, folder).readings())
-    return last_complete_days(materialize(days, "daily-counts"))
+    return last_complete_days(materialize(stitch_seconds_daily(spark, folder), "daily-seconds"))
 
 
 LAST_COMPLETE_DAY_SQL = f"""

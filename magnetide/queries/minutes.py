@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from magnetide.operators import quiet_days as activity
 from magnetide.operators.minutes import MinuteRecord, densify_minutes, minute_means, raw_minutes
-from magnetide.operators.samples import resolve_h
+from magnetide.operators.samples import resolve_h, with_settings
 from magnetide.queries.samples import HAMPEL_TEST_SQL
 from magnetide.sources.dataset import Dataset
 
@@ -39,7 +39,8 @@ def resolve_archive_h(spark: SparkSession, folder: str) -> DataFrame:
 
     def minutes(layout: str, column: str) -> DataFrame:
         rows = resolve_h(data["archive_minutes"].select("station", "ts", column), data["stations"])
-        return minute_means(rows, "h").select(F.lit(layout).alias("layout"), "*")
+        registered = with_settings(minute_means(rows, "h"), data["stations"])
+        return registered.select(F.lit(layout).alias("layout"), "*")
 
     return minutes("absolute", "h").unionByName(minutes("delta", "x"))
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from magnetide.functions.values import present
 from magnetide.operators import despiking, samples
 from magnetide.operators.asof import with_total_field
 from magnetide.operators.despiking import Despiking, despiked
-from magnetide.operators.samples import present
 from magnetide.plans import ingest
 from magnetide.queries.files import CURRENT_MODELS_SQL
 from magnetide.scratch import new_folder

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from magnetide.functions.clock import as_utc, parse_date, parse_time
-from magnetide.functions.values import parse_json, parse_number
+from magnetide.functions.values import evaluated_once, parse_json, parse_number, present
 from magnetide.operators.ordering import top_rows
 from magnetide.operators.quiet_days import QUIET_DAYS_PER_MONTH
-from magnetide.operators.samples import present
 from magnetide.sources.files import file_name, read_folder
 
 FILE_PREFIX, FILE_SUFFIX = "coef_SQ_poly1_", ".json"
@@ -44,7 +43,7 @@ def parse_models(files: DataFrame) -> DataFrame:
 
     return (
         _model_files(files)
-        .withColumn("model", parse_json(F.col("file_text"), MODEL_JSON))
+        .select("*", evaluated_once(model=parse_json(F.col("file_text"), MODEL_JSON)))
         .select(
             "file_path",
             "station",

@@ -32,6 +32,7 @@ LAYOUTS = {
         ("run_id", "minute_of_day"),
         "run_block",
         lambda: F.floor(F.col("run_id") / RUNS_PER_PARTITION),
+        clustered=True,
     ),
 }
 CURVE_TABLES = ("sr_runs", "sr_curves")

@@ -26,12 +26,17 @@ _locks: dict[str, RLock] = {}
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its keys, and the partition that a row's keys put it in."""
+    """A table's columns, its keys, and the partition that a row's keys put it in.
+
+    Rows are shuffled into a few sorted files per partition, unless they come `clustered` so that
+    each task has rows for only a few partitions anyway.
+    """
 
     schema: str
     keys: Sequence[str]
     partition: str = "part"
     partition_of: Callable[[], Column] = lambda: F.lit(0)
+    clustered: bool = False
 
     @classmethod
     def daily(cls, schema: str, time: str = "ts") -> Layout:
@@ -188,11 +193,10 @@ class Store:
         """A writer that splits large partitions and, when overwriting, spares all the others."""
         partition = self.layout.partition
         constants = (F.lit(value).alias(name) for name, value in subfolders.items())
-        return (
-            rows.select(*self._columns(rows.columns), *constants)
-            .withColumn(partition, self.layout.partition_of())
-            .hint("rebalance", partition)
-            .sortWithinPartitions(partition, *subfolders, *self.layout.keys)
-            .write.partitionBy(partition, *subfolders)
-            .option("partitionOverwriteMode", "dynamic")
-        )
+        placed = self.layout.partition_of().alias(partition)
+        rows = rows.select(*self._columns(rows.columns), placed, *constants)
+        if not self.layout.clustered:
+            order = (partition, *subfolders, *self.layout.keys)
+            rows = rows.hint("rebalance", partition).sortWithinPartitions(*order)
+        writer = rows.write.partitionBy(partition, *subfolders)
+        return writer.option("partitionOverwriteMode", "dynamic")

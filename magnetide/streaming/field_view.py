@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from magnetide.functions.values import present
+from magnetide.operators.asof import readings_since
 from magnetide.operators.ordering import top_rows
 from magnetide.operators.samples import (
     COMPONENTS,
     VIEW_LENGTH,
     field_view,
     newest_samples,
-    present,
     with_settings,
 )
 from magnetide.scratch import materialize
@@ -61,21 +62,10 @@ class FieldViewJob(LiveJob):
         return top_rows(samples, ["station"], newest_first, self.n)
 
     def _matchable(self, readings: DataFrame) -> DataFrame:
-        """Drop the readings before the one that the oldest sample of a full view is matched with."""
-        full_views = (
-            self.samples.read()
-            .groupBy("station")
-            .agg(F.min("ts").alias("oldest"), F.count("*").alias("n"))
-            .where(F.col("n") >= self.n)
-        )
-        matched = (
-            readings.join(full_views, "station")
-            .where(F.col("ts") <= F.col("oldest"))
-            .groupBy("station")
-            .agg(F.max("ts").alias("needed_from"))
-        )
-        marked = readings.join(materialize(matched, "needed-readings"), "station", "left")
-        return marked.where(F.col("ts") >= F.coalesce("needed_from", "ts"))
+        """Until a view is full, a sample of any age can enter it and every reading is kept."""
+        start = F.when(F.count("ts") >= self.n, F.min("ts")).alias("start")
+        in_view = self.stations.join(self.samples.read(), "station", "left")
+        return readings_since(readings, materialize(in_view.groupBy("station").agg(start), "starts"))
 
     def result(self) -> DataFrame:
         return self.view.read()
