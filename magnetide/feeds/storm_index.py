@@ -13,7 +13,7 @@ from magnetide.functions.values import lines_of, strip
 MISSING_FROM = 9000
 
 _TAG = r"<[^>]+>"
-_DAY = r"^\d{1,2}(\s|\z)"
+_DAY = r"^\d{1,2}([\s-]|\z)"
 _DAY_WITH_VALUES = r"^\d{1,2}\s+(-?\d+\s+){4}"
 _INTEGER = r"-?\d+"
 

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from magnetide.functions.clock import MICROSECOND, MINUTE
 from magnetide.functions.hampel import hampel_test
@@ -87,6 +89,8 @@ def _test_in_blocks(
     dealt = cells.sizes.withColumn("offset", sum_before("n_rows", cells.in_order)).select(
         *cells.id, "offset", F.explode(F.sequence(first, last)).alias("block")
     )
+    result_schema = StructType([*usable.select(*keys).schema, *StructType.fromDDL(schema)])
+    arrow_schema = to_arrow_schema(result_schema)
 
     def test_block(group: pa.Table) -> pa.Table:
         group = group.sort_by("offset")
@@ -100,11 +104,10 @@ def _test_in_blocks(
         result = describe(_Block(micros, x, *tested, offset, own))
         for position, key in enumerate(keys):
             result = result.add_column(position, key, pa.repeat(group[key][0], len(result)))
-        return result
+        return result.cast(arrow_schema)
 
-    key_schema = ", ".join(f"{name} {kind}" for name, kind in usable.select(*keys).dtypes)
     blocks = pack(cells.rows, cells.id, "x").join(dealt, cells.id).groupBy(*keys, "block")
-    return blocks.applyInArrow(test_block, f"{key_schema}, {schema}")
+    return blocks.applyInArrow(test_block, result_schema)
 
 
 def _sample_order(micros: np.ndarray, x: np.ndarray) -> np.ndarray:

@@ -32,7 +32,13 @@ from magnetide.operators.linear_model import residual, with_model
 from magnetide.operators.minutes import raw_minutes, spans_of
 from magnetide.operators.ordering import with_next
 from magnetide.operators.quiet_days import summarise_days
-from magnetide.operators.samples import Readings, absolute_field, from_cutover, with_settings
+from magnetide.operators.samples import (
+    Readings,
+    absolute_field,
+    from_cutover,
+    time_bounds,
+    with_settings,
+)
 from magnetide.scratch import materialize
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -69,6 +75,9 @@ def window_coverage(readings: Readings, closes: DataFrame | None = None) -> Data
 
     `minutes` holds the window's 180 values without despiking, null where there is none.
     """
+    if closes is not None:
+        first, last = time_bounds(closes, "time_calc")
+        readings = readings.between(first - WINDOW_MINUTES * MINUTE, last + MINUTE)
     live = from_cutover(raw_minutes(readings.variometer, readings.stations), readings.stations)
     archived = readings.archived().where(present("h"))
     rows = archived.unionByName(materialize(live.drop("n"), "live-minutes"))

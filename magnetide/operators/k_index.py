@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from magnetide.functions.clock import HOUR, MINUTE, day_of, format_time, minute_of_day, shift
 from magnetide.functions.geomagnetic import k_scale
 from magnetide.functions.values import present
-from magnetide.operators.closes import CLOSE, WINDOW_HOURS, window_start
+from magnetide.operators.closes import CLOSE, WINDOW_HOURS, WINDOW_MINUTES, window_start
 from magnetide.operators.ordering import top_rows
 from magnetide.operators.quiet_curves import PROVENANCE, current_runs
 from magnetide.operators.quiet_days import STATION_DAY
@@ -50,6 +50,7 @@ def k_rows(
         .otherwise("ok")
     )
     ok = status == "ok"
+    shortfall = F.format_string(f"only %d of {WINDOW_MINUTES} minutes are valid", "n_valid")
     range_h = F.when(ok, F.col("range"))
     return (
         with_settings(closes.withColumns(daily), stations, "k_limits")
@@ -58,6 +59,7 @@ def k_rows(
         .select(
             *CLOSE,
             status.alias("status"),
+            F.when(status == "warming_up", shortfall).alias("message"),
             window_start("time_calc").alias("window_start"),
             F.col("time_calc").alias("window_end"),
             range_h.alias("range_h"),

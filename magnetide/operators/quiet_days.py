@@ -7,6 +7,7 @@ are never read again for another target day or look-back.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -54,6 +55,11 @@ class Lookback:
         if not 1 <= self.min_quiet_days <= self.per_month:
             raise ValueError("the look-back needs 1 <= min_quiet_days <= per_month")
 
+    @property
+    def longest(self) -> timedelta:
+        """No history starts longer than this before its day."""
+        return self.max_months * 31 * DAY
+
 
 def daily_activity(minutes: DataFrame, min_minutes: int = MIN_POINTS_PER_DAY) -> DataFrame:
     """Per well-covered station day: `n`, the mean absolute step `delta_h`, and `h_mean`.

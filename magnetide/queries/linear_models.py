@@ -12,7 +12,7 @@ from magnetide.plans.models import recompute_models
 from magnetide.queries.files import CURRENT_MODELS_SQL
 from magnetide.scratch import materialize
 from magnetide.sources.dataset import Dataset
-from magnetide.sources.products import MODEL_FILES, Products
+from magnetide.sources.products import MODEL_TABLE, Products
 
 
 def stitch_seconds_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +102,7 @@ FIT_LINEAR_SQ_SQL = f"""
 def recompute_sq(spark: SparkSession, folder: str) -> DataFrame:
     """Refit each station's linear model, join it to the previous one and publish it."""
     data = Dataset(spark, folder)
-    products = Products.copy_of(data, MODEL_FILES)
+    products = Products.copy_of(data, MODEL_TABLE)
     return recompute_models(data.readings(), products, previous=data.models()).select(
         "station",
         "status",

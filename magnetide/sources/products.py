@@ -37,7 +37,7 @@ LAYOUTS = {
 }
 CURVE_TABLES = ("sr_runs", "sr_curves")
 K_TABLES = ("k_store", *CURVE_TABLES)
-MODEL_FILES = "model_files"
+MODEL_TABLE = "model_files"
 
 
 class Products:
@@ -61,11 +61,13 @@ class Products:
         return Store(self.spark, f"{self.folder}/{table}.parquet", LAYOUTS[table])
 
     def load(self, dataset: Dataset, tables: Iterable[str]) -> None:
-        """Add the rows of a dataset's product tables, and its model files if they are named."""
+        """Fill empty product tables from a dataset's, and restore its model files if named."""
 
         def load_one(table: str) -> None:
-            if table == MODEL_FILES:
+            if table == MODEL_TABLE:
                 write_folder(dataset[table], self.models_folder)
+            elif self[table].partitions():
+                raise FileExistsError(f"{self[table].path} already has rows")
             else:
                 self[table].append(dataset[table])
 

@@ -91,7 +91,7 @@ class Store:
         if partitions is not None:
             names &= set(partitions)
         if not names:
-            return self.spark.range(0).select(*self._columns(()))
+            return self._conformed(self.spark.range(0).limit(0))
         paths = [f"{self.path}/{self.layout.partition}={name}" for name in sorted(names)]
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
@@ -154,7 +154,7 @@ class Store:
         with self.lock:
             if self._finish_update() >= batch_id:
                 return
-            rows = materialize(rows.select(*self._columns(rows.columns)), "micro-batch")
+            rows = materialize(self._conformed(rows), "micro-batch")
             if touched := self.partitions_of(rows):
                 self.replace(combine(self.read(touched).unionByName(rows)), batch_id)
 
@@ -164,7 +164,7 @@ class Store:
             batch_id = max(batch_id, self._finish_update())
             staged = new_folder(self.spark, "table-update")
             extras = [name for name in rows.columns if name not in self.schema.names]
-            rows = rows.select(*self._columns(rows.columns), *extras)
+            rows = self._conformed(rows, *extras)
             rows.write.mode("append").parquet(staged)
             self._folder.write_text(_NOTE, json.dumps({"batch_id": batch_id, "staged": staged}))
             self._finish_update()
@@ -180,21 +180,22 @@ class Store:
                 self._folder.write_text(_NOTE, json.dumps(note))
             return note["batch_id"]
 
-    def _columns(self, available: Sequence[str]) -> list[Column]:
-        """The table's columns in its types, null where not `available`."""
-        return [
-            (F.col(field.name) if field.name in available else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
+    def _conformed(self, rows: DataFrame, *extras: str) -> DataFrame:
+        """The table's columns in its types, null where `rows` lack them, followed by `extras`."""
+        given = set(rows.columns)
+        columns = (
+            f"CAST({f'`{field.name}`' if field.name in given else 'NULL'} "
+            f"AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in self.schema
-        ]
+        )
+        return rows.selectExpr(*columns, *extras)
 
     def _writer(self, rows: DataFrame, **subfolders: int) -> DataFrameWriter:
         """A writer that splits large partitions and, when overwriting, spares all the others."""
         partition = self.layout.partition
         constants = (F.lit(value).alias(name) for name, value in subfolders.items())
         placed = self.layout.partition_of().alias(partition)
-        rows = rows.select(*self._columns(rows.columns), placed, *constants)
+        rows = self._conformed(rows).select("*", placed, *constants)
         if not self.layout.clustered:
             order = (partition, *subfolders, *self.layout.keys)
             rows = rows.hint("rebalance", partition).sortWithinPartitions(*order)

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,7 @@ from magnetide.scratch import CHECKPOINT_SETTING, scratch_scope
 from magnetide.session import build_session
 from magnetide.sources.dataset import Dataset
 from tests.brute_force import Network
+from tests.compare import to_pandas
 from tests.made_up import write_network
 
 
@@ -19,8 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:+UseTransparentHugePages",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # An awkward zone, to show that days and hours are UTC whatever the session says.
@@ -58,3 +61,23 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 def network(request: pytest.FixtureRequest) -> Network:
     """Each dataset on which whole queries are checked."""
     return Network(request.getfixturevalue(request.param))
+
+
+@pytest.fixture(scope="session")
+def query_runs(request: pytest.FixtureRequest, spark: SparkSession, network: Network) -> dict:
+    """The selected tests' queries, run side by side: on small data their time is mostly waiting."""
+
+    def run(query) -> pd.DataFrame:
+        with scratch_scope():
+            return to_pandas(query(spark, network.folder))
+
+    marks = (mark for item in request.session.items for mark in item.iter_markers("checks"))
+    queries = dict.fromkeys(mark.kwargs["query"] for mark in marks)
+    with ThreadPoolExecutor(5) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
+@pytest.fixture
+def actual(request: pytest.FixtureRequest, query_runs: dict) -> pd.DataFrame:
+    """What the query in the test's `checks` mark returns for the current network."""
+    return query_runs[request.node.get_closest_marker("checks").kwargs["query"]].result().copy()

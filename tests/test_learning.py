@@ -31,14 +31,14 @@ def refine(days: dict, limit: float) -> list[tuple]:
     return [(day, worst[day], passes, reason) for day in selected]
 
 
-def test_refine_quiet_days(spark, network):
+@pytest.mark.checks(query=learning.refine_quiet_days)
+def test_refine_quiet_days(actual, network):
     rows = []
     for station in network.stations:
         for month in {day.to_period("M") for day in station.days}:
             days = {day: h for day, h in station.days.items() if day.to_period("M") == month}
             if len(days) >= 3:
                 rows += [(station.code, *row) for row in refine(days, station.settings.k_limits[2])]
-    actual = learning.refine_quiet_days(spark, network.folder)
     assert_same(actual, pd.DataFrame(rows, columns=actual.columns))
 
 
@@ -47,8 +47,9 @@ def huber_loss(residuals: np.ndarray) -> float:
     return np.where(size <= 5, size**2 / 2, 5 * (size - 2.5)).mean()
 
 
-def test_robust_lines_reach_the_least_loss(spark, network):
-    actual = to_pandas(learning.robust_linear_sq(spark, network.folder)).set_index("station")
+@pytest.mark.checks(query=learning.robust_linear_sq)
+def test_robust_lines_reach_the_least_loss(actual, network):
+    actual = to_pandas(actual).set_index("station")
     stations = [station for station in network.stations if station.days]
     assert sorted(actual.index) == [station.code for station in stations]
     for station in stations:
@@ -63,7 +64,8 @@ def test_robust_lines_reach_the_least_loss(spark, network):
         assert line["loss"] <= huber_loss(residuals) * (1 + 1e-7)
 
 
-def test_harmonic_curve_is_fitted_without_its_test_day(spark, network):
+@pytest.mark.checks(query=learning.learn_harmonic_quiet_curve)
+def test_harmonic_curve_is_fitted_without_its_test_day(actual, network):
     def problem(days: list[pd.Series]) -> tuple[np.ndarray, np.ndarray]:
         targets = pd.concat(h - h.median() for h in days)
         angle = 2 * np.pi * slow.minute_of_day(targets.index) / 1440
@@ -78,12 +80,11 @@ def test_harmonic_curve_is_fitted_without_its_test_day(spark, network):
             coefs = np.linalg.lstsq(*parts[0])[0]
             errors = [np.sqrt(np.mean((x @ coefs - y) ** 2)) for x, y in parts]
             rows.append((station.code, quiet[-1], *(len(y) for _, y in parts), coefs, *errors))
-    actual = learning.learn_harmonic_quiet_curve(spark, network.folder)
     assert_same(actual, pd.DataFrame(rows, columns=actual.columns))
 
 
-def test_days_are_nearest_to_their_own_cluster_and_reruns_agree(spark, network):
-    actual = to_pandas(learning.cluster_daily_profiles(spark, network.folder))
+@pytest.mark.checks(query=learning.cluster_daily_profiles)
+def test_days_are_nearest_to_their_own_cluster_and_reruns_agree(actual, network, spark):
     profiles = pd.DataFrame(
         {(s.code, day): slow.profile(h) for s in network.stations for day, h in s.days.items()}
     ).T.dropna()
@@ -109,8 +110,8 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, distinct):
     assert np.allclose(days["distance"], 0)
 
 
-def test_forecast_beats_persistence_on_held_out_closes(spark, network):
-    actual = to_pandas(learning.forecast_k(spark, network.folder))
+@pytest.mark.checks(query=learning.forecast_k)
+def test_forecast_beats_persistence_on_held_out_closes(actual, network):
     rows = network["k_store"].query("range_h > 0").merge(network["stations"])
     earlier = rows[["station"]].assign(
         time_calc=rows["time_calc"] + 3 * slow.HOUR, previous_range=rows["range_h"]

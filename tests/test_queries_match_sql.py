@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
-import pkgutil
 
 import pytest
 
-import magnetide.queries
+from magnetide.queries import all_queries
 from tests.compare import assert_same, run_sql
 
 # Previews are cut to four decimals, and the two engines may cut a half differently.
@@ -16,16 +14,14 @@ TOLERANCES = {"preview_series": 1.01e-4}
 
 
 def queries_with_sql():
-    for entry in pkgutil.iter_modules(magnetide.queries.__path__, "magnetide.queries."):
-        module = importlib.import_module(entry.name)
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            sql = getattr(module, f"{name.upper()}_SQL", None)
-            if sql and query.__module__ == module.__name__:
-                yield pytest.param(query, sql, id=name)
+    for name, query in all_queries().items():
+        if sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            tolerance = TOLERANCES.get(name, 1e-7)
+            yield pytest.param(sql, tolerance, id=name, marks=pytest.mark.checks(query=query))
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, network, query, sql):
+@pytest.mark.parametrize(("sql", "tolerance"), list(queries_with_sql()))
+def test_query_matches_its_sql(actual, network, sql, tolerance):
     expected = run_sql(sql, network.folder)
     assert len(expected) > 0
-    assert_same(query(spark, network.folder), expected, TOLERANCES.get(query.__name__, 1e-7))
+    assert_same(actual, expected, tolerance)
