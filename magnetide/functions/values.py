@@ -29,7 +29,8 @@ def evaluated_once(**columns: Column) -> Column:
 
     Catalyst copies a projection into the filters that it pushes below it, but not a generator.
     """
-    return F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    row = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return F.inline_outer(F.array(row))
 
 
 def strip(text: Column) -> Column:

@@ -52,9 +52,8 @@ def _train(examples: DataFrame) -> Column:
     vectors = examples.withColumn("features", array_to_vector(F.array(*FEATURES)))
     model = LinearRegression(labelCol="change", regParam=RIDGE, solver="normal").fit(vectors)
     # Rounding keeps the order in which tasks were summed out of the predictions.
-    intercept, *weights = (
-        round(float(value), COEFFICIENT_DECIMALS) for value in (model.intercept, *model.coefficients)
-    )
+    fitted = model.intercept, *model.coefficients
+    intercept, *weights = (round(float(value), COEFFICIENT_DECIMALS) for value in fitted)
     change = sum(F.col(name) * weight for name, weight in zip(FEATURES, weights)) + intercept
     return F.greatest(F.lit(-MAX_LEVEL_CHANGE), F.least(change, F.lit(MAX_LEVEL_CHANGE)))
 

@@ -47,7 +47,8 @@ def refine_quiet_days(summaries: DataFrame, stations: DataFrame, max_passes: int
         while reason is None:
             passes += 1
             worst = _worst_ranges(h, profiles[selected], to_curve)
-            calm = [row for row in np.argsort(worst, kind="stable") if worst[row] < days["limit"][0]]
+            calmest_first = np.argsort(worst, kind="stable")
+            calm = calmest_first[worst[calmest_first] < days["limit"][0]]
             chosen = np.sort(calm[:QUIET_DAYS_PER_MONTH])
             if len(chosen) < MIN_DAYS:
                 reason = "too_few"

@@ -217,7 +217,8 @@ def parts_from_cutover(parts: DataFrame, stations: DataFrame) -> DataFrame:
     """
     cutover = F.col("cutover")
     reaching_back = {
-        name: F.when(F.col(name) >= cutover, F.col(name)) for name in ("frame_from", "previous_from")
+        name: F.when(F.col(name) >= cutover, F.col(name))
+        for name in ("frame_from", "previous_from")
     }
     dated = with_settings(parts, stations, "cutover").where(F.col("ts") >= cutover)
     return dated.withColumns(reaching_back).drop("cutover")

@@ -30,7 +30,7 @@ def sort_across_tasks(rows: DataFrame, order: Sequence[str], tasks: int | None =
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores, where they are too few for Spark to see how much work each is."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def sum_before(value: Column | str, window: WindowSpec) -> Column:

@@ -242,6 +242,6 @@ def curve_view(
         headers = headers.where(asked)
     if latest_only:
         headers = headers.where("is_latest")
-    return headers.join(points, "run_id", "left").select(
-        *headers.columns, "minute_of_day", clock_label(F.col("minute_of_day")).alias("label"), "sr_h"
-    )
+    label = clock_label(F.col("minute_of_day")).alias("label")
+    joined = headers.join(points, "run_id", "left")
+    return joined.select(*headers.columns, "minute_of_day", label, "sr_h")

@@ -21,6 +21,6 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         name: function
         for module in modules
-        for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
-        if function.__module__ == module and not name.startswith("_")
+        for name, function in vars(importlib.import_module(module)).items()
+        if inspect.isfunction(function) and function.__module__ == module and name[0] != "_"
     }

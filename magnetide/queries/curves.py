@@ -89,7 +89,9 @@ HOURLY_ANCHORS_SQL = f"""
         FROM grid LEFT JOIN members USING (station, day, hour) GROUP BY ALL
     )
     SELECT station, day, hour, n_days, completed AS anchor, level
-    FROM ({FILLED_PROFILE_SQL.format(rows="hours", series="station, day", slot="hour", value="value")})
+    FROM (
+        {FILLED_PROFILE_SQL.format(rows="hours", series="station, day", slot="hour", value="value")}
+    )
 """
 
 

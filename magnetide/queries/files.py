@@ -220,5 +220,6 @@ LEVEL_CONTINUITY_CHAIN_SQL = f"""
         SELECT u.*, c.a0_chained + (c.a1 - u.a1) * u.m_ref
         FROM chain c JOIN usable u ON u.station = c.station AND u.i = c.i + 1
     )
-    SELECT file_path, station, model_date, m_ref, a0_chained, a1, a0_chained - a0 AS shift FROM chain
+    SELECT file_path, station, model_date, m_ref, a0_chained, a1, a0_chained - a0 AS shift
+    FROM chain
 """

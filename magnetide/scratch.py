@@ -50,15 +50,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def write_out(rows: DataFrame, label: str) -> str:
+    """Write `rows` to a new folder as Parquet and return its path."""
+    path = new_folder(rows.sparkSession, label)
+    rows.write.mode("append").parquet(path)
+    return path
+
+
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` now, write them to the shared folder and read them from there.
 
     They are read by `spark` if given, which takes a micro-batch out of its stream's session.
     """
-    spark = spark or rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(write_out(rows, label))
 
 
 @contextmanager

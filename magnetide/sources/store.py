@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from magnetide.functions.clock import day_of, month_of
-from magnetide.scratch import materialize, new_folder
+from magnetide.scratch import materialize, write_out
 from magnetide.storage import Folder
 
 _NOTE = "_update.json"
@@ -162,10 +162,9 @@ class Store:
         """Make `rows` the contents of their partitions. Returns them as they were computed."""
         with self.lock:
             batch_id = max(batch_id, self._finish_update())
-            staged = new_folder(self.spark, "table-update")
             extras = [name for name in rows.columns if name not in self.schema.names]
             rows = self._conformed(rows, *extras)
-            rows.write.mode("append").parquet(staged)
+            staged = write_out(rows, "table-update")
             self._folder.write_text(_NOTE, json.dumps({"batch_id": batch_id, "staged": staged}))
             self._finish_update()
         return self.spark.read.schema(rows.schema).parquet(staged)

@@ -65,7 +65,8 @@ class FieldViewJob(LiveJob):
         """Until a view is full, a sample of any age can enter it and every reading is kept."""
         start = F.when(F.count("ts") >= self.n, F.min("ts")).alias("start")
         in_view = self.stations.join(self.samples.read(), "station", "left")
-        return readings_since(readings, materialize(in_view.groupBy("station").agg(start), "starts"))
+        starts = materialize(in_view.groupBy("station").agg(start), "view-starts")
+        return readings_since(readings, starts)
 
     def result(self) -> DataFrame:
         return self.view.read()

@@ -82,7 +82,8 @@ def spline(anchors: np.ndarray) -> np.ndarray:
     left, offset = np.divmod((np.arange(1440) - 30) % 1440, 60)
     right, u = (left + 1) % 24, offset / 60
     v = 1 - u
-    return v * anchors[left] + u * anchors[right] + (v**3 - v) * bend[left] + (u**3 - u) * bend[right]
+    straight = v * anchors[left] + u * anchors[right]
+    return straight + (v**3 - v) * bend[left] + (u**3 - u) * bend[right]
 
 
 def candidates(anchors: np.ndarray) -> pd.DataFrame:
@@ -182,8 +183,8 @@ class Station:
 
     @cache
     def stored_curve(self, day: pd.Timestamp) -> Curve | None:
-        runs = self.rows("sr_runs")
-        ids = runs["run_id"][(runs["run_source"] == "mixto") & (runs["run_time"].dt.floor("D") == day)]
+        runs = self.rows("sr_runs").query("run_source == 'mixto'")
+        ids = runs["run_id"][runs["run_time"].dt.floor("D") == day]
         if ids.empty:
             return None
         points = self.network["sr_curves"].loc[lambda rows: rows["run_id"] == ids.max()]
@@ -203,7 +204,8 @@ class Station:
 
     def live_k(self) -> list[dict]:
         rows, built, last = [], {}, self.rows("variometer")["ts"].max()
-        for close in [] if pd.isna(last) else pd.date_range(self.settings.cutover.ceil("h"), last, freq="h"):
+        first = self.settings.cutover.ceil("h")
+        for close in [] if pd.isna(last) else pd.date_range(first, last, freq="h"):
             day, seen = close.floor("D"), self.live[self.live["received_at"] < close + LIVE_DELAY]
             curve = self.stored_curve(day) or built.get(day)
             if curve is None:
@@ -238,7 +240,8 @@ class Network:
         files = self["model_files"].assign(name=lambda f: f["file_path"].str.split("/").str[-1])
         files = files[files["name"].str.fullmatch(r"coef_SQ_poly1_.*\.json")]
         rows = []
-        for file in files.sort_values(["name", "file_path"]).groupby("station").tail(1).itertuples():
+        newest = files.sort_values(["name", "file_path"]).groupby("station").tail(1)
+        for file in newest.itertuples():
             try:
                 coef = json.loads(file.file_text)["coef"]
                 rows.append((file.station, float(coef["a0"]), float(coef["a1"])))

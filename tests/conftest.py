@@ -15,6 +15,8 @@ from tests.brute_force import Network
 from tests.compare import to_pandas
 from tests.made_up import write_network
 
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn600m -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -23,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:+UseTransparentHugePages",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # An awkward zone, to show that days and hours are UTC whatever the session says.

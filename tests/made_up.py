@@ -177,7 +177,7 @@ def _runs() -> tuple[list[dict], pd.DataFrame]:
 def _iaga_files() -> list[dict]:
     def day(date: str, names: str, minutes: int, ending: str = "\n") -> str:
         lines = [" # DATE comes below |", f"DATE       TIME         DOY     {names}|"] + [
-            f"{time:%Y-%m-%d %H:%M:%S}.000 {time.dayofyear}  {26000 + m % 7}.25 -4000.5 14000 99999.00"
+            f"{time}.000 {time.dayofyear}  {26000 + m % 7}.25 -4000.5 14000 99999.00"
             for m, time in enumerate(pd.date_range(date, periods=minutes, freq="min"))
         ]
         return ending.join(lines) + ending
@@ -281,7 +281,12 @@ def _feed_payloads() -> list[dict]:
         None,
     ] * 2
     values = " ".join(str(-hour * 3 % 17 - 9) for hour in range(26))
-    page = f"<pre\n>\n30 {values}\r\n31 -5 -7 9999 -2 -105-110 -129999 4\n29-105-110 1 2 3 4 5\n28 1 2 3 4 "
+    page = (
+        f"<pre\n>\n30 {values}\r\n"
+        "31 -5 -7 9999 -2 -105-110 -129999 4\n"
+        "29-105-110 1 2 3 4 5\n"
+        "28 1 2 3 4 "
+    )
     bodies = [
         ("news", json.dumps({"articles": articles}), None),
         ("news", json.dumps({"articles": articles})[:-1], None),

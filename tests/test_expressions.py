@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def test_a_range_on_a_limit_takes_the_higher_class(evaluate):
 
 
 def test_inclination_is_zero_where_h_vanishes(evaluate):
-    dips = evaluate(lambda h: geomagnetic.inclination(h, F.lit(5.0)), "double", [0.0, 5.0, -5.0, None])
+    dip = partial(geomagnetic.inclination, vertical=F.lit(5.0))
+    dips = evaluate(dip, "double", [0.0, 5.0, -5.0, None])
     assert dips == [0, 45, 135, None]
 
 
@@ -59,9 +61,8 @@ def test_only_finite_decimal_text_is_a_number(evaluate):
 
 def test_only_a_complete_json_object_is_parsed(evaluate):
     broken = ['{"a": "1", "b": [', '{"a": "1"} junk', "{'a': '1'}", '[{"a": "1"}]', "7", "", None]
-    parsed = evaluate(
-        lambda text: values.parse_json(text, "struct<a: string>"), "string", [' {"a": 1}\n', *broken]
-    )
+    parse = partial(values.parse_json, schema="struct<a: string>")
+    parsed = evaluate(parse, "string", [' {"a": 1}\n', *broken])
     assert parsed == [("1",)] + [None] * len(broken)
 
 
@@ -80,7 +81,8 @@ def test_times_are_read_and_written_in_utc(evaluate):
 
 def test_days_and_minutes_are_floored_before_1970_too(evaluate):
     def parts(text):
-        return F.struct(*(part(clock.parse_time(text)) for part in (clock.day_of, clock.minute_of_day)))
+        time = clock.parse_time(text)
+        return F.struct(clock.day_of(time), clock.minute_of_day(time))
 
     assert evaluate(parts, "string", ["1969-12-31T23:59:59.9"]) == [(date(1969, 12, 31), 1439)]
 
@@ -99,5 +101,6 @@ def test_an_even_count_averages_the_middle_values(evaluate):
 
 def test_profiles_are_bridged_inside_and_held_at_the_ends(evaluate):
     points = [[(1, 1.0), (3, 3.0)], [(4, 7.0)], []]
-    filled = evaluate(lambda known: fill_profile(known, 5), "array<struct<slot int, value double>>", points)
+    kind = "array<struct<slot int, value double>>"
+    filled = evaluate(partial(fill_profile, length=5), kind, points)
     assert filled == [[1, 1, 2, 3, 3], [7] * 5, [None] * 5]

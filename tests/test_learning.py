@@ -135,7 +135,7 @@ def test_forecast_does_not_look_ahead(spark, awkward):
     later = F.when(F.col("time_calc") >= moment, 7).otherwise(1)
     altered = data["k_store"].withColumn("range_h", F.col("range_h") * later)
     before, after = (
-        forecast_ranges(stored, data["stations"]).where(F.col("time_calc") <= moment).drop("range_h")
+        forecast_ranges(stored, data["stations"]).where(F.col("time_calc") <= moment)
         for stored in (data["k_store"], altered)
     )
-    assert_same(after, before, 1e-9)
+    assert_same(after.drop("range_h"), before.drop("range_h"), 1e-9)

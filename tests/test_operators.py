@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -38,7 +39,7 @@ def test_text_samples_are_coerced_or_rejected(spark):
         ("2026-01-01 00:00:02", "Infinity", "1", "2"),
         ("yesterday", None, "1", "2"),
     ]
-    checked = validate_samples(spark.createDataFrame(rows, "ts string, x string, y string, z string"))
+    checked = validate_samples(spark.createDataFrame(rows, ["ts", "x", "y", "z"]))
     assert checked.select("x", "complete", "reason").collect() == [
         (1.5, False, None),
         (1.5, True, None),
@@ -71,9 +72,8 @@ def test_the_last_archive_minute_is_held_for_one_second(spark):
 
 def test_lookback_is_clamped_to_the_month_end_and_ties_go_to_earlier_days(spark):
     dates = [date(2026, 2, 27), date(2026, 2, 28), *(date(2026, 3, day) for day in range(1, 8))]
-    days = spark.createDataFrame(
-        [("AAA", day, 1 - 1e-12 * day.day) for day in dates], "station string, day date, delta_h double"
-    )
+    scores = [("AAA", day, 1 - 1e-12 * day.day) for day in dates]
+    days = spark.createDataFrame(scores, "station string, day date, delta_h double")
     target = spark.createDataFrame([("AAA", date(2026, 3, 31))], "station string, day date")
     history = choose_lookback(days, target).first()
     assert (history["months_used"], history["quiet_days"]) == (1, dates[1:7])
@@ -82,9 +82,9 @@ def test_lookback_is_clamped_to_the_month_end_and_ties_go_to_earlier_days(spark)
 def test_pending_closes_take_a_range_a_step_and_force(data):
     stored = data["k_store"].where("station = 'AAA'")
     period = {"start": "2025-12-30 00:30", "end": "2025-12-31 00:00", "step_hours": 2}
+    pending = partial(pending_closes, spans_of(stored, "time_calc"), stored, **period)
     everything, missing = (
-        set(to_pandas(pending_closes(spans_of(stored, "time_calc"), stored, force=force, **period))["time_calc"])
-        for force in (True, False)
+        set(to_pandas(pending(force=force))["time_calc"]) for force in (True, False)
     )
     assert everything == set(pd.date_range("2025-12-30", "2025-12-31", freq="2h"))
     assert missing == everything - set(to_pandas(stored)["time_calc"]) != everything
@@ -93,11 +93,12 @@ def test_pending_closes_take_a_range_a_step_and_force(data):
 def test_coverage_of_chosen_closes_comes_with_their_minutes(spark, data):
     times = pd.date_range(CUTOVER - 25 * HOUR, periods=100, freq="min")
     archive = as_spark(spark, "archive_minutes", {"station": "BBB", "ts": times, "h": range(100)})
-    closes = as_spark(spark, "k_store", {"station": "BBB", "time_calc": [times[0] + 2 * HOUR, times[0] - HOUR]})
+    hours = [times[0] + 2 * HOUR, times[0] - HOUR]
+    closes = as_spark(spark, "k_store", {"station": "BBB", "time_calc": hours})
     readings = Readings(data["stations"], archive, data["variometer"])
-    empty, partial = diagnostics.window_coverage(readings, closes).orderBy("window_end").collect()
+    empty, covered = diagnostics.window_coverage(readings, closes).orderBy("window_end").collect()
     assert (empty["n_valid"], empty["minutes"]) == (0, [None] * 180)
-    assert partial["minutes"] == [None] * 59 + list(range(100)) + [None] * 21
+    assert covered["minutes"] == [None] * 59 + list(range(100)) + [None] * 21
 
 
 def test_curve_view_selects_one_run_or_the_latest(data):
@@ -131,7 +132,7 @@ def test_news_policy_count_and_direction_are_parameters(data):
 
 def test_day_lines_that_cannot_be_read_are_reported(data):
     rejected = storm_index.rejected_lines(data["feed_payloads"].where("payload_id = 7"))
-    assert sorted(row["line"] for row in rejected.collect()) == ["28 1 2 3 4", "29-105-110 1 2 3 4 5"]
+    assert {row["line"] for row in rejected.collect()} == {"28 1 2 3 4", "29-105-110 1 2 3 4 5"}
 
 
 @pytest.mark.parametrize(

@@ -103,7 +103,8 @@ def test_a_crowded_day_is_summarised_like_any_other(samples):
 @pytest.fixture(scope="module")
 def tones() -> pd.DataFrame:
     n = np.arange(4320)
-    parts = {"sq": 10 * np.cos(2 * np.pi * n / 1440), "sc": 5.0, "dist": 3 * np.cos(2 * np.pi * n / 90)}
+    turn = 2 * np.pi * n
+    parts = {"sq": 10 * np.cos(turn / 1440), "sc": 5.0, "dist": 3 * np.cos(turn / 90)}
     rows = pd.DataFrame({"station": "AAA", "ts": CUTOVER + 7 * HOUR + n * MINUTE, **parts})
     return rows.assign(e_avg=rows["sq"] + rows["sc"] + rows["dist"])
 
@@ -112,7 +113,8 @@ def tones() -> pd.DataFrame:
 def test_planted_tones_are_separated(spark, stations, tones, block_minutes):
     series = ResidualSeries.of(as_spark(spark, "disturbance_store", tones))
     expected = tones.drop(columns="e_avg")
-    assert_same(series.decompose(stations, block_minutes).select(*expected.columns), expected, 1e-10)
+    parts = series.decompose(stations, block_minutes)
+    assert_same(parts.select(*expected.columns), expected, 1e-10)
 
 
 def test_tails_reach_back_across_blocks_and_gaps(spark, stations, tones):
@@ -121,5 +123,6 @@ def test_tails_reach_back_across_blocks_and_gaps(spark, stations, tones):
     asked = as_spark(spark, "disturbance_store", known[1439::97])
     parts = ResidualSeries.of(stored).decompose_tails(asked, stations, tail=2000, block_minutes=500)
     values = known.set_index("ts")["e_avg"]
-    expected = pd.concat(slow.decompose(values[:ts].tail(2000), 20).tail(1) for ts in values.index[1439::97])
+    tails = (values[:ts].tail(2000) for ts in values.index[1439::97])
+    expected = pd.concat(slow.decompose(tail, 20).tail(1) for tail in tails)
     assert_same(parts.select("ts", *slow.PARTS), expected.reset_index(), 1e-9)

@@ -43,7 +43,8 @@ def figures(rows, *extra: str) -> list:
 def test_an_upsert_changes_given_columns_and_touched_partitions_only(spark, store):
     untouched = sorted(Path(store.path, "day=2026-01-01").iterdir())
     merge = store.upsert(minutes(spark, [1, 2], e_avg=[None, 9.0]))
-    assert figures(merge.table(), "action") == [(1, 5, "kept"), (None, 6, "updated"), (9, None, "inserted")]
+    expected = [(1, 5, "kept"), (None, 6, "updated"), (9, None, "inserted")]
+    assert figures(merge.table(), "action") == expected
     assert_same(store.read(), merge.table().drop("action"))
     assert sorted(Path(store.path, "day=2026-01-01").iterdir()) == untouched
 
@@ -95,7 +96,8 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 def test_any_path_survives_a_folder_and_stays_inside_it(spark, tmp_path):
     paths = ["a b+c.min", "_x/.y", "../up", "/root", "x//y", "50%2F:é[1]*", "day=1/z"]
-    files = spark.createDataFrame([(path, f"é\r\n{path}") for path in paths], ["file_path", "file_text"])
+    rows = [(path, f"é\r\n{path}") for path in paths]
+    files = spark.createDataFrame(rows, ["file_path", "file_text"])
     write_folder(files, f"file:{tmp_path}/my files")
     assert_same(read_folder(spark, f"{tmp_path}/my files").drop("landed_at"), files)
     assert [entry.name for entry in tmp_path.iterdir()] == ["my files"]
@@ -104,7 +106,8 @@ def test_any_path_survives_a_folder_and_stays_inside_it(spark, tmp_path):
 def test_baseline_files_are_named_for_their_station_and_year(spark, awkward, tmp_path):
     write_folder(Dataset(spark, awkward)["baseline_files"], str(tmp_path))
     means = baseline_means(read_baseline_folder(spark, str(tmp_path)), 311, 311)
-    assert means.where("status = 'ok'").collect() == [("AAA", 2024, 3, 27003, -522, 14003, -14, "ok")]
+    usable = means.where("status = 'ok'")
+    assert usable.collect() == [("AAA", 2024, 3, 27003, -522, 14003, -14, "ok")]
 
 
 @pytest.mark.parametrize(
