@@ -45,6 +45,27 @@ OFF_TOPIC_TERMS = (
     "wellness",
     "festival",
 )
+# Sites whose articles are never shown, and sites whose articles come first.
+BLOCKED_DOMAINS = (
+    "memeorandum.com",
+    "decider.com",
+    "kevinmd.com",
+    "robbreport.com",
+    "variety.com",
+    "disneyparksblog.com",
+    "coloradosun.com",
+)
+PREFERRED_DOMAINS = (
+    "nasa.gov",
+    "esa.int",
+    "noaa.gov",
+    "swpc.noaa.gov",
+    "space.com",
+    "livescience.com",
+    "scientificamerican.com",
+    "phys.org",
+    "scitechdaily.com",
+)
 # Spanish display labels: topic tags with their terms, of which the first match wins, and defaults.
 TOPICS = {
     "Tormenta geomagnética": ("geomagnetic storm", "kp index"),
@@ -63,8 +84,8 @@ class EditorialPolicy:
 
     relevant_terms: Sequence[str] = RELEVANT_TERMS
     off_topic_terms: Sequence[str] = OFF_TOPIC_TERMS
-    blocked_domains: Sequence[str] = ()
-    preferred_domains: Sequence[str] = ()
+    blocked_domains: Sequence[str] = BLOCKED_DOMAINS
+    preferred_domains: Sequence[str] = PREFERRED_DOMAINS
 
 
 def parse_articles(payloads: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from magnetide.feeds import responses
 from magnetide.functions.clock import HOUR, HOURS_PER_DAY, month_of, shift, slot_start
 from magnetide.functions.values import lines_of, strip
+from magnetide.operators.ordering import sum_before
 
 # Values of this magnitude or more mark an hour as missing.
 MISSING_FROM = 9000
@@ -56,34 +57,39 @@ def recent_hours(payloads: DataFrame, hours: int = 72) -> DataFrame:
     """Per poll (`fetched_at`), the values of the last `hours` from this and last month's page."""
     this_month = month_of("fetched_at")
     current = F.trunc("page_month", "month").between(F.add_months(this_month, -1), this_month)
-    position = F.row_number().over(Window.partitionBy("fetched_at").orderBy("ts", "dst"))
+    # Repeats are counted first, so a poll that landed many times is still few rows to order.
+    earlier = sum_before("count", Window.partitionBy("fetched_at").orderBy("ts", "dst"))
+    positions = F.sequence(F.col("earlier") + 1, F.col("earlier") + F.col("count"))
     return (
         parse_pages(payloads.where(current))
         .where(F.col("ts") >= shift("fetched_at", -hours * HOUR))
-        .select("fetched_at", position.alias("position"), "ts", "dst")
+        .groupBy("fetched_at", "ts", "dst")
+        .count()
+        .withColumn("earlier", earlier)
+        .withColumn("position", F.explode(positions.cast("array<int>")))
+        .select("fetched_at", "position", "ts", "dst")
     )
 
 
-def current_hours(payloads: DataFrame) -> DataFrame:
-    """Per hour, its latest published `dst` and how many payloads gave it which range of values."""
-    per_payload = (
-        parse_pages(payloads)
-        .groupBy("ts", "fetched_at", "payload_id")
-        .agg(F.max("dst").alias("dst"), F.min("dst").alias("dst_min"))
-        .withColumns({"dst_max": F.col("dst"), "n_payloads": F.lit(1)})
-    )
-    return merge_revisions(per_payload)
-
-
-def merge_revisions(revisions: DataFrame) -> DataFrame:
-    """Combine rows of `current_hours` that come from different payloads."""
+def _by_hour(values: DataFrame, n_payloads: Column) -> DataFrame:
     return (
-        revisions.groupBy("ts")
+        values.groupBy("ts")
         .agg(
             F.max(F.struct("fetched_at", "payload_id", "dst")).alias("latest"),
-            F.sum("n_payloads").alias("n_payloads"),
+            n_payloads.alias("n_payloads"),
             F.min("dst_min").alias("dst_min"),
             F.max("dst_max").alias("dst_max"),
         )
         .select("ts", "latest.*", "n_payloads", "dst_min", "dst_max")
     )
+
+
+def current_hours(payloads: DataFrame) -> DataFrame:
+    """Per hour, its latest published `dst` and how many payloads gave it which range of values."""
+    values = parse_pages(payloads).withColumns({"dst_min": F.col("dst"), "dst_max": F.col("dst")})
+    return _by_hour(values, F.count_distinct("payload_id"))
+
+
+def merge_revisions(hours: DataFrame) -> DataFrame:
+    """Combine rows of `current_hours` that come from different payloads."""
+    return _by_hour(hours, F.sum("n_payloads"))

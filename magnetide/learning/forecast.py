@@ -29,7 +29,16 @@ def _examples(stored: DataFrame, stations: DataFrame) -> DataFrame:
     network = Window.partitionBy("time_calc")
 
     def below_mean_of(days: int) -> Column:
-        return F.avg(level).over(history.rangeBetween(1 - days * HOURS_PER_DAY, 0)) - level
+        # Two running totals cost one step per row; a sliding frame is summed anew for each.
+        now, then = (
+            history.rangeBetween(Window.unboundedPreceding, -back * HOURS_PER_DAY)
+            for back in (0, days)
+        )
+        total, count = (
+            running.over(now) - F.coalesce(running.over(then), F.lit(0))
+            for running in (F.sum(level), F.count(level))
+        )
+        return total / count - level
 
     ranges = stored.where(F.col("range_h") > 0).select(*CLOSE, "range_h")
     known = (

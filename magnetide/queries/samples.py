@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from magnetide.functions.values import present
 from magnetide.operators import despiking, samples
 from magnetide.operators.asof import with_total_field
-from magnetide.operators.despiking import Despiking, despiked
 from magnetide.plans import ingest
 from magnetide.queries.files import CURRENT_MODELS_SQL
 from magnetide.scratch import new_folder
@@ -155,14 +154,14 @@ HAMPEL_FILTER_SQL = f"""
 def despike(spark: SparkSession, folder: str) -> DataFrame:
     """Every H departure with isolated spikes replaced by their median, and blanked."""
     data = Dataset(spark, folder)
-    return ingest.find_spikes(data["variometer"], Products.copy_of(data)).rows.select(
+    return ingest.despike_samples(data["variometer"], Products.copy_of(data)).rows.select(
         "station",
         "seq",
         "ts",
         "x",
         "spike",
-        despiked(Despiking(mode="median")).alias("x_median"),
-        despiked(Despiking(mode="blank")).alias("x_blanked"),
+        F.col("x_despiked").alias("x_median"),
+        F.when(~F.col("spike"), F.col("x")).alias("x_blanked"),
     )
 
 

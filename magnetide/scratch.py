@@ -18,7 +18,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from magnetide.storage import Folder
+from magnetide.storage import Folder, folder_at
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,7 +43,7 @@ def _single_machine_folder() -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make an empty folder with a unique name in the shared folder."""
     path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    folder = Folder.at(spark, path)
+    folder = folder_at(spark, path)
     folder.create()
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)

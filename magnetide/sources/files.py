@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from magnetide.storage import Folder
+from magnetide.storage import folder_at
 
 _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 # What to escape and its escape, in the order of escaping.
@@ -37,9 +37,13 @@ def _unescaped(path: Column) -> Column:
     return path
 
 
+def percent_decoded(text: Column | str) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _as_files(texts: DataFrame, folder: str) -> DataFrame:
-    root = Folder.at(texts.sparkSession, folder).root.rstrip("/") + "/"
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    root = folder_at(texts.sparkSession, folder).root.rstrip("/") + "/"
+    location = percent_decoded("_metadata.file_path")
     relative = F.substr(location, F.instr(location, root) + len(root))
     return texts.select(
         _unescaped(relative).alias("file_path"),
@@ -60,7 +64,7 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_folder(files: DataFrame, folder: str) -> None:
     """Write each row as a file, from the executors. A file of the same path is replaced whole."""
-    target = Folder.at(files.sparkSession, folder)
+    target = folder_at(files.sparkSession, folder)
     target.create()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +85,8 @@ def restore_folder(catalog: DataFrame, folder: str) -> DataFrame:
     """
     write_folder(catalog, folder)
     texts = read_folder(catalog.sparkSession, folder).select("file_path", "file_text")
-    return catalog.drop("file_text").join(texts, "file_path", "left").fillna("", "file_text")
+    listed = texts.join(catalog.drop("file_text"), "file_path")
+    return listed.unionByName(catalog.where(F.col("file_text") == "")).select(*catalog.columns)
 
 
 def file_name(path: Column | str = "file_path") -> Column:

@@ -17,7 +17,7 @@ from magnetide.sources.dataset import Dataset
 from magnetide.sources.files import write_folder
 from magnetide.sources.models import current_models, read_model_folder
 from magnetide.sources.store import Layout, Store
-from magnetide.storage import Folder
+from magnetide.storage import folder_at
 
 logger = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ class Products:
 
     def models(self) -> DataFrame:
         """`station, a0, a1` of each station's newest model file as the folder stands now."""
-        Folder.at(self.spark, self.models_folder).create()
+        folder_at(self.spark, self.models_folder).create()
         return current_models(read_model_folder(self.spark, self.models_folder))
 
     def report(self, job: str, rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from magnetide.functions.clock import day_of, month_of
 from magnetide.scratch import materialize, write_out
-from magnetide.storage import Folder
+from magnetide.storage import folder_at
 
 _NOTE = "_update.json"
 _locks: dict[str, RLock] = {}
@@ -72,7 +72,7 @@ class Store:
         self.spark, self.path, self.layout = spark, path, layout
         self.schema = StructType.fromDDL(layout.schema)
         self.lock = _locks.setdefault(path, RLock())
-        self._folder = Folder.at(spark, path)
+        self._folder = folder_at(spark, path)
 
     def partitions(self) -> list[str]:
         """The table's partitions in ascending order; days and months are ISO dates."""
@@ -118,11 +118,12 @@ class Store:
         """Merge `changes`, which have the keys, each once, and any of the other columns.
 
         A stored row takes the given columns, except those in `insert_only`, and keeps the rest.
-        A new key is added with nulls for the rest, unless `insert` is off.
+        A new key is added with nulls for the rest, unless `insert` is off. The changes are read
+        twice, so materialize costly ones first.
         """
         keys = list(self.layout.keys)
         given = [name for name in self.schema.names if name in changes.columns and name not in keys]
-        changes = materialize(changes.select(*keys, *given), "changes")
+        changes = changes.select(*keys, *given)
         touched = self.partitions_of(changes)
         is_stored, is_given = F.col("is_stored").isNotNull(), F.col("is_given").isNotNull()
 

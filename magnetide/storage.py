@@ -6,6 +6,7 @@ import posixpath
 import re
 import uuid
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -18,16 +19,6 @@ class Folder:
     filesystem: fs.FileSystem
     root: str
 
-    @classmethod
-    def at(cls, spark: SparkSession, path: str) -> Folder:
-        """The folder that Spark means by `path`."""
-        default = spark.conf.get("spark.hadoop.fs.defaultFS", "file:")
-        if not re.match(r"\w+:/", path):
-            path = default.rstrip("/") + path
-        if path.startswith("file:"):
-            return cls(fs.LocalFileSystem(), posixpath.abspath(re.sub("^file:(//)?", "", path)))
-        return cls(*fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path)))
-
     def names(self) -> list[str]:
         """Names of the entries directly inside, or none if the folder does not exist."""
         entries = self.filesystem.get_file_info(fs.FileSelector(self.root, allow_not_found=True))
@@ -52,3 +43,20 @@ class Folder:
         with self.filesystem.open_output_stream(draft, None) as stream:
             stream.write(text.encode())
         self.filesystem.move(draft, target)
+
+
+@lru_cache(maxsize=16)
+def _default_filesystem(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first()["value"].rstrip("/")
+
+
+def folder_at(spark: SparkSession, path: str) -> Folder:
+    """The folder that Spark means by `path`."""
+    if not re.match(r"\w+:/", path):
+        default = _default_filesystem(spark)
+        if not (path.startswith("/") or default == "file:"):
+            raise ValueError(f"{path!r} must be an absolute path on {default}")
+        path = default + path
+    if path.startswith("file:"):
+        return Folder(fs.LocalFileSystem(), posixpath.abspath(re.sub("^file:(//)?", "", path)))
+    return Folder(*fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path)))

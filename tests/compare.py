@@ -28,14 +28,14 @@ def to_pandas(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
 @cache
 def _database(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
+    connection.execute("SET GLOBAL TimeZone = 'UTC'")
     for table in TABLES:
         connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     return connection
 
 
 def run_sql(sql: str, folder: str) -> pd.DataFrame:
-    return to_pandas(pa.table(_database(folder).sql(sql)))
+    return to_pandas(pa.table(_database(folder).cursor().sql(sql)))
 
 
 def _is_list(column: pd.Series) -> bool:

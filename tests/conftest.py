@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import chdir
 
 import pandas as pd
 import pytest
@@ -20,18 +21,18 @@ JVM_OPTIONS = "-XX:+UseParallelGC -Xmn600m -XX:+UseTransparentHugePages"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = build_session(
-        "local[*]",
-        {
-            CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            # An awkward zone, to show that days and hours are UTC whatever the session says.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    )
+    settings = {
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # An awkward zone, to show that days and hours are UTC whatever the session says.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    # Started from elsewhere, the Python workers cannot import the package, as on a cluster.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

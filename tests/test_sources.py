@@ -137,6 +137,11 @@ def test_export_dates_are_inclusive(spark, awkward, tmp_path):
     assert sorted(lines["line"].str[:19]) == list(times.astype(str))
 
 
+def test_an_export_without_rows_has_no_lines(tiny, tmp_path):
+    export_variable(tiny, "k", str(tmp_path), IAGA, last_day="1999-12-31")
+    assert read_exports(tiny.spark, str(tmp_path), IAGA).isEmpty()
+
+
 @pytest.fixture
 def database(spark, tmp_path) -> SqlDatabase:
     """An embedded database, which needs no server."""
