@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.functions.clock import (
+    DAY,
     HOUR,
     MINUTE,
+    SECOND,
     day_of,
     floor_to,
     hour_of_day,
@@ -28,7 +31,7 @@ from magnetide.operators.closes import (
     day_stretches,
     window_start,
 )
-from magnetide.operators.linear_model import residual, with_model
+from magnetide.operators.linear_model import LIVE_WAIT, is_timely, residual, with_model
 from magnetide.operators.minutes import raw_minutes, spans_of
 from magnetide.operators.ordering import with_next
 from magnetide.operators.quiet_days import summarise_days
@@ -42,6 +45,7 @@ from magnetide.operators.samples import (
 from magnetide.scratch import materialize
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
+WAITS = (LIVE_WAIT, 15 * SECOND, MINUTE, 10 * MINUTE, HOUR, DAY)
 
 
 def data_gaps(samples: DataFrame, min_seconds: int = 60) -> DataFrame:
@@ -109,6 +113,43 @@ def window_coverage(readings: Readings, closes: DataFrame | None = None) -> Data
     )
 
 
+def spike_rates(minutes: DataFrame) -> DataFrame:
+    """Per station day of `despiked_minutes`: its samples, its spikes, and its spikiest minute."""
+    spiky = F.col("n_spikes") > 0
+    return minutes.groupBy("station", day_of("ts").alias("day")).agg(
+        F.sum("n").alias("n_samples"),
+        F.sum("n_spikes").alias("n_spikes"),
+        (F.sum("n_spikes") / F.sum("n")).alias("spike_share"),
+        F.count_if(spiky).alias("minutes_affected"),
+        F.min(F.when(spiky, F.struct(-F.col("n_spikes"), "ts")))["ts"].alias("worst_minute"),
+    )
+
+
+def losses_by_wait(samples: DataFrame, waits: Sequence[timedelta] = WAITS) -> DataFrame:
+    """Per station and live `wait_seconds`: the samples and whole minutes that would come too late.
+
+    All the waits are counted side by side in one pass over the samples.
+    """
+    late_counts = F.map_from_arrays(
+        F.lit([wait // SECOND for wait in waits]),
+        F.array(*(F.count_if(~is_timely(wait)) for wait in waits)),
+    )
+    return (
+        samples.where(present("ts", "x"))
+        .groupBy("station", slot_of("ts", MINUTE))
+        .agg(F.count("*").alias("n"), late_counts.alias("late_counts"))
+        .select("station", "n", F.explode("late_counts").alias("wait_seconds", "late"))
+        .groupBy("station", "wait_seconds")
+        .agg(
+            F.sum("n").alias("n_samples"),
+            F.sum("late").alias("late_samples"),
+            F.count("*").alias("n_minutes"),
+            F.count_if(F.col("late") > 0).alias("incomplete_minutes"),
+            F.count_if(F.col("late") == F.col("n")).alias("missed_minutes"),
+        )
+    )
+
+
 def second_coverage(samples: DataFrame) -> DataFrame:
     """Rows and distinct covered seconds per station, by day and by month (`grain`).
 

@@ -33,6 +33,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def row_in_task() -> Column:
+    """A row's number in its task, from 0: the low 33 bits of its monotonically increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+
+
 def sum_before(value: Column | str, window: WindowSpec) -> Column:
     """Total of the earlier rows of an ordered window; 0 on its first row."""
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +38,18 @@ def between(
     closed: bool = False,
     time: str = "ts",
 ) -> DataFrame:
-    """Rows timed from `start` to `end`, which counts only if `closed`. None leaves a side open."""
+    """Rows timed from `start` to `end`, which counts only if `closed`. None leaves a side open.
+
+    A `day` column is filtered too, so that a table partitioned by day is pruned.
+    """
     require_ordered(start, end)
     if start is not None:
         rows = rows.where(F.col(time) >= as_utc(start))
     if end is not None:
         rows = rows.where(F.col(time) <= as_utc(end) if closed else F.col(time) < as_utc(end))
+    if time == "ts" and "day" in rows.columns:
+        first, last = (as_utc(edge).date() for edge in (start or date.min, end or date.max))
+        rows = rows.where(F.col("day").between(str(first), str(last)))
     return rows
 
 
@@ -90,6 +96,15 @@ class Readings:
             variometer=between(self.variometer, start, end),
         )
 
+    def of_stations(self, wanted: DataFrame) -> Readings:
+        """The readings of the stations that occur in `wanted`."""
+        codes = materialize(wanted.select("station").distinct(), "station-codes")
+        return replace(
+            self,
+            stations=self.stations.join(codes, "station", "left_semi"),
+            variometer=self.variometer.join(codes, "station", "left_semi"),
+        )
+
 
 def resolve_h(archive: DataFrame, stations: DataFrame) -> DataFrame:
     """`station, ts, h` from an archive that holds either absolute H or only its departure `x`.

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from magnetide.feeds.storm_index import current_hours
 from magnetide.operators import diagnostics
+from magnetide.operators.minutes import MinuteRecord, despiked_minutes
 from magnetide.operators.samples import with_settings
 from magnetide.operators.spectral import ResidualSeries
+from magnetide.queries.minutes import LIVE_MINUTES_SQL
 from magnetide.queries.samples import TOTAL_FIELD_SQL
 from magnetide.sources.dataset import Dataset
 
@@ -25,6 +27,40 @@ DATA_GAPS_SQL = """
 """
 
 
+def spike_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How many spikes each station day loses to despiking, to spot a failing sensor."""
+    record = MinuteRecord.of(Dataset(spark, folder).readings())
+    return diagnostics.spike_rates(despiked_minutes(record.parts, record.stations))
+
+
+SPIKE_RATES_SQL = f"""
+    SELECT station, ts::DATE AS day, sum(n)::BIGINT AS n_samples,
+           sum(n_spikes)::BIGINT AS n_spikes, sum(n_spikes) / sum(n) AS spike_share,
+           count(*) FILTER (n_spikes > 0) AS minutes_affected,
+           first(ts ORDER BY n_spikes DESC, ts) FILTER (n_spikes > 0) AS worst_minute
+    FROM ({LIVE_MINUTES_SQL}) GROUP BY station, day
+"""
+
+
+def live_wait_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """What the minute job would miss at each station under longer waits, to choose its wait."""
+    return diagnostics.losses_by_wait(Dataset(spark, folder)["variometer"])
+
+
+LIVE_WAIT_LOSSES_SQL = """
+    SELECT station, wait_seconds, count(*) AS n_samples, count(*) FILTER (late) AS late_samples,
+           count(DISTINCT minute) AS n_minutes,
+           count(DISTINCT minute) FILTER (late) AS incomplete_minutes,
+           n_minutes - count(DISTINCT minute) FILTER (NOT late) AS missed_minutes
+    FROM (
+        SELECT station, wait_seconds, date_trunc('minute', ts) AS minute,
+               epoch(received_at - minute) >= 60 + wait_seconds AS late
+        FROM variometer, unnest([2, 15, 60, 600, 3600, 86400]) waits(wait_seconds)
+        WHERE ts IS NOT NULL AND x IS NOT NULL
+    ) GROUP BY station, wait_seconds
+"""
+
+
 def approx_second_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many distinct seconds each station covers, by day and by month."""
     return diagnostics.second_coverage(Dataset(spark, folder)["variometer"])

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from magnetide.functions.clock import Moment
 from magnetide.operators.samples import Readings, between
@@ -16,7 +15,11 @@ from magnetide.sources.schemas import TABLES
 
 @dataclass(frozen=True)
 class Dataset:
-    """Read-only access to the tables of one folder: `dataset["variometer"]`."""
+    """Read-only access to the tables of one folder: `dataset["variometer"]`.
+
+    A table that is partitioned by the UTC `day` of its `ts` keeps that column, and reads of a time
+    range then skip the other days.
+    """
 
     spark: SparkSession
     folder: str
@@ -24,9 +27,9 @@ class Dataset:
     def __getitem__(self, table: str) -> DataFrame:
         if table not in TABLES:
             raise ValueError(f"unknown table {table!r}; choose from {', '.join(TABLES)}")
-        schema = StructType.fromDDL(TABLES[table])
-        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
-        return rows.select(schema.names)
+        rows = self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
+        declared = {column.split()[0] for column in TABLES[table].split(",")}
+        return rows.drop(*set(rows.columns) - declared - {"day"})
 
     def scan(
         self,

@@ -74,8 +74,13 @@ def test_a_replayed_micro_batch_is_folded_once(spark, store):
     assert figures(store.read()) == [(1, 5), (22, None)]
 
 
-def test_products_can_be_opened_as_a_dataset(spark, store, tmp_path):
-    assert_same(Dataset(spark, str(tmp_path))["disturbance_store"], store.read())
+def test_products_can_be_opened_as_a_dataset_whose_days_are_pruned(spark, store, tmp_path):
+    data = Dataset(spark, str(tmp_path))
+    assert_same(data["disturbance_store"].drop("day"), store.read())
+    for unread in Path(store.path, "day=2026-01-01").glob("*.parquet"):
+        unread.write_text("deliberately not Parquet")
+    second_day = data.scan("disturbance_store", ["e_avg"], "2026-01-02", "2026-01-03")
+    assert second_day.collect() == [(2,)]
 
 
 def test_scratch_folders_outlive_only_a_failure(spark):
