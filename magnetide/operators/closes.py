@@ -36,18 +36,16 @@ def window_start(close: Column | str) -> Column:
     return shift(close, -(WINDOW_MINUTES - 1) * MINUTE)
 
 
-def in_windows(rows: DataFrame, closes: DataFrame) -> DataFrame:
-    """Repeat each row for each of the `closes` whose window holds its `ts`.
-
-    The at most three candidates follow from the time, which makes this an equi-join.
-    """
+def with_closes(rows: DataFrame) -> DataFrame:
+    """Repeat each row for the three hourly closes whose windows hold its `ts`."""
     first = slot_of(shift("ts", HOUR - MINUTE), HOUR)
-    later = F.explode(F.lit(list(range(WINDOW_HOURS))))
-    return (
-        rows.withColumn("time_calc", later)
-        .withColumn("time_calc", slot_start(first + F.col("time_calc"), HOUR))
-        .join(closes, CLOSE, "left_semi")
-    )
+    repeated = rows.withColumn("later", F.explode(F.lit(list(range(WINDOW_HOURS)))))
+    return repeated.withColumn("time_calc", slot_start(first + F.col("later"), HOUR)).drop("later")
+
+
+def in_windows(rows: DataFrame, closes: DataFrame) -> DataFrame:
+    """The interval join of rows to the windows of `closes`, done as an equi-join."""
+    return with_closes(rows).join(closes, CLOSE, "left_semi")
 
 
 def as_stretches(window_minutes: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ class Cells:
 
     @property
     def id(self) -> list[str]:
-        return [*self.keys, "slot", "piece"]
+        """The columns that name a cell. Spark sorts fastest when the most telling one is first."""
+        return ["slot", *self.keys, "piece"]
 
     @property
     def in_order(self) -> WindowSpec:
@@ -92,7 +93,7 @@ def cut_into_cells(
     through `condense`, sorted across tasks and cut into pieces. `sizes` has each cell's `n_rows`
     and `summaries`.
     """
-    slot = [*keys, "slot"]
+    slot = ["slot", *keys]
 
     def slotted(some: DataFrame) -> DataFrame:
         return some.select(*rows.columns, slot_of(order[0], width).alias("slot"))
@@ -123,7 +124,7 @@ def newest(rows: DataFrame, n: int, time: str = "ts", ties: Sequence[str] = ())
 
     Hourly counts show which hours hold them, so the rest of the history is never sorted.
     """
-    hour = ["station", "slot"]
+    hour = ["slot", "station"]
     hourly = rows.withColumn("slot", slot_of(time, HOUR))
     newer = sum_before("count", Window.partitionBy("station").orderBy(F.desc("slot")))
     hours = hourly.groupBy(*hour).count().select(*hour, newer.alias("newer"))
@@ -144,7 +145,7 @@ def with_next(rows: DataFrame, *columns: str) -> DataFrame:
     )
     previous_day = F.lag("day").over(Window.partitionBy("station").orderBy("day"))
     borrowed = openers.withColumns({"day": previous_day, "borrowed": F.lit(True)})
-    in_day = Window.partitionBy("station", "day").orderBy("ts")
+    in_day = Window.partitionBy("day", "station").orderBy("ts")
     return (
         daily.unionByName(borrowed.dropna(subset="day"), allowMissingColumns=True)
         .withColumns({f"next_{name}": F.lead(name).over(in_day) for name in ("ts", *columns)})

@@ -66,7 +66,7 @@ def daily_activity(minutes: DataFrame, min_minutes: int = MIN_POINTS_PER_DAY) ->
 
     Steps bridge missing minutes, but not midnight.
     """
-    previous = F.lag("h").over(Window.partitionBy(*STATION_DAY).orderBy("ts"))
+    previous = F.lag("h").over(Window.partitionBy("day", "station").orderBy("ts"))
     days = (
         minutes.where(present("h"))
         .withColumn("day", day_of("ts"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,13 +43,13 @@ def between(
     A `day` column is filtered too, so that a table partitioned by day is pruned.
     """
     require_ordered(start, end)
+    by_day = time == "ts" and "day" in rows.columns
     if start is not None:
         rows = rows.where(F.col(time) >= as_utc(start))
+        rows = rows.where(F.col("day") >= as_utc(start).date()) if by_day else rows
     if end is not None:
         rows = rows.where(F.col(time) <= as_utc(end) if closed else F.col(time) < as_utc(end))
-    if time == "ts" and "day" in rows.columns:
-        first, last = (as_utc(edge).date() for edge in (start or date.min, end or date.max))
-        rows = rows.where(F.col("day").between(str(first), str(last)))
+        rows = rows.where(F.col("day") <= as_utc(end).date()) if by_day else rows
     return rows
 
 
