@@ -86,6 +86,5 @@ def parse_json(text: Column, schema: str) -> Column:
 def format_decimal(value: Column, places: int = 4) -> Column:
     """Plain decimal text, halves away from zero, with trailing zeros cut down to one decimal."""
     fixed = value.try_cast(f"decimal(38,{places})").cast("string")
-    digits = F.rtrim(F.coalesce(fixed, F.format_string("%.1f", value)), F.lit("0"))
-    padded = F.concat(digits, F.when(digits.endswith("."), "0").otherwise(""))
-    return F.when(value.isNotNull(), padded)
+    digits = F.coalesce(fixed, F.format_string(f"%.{places}f", value))
+    return F.when(value.isNotNull(), F.regexp_replace(digits, f"0{{1,{places - 1}}}$", ""))

@@ -117,6 +117,25 @@ def test_planted_tones_are_separated(spark, stations, tones, block_minutes):
     assert_same(parts.select(*expected.columns), expected, 1e-10)
 
 
+def test_a_history_of_years_has_an_annual_band_and_a_secular_wave(spark, stations):
+    years = F.col("id") / 525_600
+    planted = {
+        "sq": 4 * F.sin(2 * F.pi() * years) + 10 * F.cos(2 * F.pi() * 365 * years),
+        "sc": 7 + 30 * F.sin(2 * F.pi() * years / 3),
+        "dist": 2 * F.cos(4 * F.pi() * years),
+    }
+    residuals = spark.range(3 * 525_600).select(
+        F.lit("AAA").alias("station"),
+        F.timestamp_seconds(F.col("id") * 60).alias("ts"),
+        sum(planted.values()).alias("e_avg"),
+    )
+    parts = ResidualSeries.of(residuals).decompose(stations)
+    error = F.greatest(*(F.abs(F.col(name) - wave) for name, wave in planted.items()))
+    numbered = parts.withColumn("id", F.unix_seconds("ts") / 60)
+    count, worst = numbered.agg(F.count(error), F.max(error)).first()
+    assert count == 3 * 525_600 and worst < 1e-8
+
+
 def test_tails_reach_back_across_blocks_and_gaps(spark, stations, tones):
     known = tones.drop([*range(900, 1100), *range(2400, 2500)])
     stored = as_spark(spark, "disturbance_store", known)
