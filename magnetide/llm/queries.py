@@ -1,4 +1,8 @@
-"""Each operator applied to a whole corpus folder, as `query(spark, folder)`."""
+"""Each operator applied to a whole corpus folder, as `query(spark, folder)`.
+
+Where SQL can state a result or some of its columns, that statement follows the query, in DuckDB's
+dialect, and the tests hold the two to each other.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from magnetide.llm.jaccard import JaccardJoin
+from magnetide.llm.language import LanguageModel
 from magnetide.llm.licenses import scan_licenses
 from magnetide.llm.mixing import Mix, mix_sources, word_count
 from magnetide.llm.packing import pack_pieces
 from magnetide.llm.quality import COUNTS, LINE_RULES, apply_quality_rules
 from magnetide.llm.sharding import assign_shards
 from magnetide.llm.tokens import tokenize_pieces
+from magnetide.llm.toxicity import ToxicityModel
 from magnetide.llm.vector_search import VectorIndex, to_integers
 
 SEQUENCE_TOKENS = 4096
@@ -24,6 +31,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """The third of all documents that no classifier learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def standard_languages(docs: DataFrame) -> DataFrame:
+    """Every document's language, by a model of those that are not held out."""
+    return LanguageModel.fit(docs.where(~held_out())).identify(docs)
+
+
 def standard_mix(docs: DataFrame, size: Column) -> Mix:
     """Sources weigh 5, 2, 1 in turn and share 150% of the corpus, in at most two epochs."""
     return mix_sources(docs, size, weights=(5, 2, 1), budget_share=1.5, max_epochs=2)
@@ -36,6 +53,13 @@ def standard_packing(docs: DataFrame, tokenizer_folder: str | None = None) -> Da
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model of the labels that are not held out."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    scored = ToxicityModel.fit(docs, labels.where(~held_out())).score(docs, threshold=0.7)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's license phrases, and the labels that phrases and notices give it."""
     return scan_licenses(read_table(spark, folder, "documents")).select(
@@ -50,6 +74,29 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+LICENSE_PHRASES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), places AS (
+    SELECT doc_id, len(words) AS n_words, list_filter(
+        list_transform(words, lambda word, i: {'start': i - 1, 'label': CASE
+            WHEN words[i:i + 1] = ['cc', 'by'] THEN 'cc-by'
+            WHEN words[i:i + 2] = ['general', 'public', 'license'] THEN 'gpl'
+            WHEN words[i:i + 2] = ['all', 'rights', 'reserved'] THEN 'reserved' END}),
+        lambda place: place.label IS NOT NULL) AS found
+    FROM split
+)
+SELECT doc_id, n_words, len(found) AS n_base,
+    found[1].start AS first_word, found[-1].start AS last_word,
+    coalesce(array_to_string(list_sort(list_distinct([p.label FOR p IN found])), ','), '')
+        AS base_labels
+FROM places
+"""
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all embeddings, for every id that is divisible by 100."""
     vectors = read_table(spark, folder, "embeddings").select(
@@ -58,6 +105,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT DISTINCT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words the standard mix takes."""
     docs = read_table(spark, folder, "documents")
@@ -73,6 +134,36 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", *lost, "lost_share")
 
 
+QUALITY_COUNTS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, whole, regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+        [l FOR l IN string_split(whole, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+    FROM (SELECT doc_id, coalesce(text, '') AS whole FROM documents)
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 1)) AS i,
+        unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS three
+    FROM split
+), repeats AS (
+    SELECT doc_id, count(DISTINCT i + shift) AS n
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1), range(3) s(shift)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words,
+    coalesce(list_sum([length(w) FOR w IN words]), 0)::BIGINT AS word_chars,
+    len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN repeats USING (doc_id)
+"""
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeliest language, and whether that is too doubtful to accept."""
+    found = standard_languages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 4,096 tokens."""
     return standard_packing(read_table(spark, folder, "documents"))
@@ -91,3 +182,36 @@ def shard_slots(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.9 or more on three-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    return JaccardJoin(shingle_words=3, min_percent=90).components(docs)
+
+
+JACCARD_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id, list_distinct([array_to_string(words[i:i + 2], ' ')
+        FOR i IN range(1, greatest(len(words) - 2, least(len(words), 1)) + 1)]) AS members
+    FROM split
+), shingles AS (
+    SELECT doc_id, len(members) AS n, unnest(members) AS shingle FROM sets
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM shingles a JOIN shingles b USING (shingle)
+    WHERE a.doc_id <> b.doc_id GROUP BY a.doc_id, b.doc_id, a.n, b.n
+    HAVING 100 * count(*) >= 90 * (a.n + b.n - count(*))
+), reach(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT other, origin FROM reach JOIN links USING (doc_id)
+)
+SELECT doc_id, len(members) AS n_shingles,
+    (SELECT min(origin) FROM reach r WHERE r.doc_id = sets.doc_id) AS component_id,
+    (SELECT count(*) FROM links l WHERE l.doc_id = sets.doc_id) AS n_links
+FROM sets
+"""
