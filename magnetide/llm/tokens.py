@@ -8,43 +8,83 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from magnetide.llm.words import Words, raw_bytes, slices, whole_text
+from magnetide.llm.words import Words, from_bytes, raw_bytes, slices, whole_text
 
 ID_TYPE = np.dtype("<u4")
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
-REMEMBERED_WORDS = 400_000
+PIECES = pa.schema(
+    [
+        ("doc_id", pa.int64()),
+        ("piece", pa.int32()),
+        ("start", pa.int64()),
+        ("length", pa.int64()),
+        ("ids", pa.binary()),
+    ]
+)
+SLICES_PER_VOCABULARY = 40
 WORDS_PER_CALL = 1_000
+CLOSING_MARKS = ".,;:!?"
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{CLOSING_MARKS}]*$"
+# Has what tells tokenizers apart: case, accents, digits, marks and kinds of white space.
+PROBE = "It's 42  ÉTÉ,\tcafé?!\nStraße (x_y). Ÿ"
 
+Encoded = Iterator[tuple[int | None, bytes]]
 
-class _WordEncoder:
-    """Encodes each distinct word once, for tokenizers whose tokens never span white space."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.known: dict[bytes, bytes] = {}
+def _encode_texts(tokenizer: Tokenizer, parts: Iterator[pa.RecordBatch]) -> Encoded:
+    for rows in parts:
+        for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()):
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+            yield doc_id, np.array(ids, ID_TYPE).tobytes()
 
-    def __call__(self, texts: pa.Array) -> list[bytes]:
-        words = Words.split(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        for new in batched([word for word in vocabulary if word not in self.known], WORDS_PER_CALL):
-            self._learn(new)
-        ids = pa.array([self.known[word] for word in vocabulary], pa.large_binary())
-        data, bounds = raw_bytes(ids.take(words.codes))
-        return [data[start:end] for start, end in pairwise(bounds[words.bounds].tolist())]
 
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        encoded = self.tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        data = np.array(encoded.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self.known.update(zip(words, (data[start:end] for start, end in pairwise(bounds.tolist()))))
+def _encode_words(tokenizer: Tokenizer, parts: Iterator[pa.RecordBatch]) -> Encoded:
+    """As `_encode_texts`, for a tokenizer that lower-cases and drops white space.
+
+    Such a tokenizer treats each word alone, so a word is encoded once per group of slices.
+    """
+    split = ((rows["doc_id"].to_pylist(), Words.split(rows["text"])) for rows in parts)
+    for group in batched(split, SLICES_PER_VOCABULARY):
+        coded = pa.concat_arrays([words.vocabulary for _, words in group]).dictionary_encode()
+        ids = _word_ids(tokenizer, coded.dictionary.cast(pa.large_string()))
+        codes = coded.indices.to_numpy()
+        for doc_ids, words in group:
+            data, bounds = raw_bytes(ids.take(codes[words.codes]))
+            yield from zip(doc_ids, (data[a:b] for a, b in pairwise(bounds[words.bounds].tolist())))
+            codes = codes[len(words.vocabulary) :]
+
+
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Plain letters go straight to the tokenizer's model, and all else through all its steps."""
+    model_only = Tokenizer(tokenizer.model)
+    model_only.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    plain = pc.match_substring_regex(words, PLAIN_WORD)
+    letters = pc.if_else(plain, pc.ascii_rtrim(words, CLOSING_MARKS), "")
+    data, bounds = raw_bytes(words)
+    cuts = np.repeat(bounds, 2)[:-1]
+    cuts[1::2] += pc.binary_length(letters).to_numpy()
+    rest = from_bytes(data, cuts).take(np.arange(1, len(cuts), 2)).cast(pa.large_string())
+    return pc.binary_join_element_wise(
+        _ids_of_each(model_only, pc.utf8_lower(letters)),
+        _ids_of_each(tokenizer, rest),
+        pa.scalar(b"", pa.large_binary()),
+    )
+
+
+def _ids_of_each(tokenizer: Tokenizer, strings: pa.Array) -> pa.Array:
+    coded, found = strings.dictionary_encode(), [pa.array([], pa.large_binary())]
+    for start in range(0, len(coded.dictionary), WORDS_PER_CALL):
+        some = coded.dictionary[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+        encoded = tokenizer.encode(some.tolist(), is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
+        found.append(from_bytes(np.array(encoded.ids, ID_TYPE).tobytes(), bounds * ID_TYPE.itemsize))
+    return pa.concat_arrays(found).take(coded.indices)
 
 
 def tokenize_pieces(
@@ -53,40 +93,36 @@ def tokenize_pieces(
     """Encode each text, add `end_id`, and cut only what is longer than `max_length`.
 
     Gives doc_id, piece, start, length and `ids` as little-endian unsigned 32-bit integers. A null
-    or empty text is `end_id` alone, and repeated rows each give their pieces.
+    or empty text is `end_id` alone, repeated rows each give their pieces, and an empty table gives
+    none. `tokenizer_file` is read here and sent to the executors.
 
-    `by_word` is several times faster, and gives the same ids for a tokenizer that drops white
-    space. `tokenizer_file` is read here and sent to the executors.
+    `by_word` gives the same ids many times faster. It is only for byte-level tokenizers that
+    lower-case, drop white space and part letters from punctuation; others are refused.
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    encode = _encode_words if by_word else _encode_texts
+    trial = Tokenizer.from_str(definition), [pa.record_batch({"doc_id": [0], "text": [PROBE]})]
+    if list(encode(*trial)) != list(_encode_texts(*trial)):
+        raise ValueError(f"{tokenizer_file} cannot be applied word by word")
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
     end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
-    types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
 
-    def pieces(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
-        for piece, start in enumerate(range(0, len(ids) // width, max_length)):
-            part = ids[start * width : (start + max_length) * width]
-            yield doc_id, piece, start, len(part) // width, part
+    def pieces(encoded: Encoded) -> Iterator[tuple]:
+        for doc_id, ids in encoded:
+            ids += end
+            for piece, start in enumerate(range(0, len(ids) // width, max_length)):
+                part = ids[start * width : (start + max_length) * width]
+                yield doc_id, piece, start, len(part) // width, part
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def by_text(texts: pa.Array) -> list[bytes]:
-            encoded = (tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
-            return [np.array(each.ids, ID_TYPE).tobytes() for each in encoded]
-
-        encode = _WordEncoder(tokenizer) if by_word else by_text
-        for batch in batches:
-            for part in slices(batch["text"]):
-                encoded = zip(batch["doc_id"][part].to_pylist(), encode(batch["text"][part]))
-                rows = [row for doc_id, ids in encoded for row in pieces(doc_id, ids + end)]
-                yield pa.record_batch(
-                    [pa.array(values, kind) for values, kind in zip(zip(*rows), types)],
-                    names=["doc_id", "piece", "start", "length", "ids"],
-                )
+        parts = (batch[part] for batch in batches for part in slices(batch["text"]))
+        for rows in batched(pieces(encode(tokenizer, parts)), 500):
+            yield pa.record_batch(list(map(list, zip(*rows))), PIECES)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    return texts.mapInArrow(tokenize, PIECES)
+    return texts.mapInArrow(tokenize, from_arrow_schema(PIECES))

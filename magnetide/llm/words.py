@@ -35,6 +35,12 @@ def raw_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return bytes(memoryview(data or b"")[bounds[0] : bounds[-1]]), bounds - bounds[0]
 
 
+def from_bytes(data: bytes, bounds: np.ndarray) -> pa.Array:
+    """The parts of `data` between consecutive positions; the inverse of `raw_bytes`."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def is_any_of(data: bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
 
@@ -99,8 +105,7 @@ class Words:
         may_start[text_bounds] = may_end[text_bounds] = True
         starts = np.flatnonzero(may_start[:-1] & ~outside)
         ends = np.flatnonzero(may_end[1:] & ~outside) + 1
-        buffers = map(pa.py_buffer, (bounds_of(ends - starts), data.translate(None, separators)))
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *buffers])
+        words = from_bytes(data.translate(None, separators), bounds_of(ends - starts))
         coded = words.dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
         return cls(coded.dictionary, codes, np.searchsorted(starts, text_bounds))
