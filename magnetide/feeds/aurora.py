@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.feeds import responses
-from magnetide.functions.values import parse_json, parse_number, strip
+from magnetide.functions.values import (
+    STRING_MARK,
+    evaluated_once,
+    mark_strings,
+    parse_json,
+    parse_number,
+    strip,
+    unmark_strings,
+)
 
 MAX_SIGHTINGS = 9
 TEXT_LENGTH = 280
@@ -19,22 +29,29 @@ ALIASES = {
     "image_url": ("photo_url", "media_url"),
 }
 
-_BLANK_JSON = r'^(null|false|""|\[\]|\{\}|-?0(\.0+)?)\z'
+_BLANK = rf"^({STRING_MARK}|false|\[\s*\]|\{{\s*\}}|-?0(\.0+)?([eE][+-]?\d+)?)\z"
 
 
-def _property(field: str) -> Column:
-    """The first alias of a field that is not absent, null, empty, zero or false, as text."""
+def _members(json: Column, *names: str) -> Column:
+    """Members of an object with marked strings, as text. Of a repeated key, the last counts."""
+    marked, plain = (", ".join(f"{mark}{name}: string" for name in names) for mark in (STRING_MARK, ""))
+    parsed = F.from_json(F.when(json.startswith("{"), json), f"struct<{marked}>")
+    return parsed.cast(f"struct<{plain}>")
+
 
-    def unless_blank(alias: str) -> Column:
-        value = F.try_variant_get("feature", f"$.properties.{alias}", "variant")
-        return F.when(~F.to_json(value).rlike(_BLANK_JSON), value.try_cast("string"))
+def _as_text(value: Column) -> Column:
+    unmarked = F.substr(value, F.lit(len(STRING_MARK) + 1))
+    return F.when(value.startswith(STRING_MARK), unmarked).otherwise(unmark_strings(value))
 
-    return F.coalesce(*map(unless_blank, ALIASES[field]))
+
+def _property(field: str) -> Column:
+    """The first alias of a field that is not absent, null, empty, zero or false, as text."""
+    values = (F.col("properties")[alias] for alias in ALIASES[field])
+    return _as_text(F.coalesce(*(F.when(~value.rlike(_BLANK), value) for value in values)))
 
 
 def _coordinate(index: int) -> Column:
-    text = F.try_variant_get("feature", f"$.geometry.coordinates[{index}]", "string")
-    return parse_number(strip(text))
+    return parse_number(strip(_as_text(F.get("coordinates", index))))
 
 
 def parse_sightings(
@@ -44,16 +61,25 @@ def parse_sightings(
 
     Any part that is not an object counts as an empty one, so each element still gives a row.
     """
+    listed, body = f"{STRING_MARK}features", F.col("body")
     features = F.coalesce(
-        *(F.try_variant_get("document", path, "array<variant>") for path in ("$.features", "$"))
+        parse_json(body, f"struct<{listed}: array<string>>")[listed],
+        F.when(body.rlike(r"^\s*\["), parse_json(body, "array<string>")),
+    )
+    feature = _members(F.col("feature"), "properties", "geometry")
+    point = _members(feature["geometry"], "coordinates")["coordinates"]
+    parts = evaluated_once(
+        properties=_members(feature["properties"], *chain(*ALIASES.values())),
+        coordinates=F.from_json(F.when(point.startswith("["), point), "array<string>"),
     )
     return (
         responses(payloads, "aurora")
-        .withColumn("document", parse_json(F.col("body"), "variant"))
+        .withColumn("body", mark_strings(body))
         .select(
             "payload_id",
             F.posexplode(F.slice(features, 1, max_sightings)).alias("position", "feature"),
         )
+        .select("payload_id", "position", parts)
         .select(
             "payload_id",
             "position",

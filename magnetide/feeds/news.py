@@ -9,11 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from magnetide.feeds import responses
-from magnetide.functions.values import contains_any, evaluated_once, parse_json, strip
+from magnetide.functions.values import (
+    STRING_MARK,
+    contains_any,
+    evaluated_once,
+    mark_strings,
+    parse_json,
+    strip,
+    unmark_strings,
+)
 from magnetide.operators.ordering import top_rows
 
 # Articles are read as text first, so that one malformed article leaves the others readable.
-RESPONSE_JSON = "struct<articles: array<string>>"
+RESPONSE_JSON = f"struct<{STRING_MARK}articles: array<string>>"
 ARTICLE_JSON = "title string, description string, url string, publishedAt string, source string"
 
 # An article must mention one of these terms.
@@ -91,7 +99,7 @@ class EditorialPolicy:
 def parse_articles(payloads: DataFrame) -> DataFrame:
     """A row per article of each complete response, with its `position` there from 0."""
     article = F.col("article")
-    listed = parse_json(F.col("body"), RESPONSE_JSON)["articles"]
+    listed = parse_json(mark_strings(F.col("body")), RESPONSE_JSON)[f"{STRING_MARK}articles"]
     source = F.from_json(article["source"], "name string")["name"]
     texts = {name: F.coalesce(article[name], F.lit("")) for name in ("title", "description", "url")}
     fields = evaluated_once(
@@ -103,7 +111,7 @@ def parse_articles(payloads: DataFrame) -> DataFrame:
         responses(payloads, "news")
         .select("payload_id", "fetched_at", F.posexplode(listed).alias("position", "json"))
         .where(F.col("json").startswith("{"))
-        .withColumn("article", F.from_json("json", ARTICLE_JSON))
+        .withColumn("article", F.from_json(unmark_strings(F.col("json")), ARTICLE_JSON))
         .select("payload_id", "fetched_at", "position", fields)
     )
 

@@ -17,6 +17,9 @@ _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 _INTEGER = r"^[+-]?\d+\z"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRING_REST = r'((?:[^"\\]++|\\.)*+")'
+# What `mark_strings` puts at the start of every JSON string.
+STRING_MARK = "_"
 
 
 def present(*columns: str) -> Column:
@@ -76,11 +79,25 @@ def parse_json(text: Column, schema: str) -> Column:
     """A JSON text as `schema`; null unless the whole text is one complete value.
 
     `from_json` keeps what it read before a cut and ignores trailing junk. Embedding the text
-    before a closing field shows whether the parser got through all of it.
+    before a closing field shows whether the parser got through all of it. Only a single value is
+    also readable as the sole element of an array.
     """
     embedded = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(embedded, f"value {schema}, complete boolean", _STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda document: document["complete"]), 0)["value"]
+    value = F.get(F.filter(F.array(parsed), lambda document: document["complete"]), 0)["value"]
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, value)
+
+
+def mark_strings(json: Column) -> Column:
+    """A JSON text in which every string and key starts with `STRING_MARK`.
+
+    Values of any type can then be read as text, and the string "0" still differs from the number.
+    """
+    return F.regexp_replace(json, f'"{_STRING_REST}', f'"{STRING_MARK}$1')
+
+
+def unmark_strings(json: Column) -> Column:
+    return F.regexp_replace(json, f'"{STRING_MARK}{_STRING_REST}', '"$1')
 
 
 def format_decimal(value: Column, places: int = 4) -> Column:
