@@ -2,30 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from magnetide.functions.clock import HOURS_PER_DAY
 from magnetide.operators.quiet_days import STATION_DAY
 from magnetide.scratch import materialize
 
 DAYS_PER_TASK = 2_000
-SEEDS = range(20)
-MAX_ITERATIONS = 500
+ATTEMPTS = 20
+FIRST_ITERATIONS = 500
+# A grouping has settled when this share of days is within this factor of its nearest centre.
+SETTLED_SHARE, SETTLED_FACTOR = 0.99, 1.01
 
 
-def _fit(days: DataFrame, k: int) -> KMeansModel:
-    """K-means run until no day changes cluster, from the first seed that leaves none empty."""
-    for seed in SEEDS:
-        estimator = KMeans(k=k, seed=seed, initSteps=5, tol=0.0, maxIter=MAX_ITERATIONS)
-        model = estimator.fit(days)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            return model
-    raise RuntimeError(f"found no grouping into {k} non-empty clusters")
+def _distance(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda value, middle: (value - middle) ** 2)
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, one: total + one))
+
+
+def _group(days: DataFrame, k: int, iterations: int) -> DataFrame:
+    """Add `cluster` by k-means, and the `distance` to the mean of that cluster's members.
+
+    A run that leaves a cluster empty or has not settled is followed by one twice as long.
+    """
+    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)))
+    for seed in range(ATTEMPTS):
+        estimator = KMeans(k=k, seed=seed, initSteps=5, tol=0.0, maxIter=iterations << seed)
+        grouped = estimator.setPredictionCol("cluster").fit(days).transform(days)
+        centres = [centre for _, centre in sorted(grouped.groupBy("cluster").agg(mean).collect())]
+        if len(centres) < k:
+            continue
+        distances = F.transform(F.lit(centres), _distance)
+        grouped = grouped.withColumn("distance", distances[F.col("cluster")])
+        settled = F.col("distance") <= SETTLED_FACTOR * F.array_min(distances)
+        if grouped.agg(F.avg(settled.cast("int"))).first()[0] >= SETTLED_SHARE:
+            return grouped
+    raise RuntimeError(f"found no settled grouping into {k} non-empty clusters")
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 4, iterations: int = FIRST_ITERATIONS
+) -> DataFrame:
     """`amplitude`, `cluster` and `distance` to its centre for each day with a full `profile`.
 
     There are fewer clusters only if there are fewer distinct profiles.
@@ -40,15 +60,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
             .sortWithinPartitions(*STATION_DAY)
             .withColumn("features", array_to_vector("profile"))
         )
-        model = _fit(arranged, k)
-        days, cluster = model.transform(arranged), F.col("prediction")
-        centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[cluster]
+        days = _group(arranged, k, iterations)
     else:
-        cluster, centre = F.lit(0), F.col("profile")
-    squares = F.zip_with("profile", centre, lambda value, middle: (value - middle) ** 2)
-    return days.select(
-        *STATION_DAY,
-        (F.array_max("profile") - F.array_min("profile")).alias("amplitude"),
-        cluster.alias("cluster"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, one: total + one)).alias("distance"),
-    )
+        days = days.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+    amplitude = F.array_max("profile") - F.array_min("profile")
+    return days.select(*STATION_DAY, amplitude.alias("amplitude"), "cluster", "distance")

@@ -16,10 +16,8 @@ from magnetide.scratch import materialize
 # What is known at a close. Levels are logarithms of a range over the station's K9 limit, and the
 # features are differences of levels, so one model serves all latitudes.
 FEATURES = ("below_day", "below_month", "below_network", "network_unrest", "level")
-MIN_EXAMPLES = 30
 RIDGE = 0.01
 COEFFICIENT_DECIMALS = 8
-MAX_LEVEL_CHANGE = 5.0
 
 
 def _examples(stored: DataFrame, stations: DataFrame) -> DataFrame:
@@ -55,16 +53,20 @@ def _examples(stored: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _train(examples: DataFrame) -> Column:
-    """The expected change of level by ridge regression, or none with too few examples."""
-    if examples.count() < MIN_EXAMPLES:
+    """The expected change of level by ridge regression, or none without any example.
+
+    The features share one unit and are not standardised, so the penalty keeps the weights small
+    even when few examples barely differ.
+    """
+    if examples.isEmpty():
         return F.lit(0.0)
     vectors = examples.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    model = LinearRegression(labelCol="change", regParam=RIDGE, solver="normal").fit(vectors)
+    ridge = LinearRegression(labelCol="change", regParam=RIDGE, standardization=False)
+    model = ridge.setSolver("normal").fit(vectors)
     # Rounding keeps the order in which tasks were summed out of the predictions.
     fitted = model.intercept, *model.coefficients
     intercept, *weights = (round(float(value), COEFFICIENT_DECIMALS) for value in fitted)
-    change = sum(F.col(name) * weight for name, weight in zip(FEATURES, weights)) + intercept
-    return F.greatest(F.lit(-MAX_LEVEL_CHANGE), F.least(change, F.lit(MAX_LEVEL_CHANGE)))
+    return sum(F.col(name) * weight for name, weight in zip(FEATURES, weights)) + intercept
 
 
 def forecast_ranges(stored: DataFrame, stations: DataFrame, train_share: float = 0.8) -> DataFrame:

@@ -13,6 +13,7 @@ from magnetide.queries import learning
 from magnetide.sources.dataset import Dataset
 from tests import brute_force as slow
 from tests.compare import assert_same, to_pandas
+from tests.made_up import CUTOVER, as_spark, register
 
 
 def refine(days: dict, limit: float) -> list[tuple]:
@@ -139,3 +140,23 @@ def test_forecast_does_not_look_ahead(spark, awkward):
         for stored in (data["k_store"], altered)
     )
     assert_same(after.drop("range_h"), before.drop("range_h"), 1e-9)
+
+
+@pytest.mark.parametrize("closes", [6, 14])
+def test_a_few_training_rows_give_a_fitted_forecast(spark, closes):
+    times = pd.date_range(CUTOVER, periods=closes, freq="3h")
+    rows = {"station": "AAA", "time_calc": times, "range_h": [10.0, 40.0] * (closes // 2)}
+    stations = as_spark(spark, "stations", register("AAA"))
+    forecast = to_pandas(forecast_ranges(as_spark(spark, "k_store", rows), stations))
+    assert len(forecast) and np.allclose(forecast["predicted_range"], forecast["range_h"], rtol=0.1)
+
+
+def test_clustering_that_is_cut_short_goes_on_and_measures_to_the_members_mean(spark):
+    profiles = np.random.default_rng(1).normal(size=(200, 24)).cumsum(axis=1)
+    rows = [(f"S{number:03}", CUTOVER.date(), each) for number, each in enumerate(profiles.tolist())]
+    days = spark.createDataFrame(rows, "station string, day date, profile array<double>")
+    found = to_pandas(cluster_profiles(days, iterations=1)).sort_values("station")
+    centres = pd.DataFrame(profiles).groupby(found["cluster"].to_numpy()).mean().to_numpy()
+    distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
+    assert np.allclose(found["distance"], distances[np.arange(200), found["cluster"]])
+    assert (found["distance"] <= 1.01 * distances.min(axis=1)).mean() >= 0.99
