@@ -22,7 +22,6 @@ from magnetide.functions.hampel import hampel_test
 from magnetide.functions.values import present
 from magnetide.operators.ordering import MAX_CELL_ROWS, cut_into_cells, sum_before
 from magnetide.operators.packed import pack
-from magnetide.operators.samples import with_settings
 
 MODES = ("median", "blank", "off")
 
@@ -80,10 +79,11 @@ def _test_in_blocks(
     block_rows: int,
     describe: Callable[[_Block], pa.Table],
     schema: str,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Run the Hampel test on each series and return what `describe` says about each block."""
     usable = samples.where(present("ts", "x")).select(*keys, "ts", "x")
-    cells = cut_into_cells(usable, keys, ["ts", "x"], max_rows=block_rows)
+    cells = cut_into_cells(usable, keys, ["ts", "x"], max_rows=block_rows, counts=counts)
     first = F.floor(F.greatest(F.col("offset") - settings.reach, F.lit(0)) / block_rows)
     last = F.floor((F.col("offset") + F.col("n_rows") - 1 + settings.reach) / block_rows)
     dealt = cells.sizes.withColumn("offset", sum_before("n_rows", cells.in_order)).select(
@@ -171,6 +171,7 @@ def minute_parts(
     settings: Despiking = Despiking(),
     keys: Sequence[str] = ("station",),
     block_rows: int = MAX_CELL_ROWS,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Reduce each series to what its despiked minute means need, in any mode and time range.
 
@@ -207,21 +208,7 @@ def minute_parts(
         ts timestamp, n bigint, x_sum double, median double, frame_from timestamp,
         frame_to timestamp, previous_from timestamp, next_to timestamp
     """
-    return _test_in_blocks(samples, keys, settings, block_rows, per_minute_sums, schema)
-
-
-def parts_from_cutover(parts: DataFrame, stations: DataFrame) -> DataFrame:
-    """The `minute_parts` that the samples from cutover on would give alone.
-
-    Trimming the parts spares the raw samples a join with the register.
-    """
-    cutover = F.col("cutover")
-    reaching_back = {
-        name: F.when(F.col(name) >= cutover, F.col(name))
-        for name in ("frame_from", "previous_from")
-    }
-    dated = with_settings(parts, stations, "cutover").where(F.col("ts") >= cutover)
-    return dated.withColumns(reaching_back).drop("cutover")
+    return _test_in_blocks(samples, keys, settings, block_rows, per_minute_sums, schema, counts)
 
 
 def is_spike(minutes: tuple[Column, Column] | None = None) -> Column:

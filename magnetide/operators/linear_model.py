@@ -75,13 +75,14 @@ def fit_lines(days: DataFrame, targets: DataFrame, window: Lookback = FIT_WINDOW
 
 def refit_models(
     days: DataFrame,
+    stations: DataFrame,
     previous: DataFrame,
     *,
     today: date | None = None,
     target_day: date | None = None,
     meeting_minute: int = MEETING_MINUTE,
 ) -> DataFrame:
-    """A new model per station of `days`, or `status` "no_model" and nulls.
+    """A new model for each of `stations` from its `days`, or `status` "no_model" and nulls.
 
     The model day is `target_day`, or else the latest complete day shortly before `today`, which
     defaults to the day after each station's record ends. `a0` is the fitted `a0_raw`, moved so
@@ -106,8 +107,7 @@ def refit_models(
     a0 = F.coalesce(F.col("meet_at") - F.col("a1") * meeting_minute, "a0_raw")
     models = with_means.join(old, "station", "left").withColumn("a0", a0).drop("meet_at")
     status = F.when(present("a1"), "ok").otherwise("no_model")
-    everyone = days.select("station").distinct()
-    return everyone.join(models, "station", "left").withColumn("status", status)
+    return stations.select("station").join(models, "station", "left").withColumn("status", status)
 
 
 def chain_levels(history: DataFrame) -> DataFrame:
@@ -137,12 +137,6 @@ def residual(x: Column | str = "x") -> Column:
     return F.col("h0") + (F.col(x) if isinstance(x, str) else x) - linear_model()
 
 
-def minute_residuals(minutes: DataFrame, stations: DataFrame, models: DataFrame) -> DataFrame:
-    """`station, ts, n, e_avg` from minute means of `x`; nothing for a station without a model."""
-    modelled = with_model(minutes, stations, models)
-    return modelled.select("station", "ts", "n", residual().alias("e_avg"))
-
-
 def residuals_by_model_in_force(
     samples: DataFrame, stations: DataFrame, history: DataFrame
 ) -> DataFrame:

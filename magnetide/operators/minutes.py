@@ -9,11 +9,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from magnetide.functions.clock import MINUTE, floor_to
+from magnetide.functions.clock import MINUTE, floor_to, slot_of
 from magnetide.functions.values import present
 from magnetide.operators.closes import CLOSE, as_stretches, day_stretches, in_windows, window_start
-from magnetide.operators.despiking import Despiking, is_spike, minute_parts, parts_from_cutover
-from magnetide.operators.ordering import time_grid
+from magnetide.operators.despiking import Despiking, is_spike, minute_parts
+from magnetide.operators.ordering import CELL_WIDTH, time_grid
 from magnetide.operators.quiet_days import summarise_days
 from magnetide.operators.samples import Readings, with_settings
 from magnetide.scratch import materialize
@@ -85,11 +85,16 @@ class MinuteRecord:
     despiking: Despiking
 
     @classmethod
-    def of(cls, readings: Readings, despiking: Despiking = Despiking()) -> MinuteRecord:
-        stations = readings.stations
-        parts = parts_from_cutover(minute_parts(readings.variometer, despiking), stations)
+    def of(
+        cls, readings: Readings, despiking: Despiking = Despiking(), cells: DataFrame | None = None
+    ) -> MinuteRecord:
+        """With `cells`, the samples of all other cells serve only as their despiking frames."""
+        parts = minute_parts(readings.live(), despiking, counts=readings.live_counts)
+        if cells is not None:
+            parts = parts.withColumn("slot", slot_of("ts", CELL_WIDTH))
+            parts = parts.join(cells, ["station", "slot"], "left_semi").drop("slot")
         archive = readings.archived().where(present("h"))
-        return cls(stations, archive, materialize(parts, "minute-parts"), despiking)
+        return cls(readings.stations, archive, materialize(parts, "minute-parts"), despiking)
 
     @cached_property
     def days(self) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from magnetide.functions.clock import HOUR, MINUTE, SECOND, day_of, slot_of
+from magnetide.operators.periods import Periods
 from magnetide.scratch import materialize
 
 CELL_WIDTH = 15 * MINUTE
@@ -85,13 +86,14 @@ def cut_into_cells(
     width: timedelta = CELL_WIDTH,
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     max_rows: int = MAX_CELL_ROWS,
+    counts: DataFrame | None = None,
 ) -> Cells:
     """Cut each series into cells of at most `max_rows` rows, however skewed it is.
 
     A cell is normally one `width` of the time in `order[0]`, which takes no shuffle to assign. A
     slot with more rows, from a very fast logger, a stuck clock or a flood of copies, is passed
     through `condense`, sorted across tasks and cut into pieces. `sizes` has each cell's `n_rows`
-    and `summaries`.
+    and `summaries`. Known `counts`, the `n_rows` of every slot, save a pass over the rows.
     """
     slot = ["slot", *keys]
 
@@ -101,8 +103,12 @@ def cut_into_cells(
     def measure(cells: DataFrame) -> DataFrame:
         return cells.groupBy(*slot, "piece").agg(F.count("*").alias("n_rows"), *summaries)
 
-    whole = slotted(rows).withColumn("piece", F.lit(0).cast("long"))
-    sizes = materialize(measure(whole), "cell-sizes")
+    uncut = F.lit(0).cast("long").alias("piece")
+    whole = slotted(rows).select("*", uncut)
+    if counts is None:
+        sizes = materialize(measure(whole), "cell-sizes")
+    else:
+        sizes = counts.select(*slot, uncut, "n_rows")
     crowded = sizes.where(F.col("n_rows") > max_rows).select(*slot)
     if crowded.isEmpty():
         return Cells(whole, sizes, tuple(keys))
@@ -122,13 +128,14 @@ def cut_into_cells(
 def newest(rows: DataFrame, n: int, time: str = "ts", ties: Sequence[str] = ()) -> DataFrame:
     """Each station's `n` newest rows; on equal times, larger `ties` count as newer.
 
-    Hourly counts show which hours hold them, so the rest of the history is never sorted.
+    Hourly counts show which hours hold them, however long ago. Only those are read in full.
     """
     hour = ["slot", "station"]
-    hourly = rows.withColumn("slot", slot_of(time, HOUR))
+    slot = slot_of(time, HOUR).alias("slot")
     newer = sum_before("count", Window.partitionBy("station").orderBy(F.desc("slot")))
-    hours = hourly.groupBy(*hour).count().select(*hour, newer.alias("newer"))
-    recent = hourly.join(materialize(hours.where(F.col("newer") < n), "newest-hours"), hour)
+    hours = rows.groupBy(slot, "station").count().select(*hour, newer.alias("newer"))
+    hours = materialize(hours.where(F.col("newer") < n), "newest-hours")
+    recent = Periods.of(hours, HOUR).select(rows, time).withColumn("slot", slot).join(hours, hour)
     ranked = top_rows(recent, hour, [F.desc(name) for name in (time, *ties)], n)
     return ranked.where(F.col("newer") + F.col("rank") <= n).select(*rows.columns)
 

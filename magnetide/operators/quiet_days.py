@@ -24,7 +24,7 @@ from magnetide.functions.clock import (
     midnight,
 )
 from magnetide.functions.values import present
-from magnetide.operators.ordering import MAX_CELL_ROWS, cut_into_cells, spread, top_rows
+from magnetide.operators.ordering import spread, top_rows
 from magnetide.operators.packed import pack, summarise_packed
 from magnetide.operators.samples import mean_duplicates
 
@@ -104,23 +104,16 @@ def _summarise_day(micros: np.ndarray, values: np.ndarray) -> dict:
     }
 
 
-def summarise_days(rows: DataFrame, max_rows: int = MAX_CELL_ROWS) -> DataFrame:
+def summarise_days(rows: DataFrame) -> DataFrame:
     """Everything that curves and K need of each station day, from rows of `station, ts, h`.
 
     `minutes` holds the day's 1,440 minute means, of which `n` exist, from `start` to `end`.
     `delta_h` is their mean absolute step and `level` their median. `profile` holds the 24 hourly
     medians relative to the level. Minutes and hours without values are null.
     """
-
-    def by_minute(crowded: DataFrame) -> DataFrame:
-        return mean_duplicates(crowded.withColumn("ts", floor_to("ts", MINUTE)), ["h"])
-
-    valid = rows.where(present("ts", "h")).select("station", "ts", "h")
-    cells = cut_into_cells(
-        valid, ["station"], ["ts"], width=DAY, condense=by_minute, max_rows=max_rows
-    )
-    # A condensed day has at most 1,440 rows, so its pieces can be joined up again.
-    days = pack(cells.rows.withColumn("day", day_of("ts")), STATION_DAY, "h")
+    valid = rows.where(present("ts", "h")).withColumn("ts", floor_to("ts", MINUTE))
+    minutes = mean_duplicates(valid, ["h"])
+    days = pack(minutes.withColumn("day", day_of("ts")), STATION_DAY, "h")
     return summarise_packed(days, "h", _summarise_day, _DAY_SUMMARY)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -79,31 +79,34 @@ def before_cutover(rows: DataFrame, stations: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Readings:
-    """The two records of H: the minute archive before each cutover, raw samples from it on."""
+    """The two records of H: the minute archive before each cutover, raw samples from it on.
+
+    Readings chosen from an inventory come with their counts, which need not be taken again.
+    """
 
     stations: DataFrame
     archive: DataFrame
     variometer: DataFrame
+    archive_counts: DataFrame | None = None
+    live_counts: DataFrame | None = None
 
     def archived(self) -> DataFrame:
         """`station, ts, h` of the archive rows before cutover; `h` may be null."""
         return before_cutover(resolve_h(self.archive, self.stations), self.stations)
 
+    def live(self) -> DataFrame:
+        """`station, ts, x` of the usable samples from cutover on."""
+        usable = self.variometer.where(present("ts", "x")).select("station", "ts", "x")
+        return from_cutover(usable, self.stations)
+
     def between(self, start: Moment | None, end: Moment | None) -> Readings:
-        return replace(
-            self,
-            archive=between(self.archive, start, end),
-            variometer=between(self.variometer, start, end),
-        )
+        records = (between(rows, start, end) for rows in (self.archive, self.variometer))
+        return Readings(self.stations, *records)
 
     def of_stations(self, wanted: DataFrame) -> Readings:
         """The readings of the stations that occur in `wanted`."""
-        codes = materialize(wanted.select("station").distinct(), "station-codes")
-        return replace(
-            self,
-            stations=self.stations.join(codes, "station", "left_semi"),
-            variometer=self.variometer.join(codes, "station", "left_semi"),
-        )
+        stations = self.stations.join(wanted.select("station").distinct(), "station", "left_semi")
+        return Readings(materialize(stations, "stations"), self.archive, self.variometer)
 
 
 def resolve_h(archive: DataFrame, stations: DataFrame) -> DataFrame:
@@ -176,20 +179,25 @@ def field_minutes(samples: DataFrame, baselines: DataFrame) -> DataFrame:
 
 def newest_samples(samples: DataFrame, n: int = VIEW_LENGTH) -> DataFrame:
     """Each station's `n` newest samples that have all three components."""
-    complete = samples.where(present("ts", *COMPONENTS)).select("station", "ts", *COMPONENTS)
-    return materialize(newest(complete, n, ties=COMPONENTS), "newest-samples")
+    found = newest(samples.where(present("ts", *COMPONENTS)), n, ties=COMPONENTS)
+    return materialize(found.select("station", "ts", *COMPONENTS), "newest-samples")
 
 
 def field_view(
     samples: DataFrame, scalar_readings: DataFrame, stations: DataFrame, models: DataFrame
 ) -> DataFrame:
-    """Samples as an operator watches them: absolute field, model residual and total field.
+    """`matched_field_view` of samples that have yet to be given their total field."""
+    starts = samples.groupBy("station").agg(F.min("ts").alias("start"))
+    readings = readings_since(scalar_readings, materialize(starts, "view-starts"))
+    return matched_field_view(with_total_field(samples, readings), stations, models)
+
+
+def matched_field_view(samples: DataFrame, stations: DataFrame, models: DataFrame) -> DataFrame:
+    """Samples as an operator watches them: absolute field, model residual and total field `f`.
 
     In the result `x`, `y` and `z` are the geographic north, east and vertical components.
     """
-    starts = samples.groupBy("station").agg(F.min("ts").alias("start"))
-    readings = readings_since(scalar_readings, materialize(starts, "view-starts"))
-    field = absolute_field(with_total_field(samples, readings), stations)
+    field = absolute_field(samples, stations)
     return field.join(models, "station", "left").select(
         "station",
         "ts",

@@ -10,17 +10,17 @@ from magnetide.operators.minutes import MinuteRecord
 from magnetide.operators.quiet_days import STATION_DAY
 from magnetide.plans.curves import build_curves
 from magnetide.queries.minutes import DAILY_ACTIVITY_SQL, STITCH_MINUTES_SQL, stitch_minutes
-from magnetide.sources.dataset import Dataset
+from magnetide.sources.dataset import Dataset, Source
 from magnetide.sources.products import CURVE_TABLES, Products
 
 
-def _days_and_histories(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    record = MinuteRecord.of(Dataset(spark, folder).readings())
+def _days_and_histories(spark: SparkSession, folder: Source) -> tuple[DataFrame, DataFrame]:
+    record = MinuteRecord.of(Dataset.at(spark, folder).readings())
     days = quiet_days.complete_days(record.days)
     return days, quiet_days.choose_lookback(days, quiet_days.calendar_days(record.spans()))
 
 
-def choose_lookback(spark: SparkSession, folder: str) -> DataFrame:
+def choose_lookback(spark: SparkSession, folder: Source) -> DataFrame:
     """The shortest history that gives each station day enough quiet days for a curve."""
     _, histories = _days_and_histories(spark, folder)
     return histories.withColumn("quiet_days", F.sort_array("quiet_days"))
@@ -49,11 +49,11 @@ CHOOSE_LOOKBACK_SQL = f"""
 """
 
 
-def _anchors(spark: SparkSession, folder: str) -> DataFrame:
+def _anchors(spark: SparkSession, folder: Source) -> DataFrame:
     return quiet_curves.hourly_anchors(*_days_and_histories(spark, folder))
 
 
-def hourly_anchors(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_anchors(spark: SparkSession, folder: Source) -> DataFrame:
     """The 24 hourly anchors and the absolute level of every station day's quiet curve."""
     return (
         _anchors(spark, folder)
@@ -95,19 +95,19 @@ HOURLY_ANCHORS_SQL = f"""
 """
 
 
-def fit_sr_polynomials(spark: SparkSession, folder: str) -> DataFrame:
+def fit_sr_polynomials(spark: SparkSession, folder: Source) -> DataFrame:
     """Polynomials of degree 3 to 8 through every station day's anchors, in two bases."""
     return quiet_curves.polynomial_coefficients(_anchors(spark, folder))
 
 
-def rank_sr_models(spark: SparkSession, folder: str) -> DataFrame:
+def rank_sr_models(spark: SparkSession, folder: Source) -> DataFrame:
     """The 13 candidate curves of every station day, ranked by error and roughness."""
     return quiet_curves.rank_models(_anchors(spark, folder))
 
 
-def build_sr_curves(spark: SparkSession, folder: str) -> DataFrame:
+def build_sr_curves(spark: SparkSession, folder: Source) -> DataFrame:
     """Build and save the quiet curve of every station day, and give its 1,440 points."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     return build_curves(data.readings(), Products.copy_of(data, *CURVE_TABLES)).select(
         *STATION_DAY,
         F.posexplode("curve").alias("minute_of_day", "sr_h"),
@@ -119,9 +119,9 @@ def build_sr_curves(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def complete_profile(spark: SparkSession, folder: str) -> DataFrame:
+def complete_profile(spark: SparkSession, folder: Source) -> DataFrame:
     """Every saved curve, completed to all 1,440 minutes."""
-    return quiet_curves.complete_profile(Dataset(spark, folder)["sr_curves"])
+    return quiet_curves.complete_profile(Dataset.at(spark, folder)["sr_curves"])
 
 
 COMPLETE_PROFILE_SQL = f"""
@@ -137,10 +137,10 @@ COMPLETE_PROFILE_SQL = f"""
 
 
 def sr_curve_view(
-    spark: SparkSession, folder: str, run_id: int | None = None, latest_only: bool = False
+    spark: SparkSession, folder: Source, run_id: int | None = None, latest_only: bool = False
 ) -> DataFrame:
     """Saved curves with their run details and clock labels: all, one, or each station's latest."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     return quiet_curves.curve_view(
         data["sr_runs"], data["sr_curves"], run_id=run_id, latest_only=latest_only
     )
@@ -157,9 +157,9 @@ SR_CURVE_VIEW_SQL = """
 """
 
 
-def sr_residual(spark: SparkSession, folder: str) -> DataFrame:
+def sr_residual(spark: SparkSession, folder: Source) -> DataFrame:
     """The clean minute series of H minus each day's saved quiet curve."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     minutes = stitch_minutes(spark, folder)
     return quiet_curves.subtract_saved_curves(minutes, data["sr_runs"], data["sr_curves"])
 

@@ -11,12 +11,12 @@ from magnetide.operators.samples import with_settings
 from magnetide.operators.spectral import ResidualSeries
 from magnetide.queries.minutes import LIVE_MINUTES_SQL
 from magnetide.queries.samples import TOTAL_FIELD_SQL
-from magnetide.sources.dataset import Dataset
+from magnetide.sources.dataset import Dataset, Source
 
 
-def data_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def data_gaps(spark: SparkSession, folder: Source) -> DataFrame:
     """The outages in each station's raw record."""
-    return diagnostics.data_gaps(Dataset(spark, folder)["variometer"])
+    return diagnostics.data_gaps(Dataset.at(spark, folder)["variometer"])
 
 
 DATA_GAPS_SQL = """
@@ -27,9 +27,9 @@ DATA_GAPS_SQL = """
 """
 
 
-def spike_rates(spark: SparkSession, folder: str) -> DataFrame:
+def spike_rates(spark: SparkSession, folder: Source) -> DataFrame:
     """How many spikes each station day loses to despiking, to spot a failing sensor."""
-    record = MinuteRecord.of(Dataset(spark, folder).readings())
+    record = MinuteRecord.of(Dataset.at(spark, folder).readings())
     return diagnostics.spike_rates(despiked_minutes(record.parts, record.stations))
 
 
@@ -42,9 +42,9 @@ SPIKE_RATES_SQL = f"""
 """
 
 
-def live_wait_losses(spark: SparkSession, folder: str) -> DataFrame:
+def live_wait_losses(spark: SparkSession, folder: Source) -> DataFrame:
     """What the minute job would miss at each station under longer waits, to choose its wait."""
-    return diagnostics.losses_by_wait(Dataset(spark, folder)["variometer"])
+    return diagnostics.losses_by_wait(Dataset.at(spark, folder)["variometer"])
 
 
 LIVE_WAIT_LOSSES_SQL = """
@@ -61,9 +61,9 @@ LIVE_WAIT_LOSSES_SQL = """
 """
 
 
-def approx_second_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def approx_second_coverage(spark: SparkSession, folder: Source) -> DataFrame:
     """How many distinct seconds each station covers, by day and by month."""
-    return diagnostics.second_coverage(Dataset(spark, folder)["variometer"])
+    return diagnostics.second_coverage(Dataset.at(spark, folder)["variometer"])
 
 
 APPROX_SECOND_COVERAGE_SQL = """
@@ -74,21 +74,21 @@ APPROX_SECOND_COVERAGE_SQL = """
 """
 
 
-def approx_residual_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_residual_quantiles(spark: SparkSession, folder: Source) -> DataFrame:
     """The monthly distribution of each station's raw residual, for alerts and plot ranges."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     return diagnostics.residual_quantiles(data["variometer"], data["stations"], data.models())
 
 
-def approx_hourly_medians(spark: SparkSession, folder: str) -> DataFrame:
+def approx_hourly_medians(spark: SparkSession, folder: Source) -> DataFrame:
     """A quick look at each station's daily variation per month, straight from raw samples."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     return diagnostics.hourly_medians(data["variometer"], data["stations"])
 
 
-def scalar_vector_check(spark: SparkSession, folder: str) -> DataFrame:
+def scalar_vector_check(spark: SparkSession, folder: Source) -> DataFrame:
     """How well the two instruments of each station agree on the total field, hour by hour."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     return diagnostics.instrument_agreement(
         data["variometer"], data["scalar_readings"], data["stations"]
     )
@@ -108,9 +108,9 @@ SCALAR_VECTOR_CHECK_SQL = f"""
 """
 
 
-def dlat_vs_dst(spark: SparkSession, folder: str) -> DataFrame:
+def dlat_vs_dst(spark: SparkSession, folder: Source) -> DataFrame:
     """Each station's freshly decomposed disturbance index against the published storm index."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     stored = with_settings(data["disturbance_store"], data["stations"])
     parts = ResidualSeries.of(stored).decompose(data["stations"])
     minutes = parts.join(stored, ["station", "ts"], "left_semi")

@@ -10,7 +10,7 @@ from magnetide.operators.samples import VIEW_LENGTH
 from magnetide.plans import disturbance
 from magnetide.queries.files import CURRENT_MODELS_SQL, MODEL_HISTORY_SQL
 from magnetide.queries.minutes import RAW_MINUTES_SQL
-from magnetide.sources.dataset import Dataset
+from magnetide.sources.dataset import Dataset, Source
 from magnetide.sources.models import parse_models
 from magnetide.sources.products import Products
 
@@ -30,10 +30,10 @@ def _residual_inputs(data: Dataset) -> tuple[DataFrame, DataFrame, DataFrame, Pr
 
 
 def residual_backfill(
-    spark: SparkSession, folder: str, start: str | None = None, end: str | None = None
+    spark: SparkSession, folder: Source, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     """The disturbance table after the minute residuals of the raw samples are merged into it."""
-    inputs = _residual_inputs(Dataset(spark, folder))
+    inputs = _residual_inputs(Dataset.at(spark, folder))
     return disturbance.backfill_residuals(*inputs, start, end).rows
 
 
@@ -48,9 +48,9 @@ RESIDUAL_BACKFILL_SQL = f"""
 """
 
 
-def late_data_repair(spark: SparkSession, folder: str) -> DataFrame:
+def late_data_repair(spark: SparkSession, folder: Source) -> DataFrame:
     """Find and repair the minutes that the live job missed or averaged without late samples."""
-    return disturbance.repair_late_minutes(*_residual_inputs(Dataset(spark, folder)))
+    return disturbance.repair_late_minutes(*_residual_inputs(Dataset.at(spark, folder)))
 
 
 LATE_DATA_REPAIR_SQL = f"""
@@ -61,9 +61,9 @@ LATE_DATA_REPAIR_SQL = f"""
 """
 
 
-def residual_by_model_in_force(spark: SparkSession, folder: str) -> DataFrame:
+def residual_by_model_in_force(spark: SparkSession, folder: Source) -> DataFrame:
     """Minute residuals under the model that was current on each day, instead of the newest."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     history = parse_models(data["model_files"])
     return residuals_by_model_in_force(data["variometer"], data["stations"], history)
 
@@ -80,9 +80,9 @@ RESIDUAL_BY_MODEL_IN_FORCE_SQL = f"""
 """
 
 
-def interpolate_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def interpolate_gaps(spark: SparkSession, folder: Source) -> DataFrame:
     """The stored residuals with short gaps filled, and how many minutes stay missing."""
-    return spectral.interpolate_gaps(Dataset(spark, folder)["disturbance_store"]).drop("day")
+    return spectral.interpolate_gaps(Dataset.at(spark, folder)["disturbance_store"]).drop("day")
 
 
 INTERPOLATE_GAPS_SQL = """
@@ -98,35 +98,35 @@ INTERPOLATE_GAPS_SQL = """
 """
 
 
-def harmonic_band_power(spark: SparkSession, folder: str) -> DataFrame:
+def harmonic_band_power(spark: SparkSession, folder: Source) -> DataFrame:
     """How much of each station's residual lies in each frequency band."""
-    return spectral.ResidualSeries.of(Dataset(spark, folder)["disturbance_store"]).band_power()
+    return spectral.ResidualSeries.of(Dataset.at(spark, folder)["disturbance_store"]).band_power()
 
 
-def decompose_history(spark: SparkSession, folder: str) -> DataFrame:
+def decompose_history(spark: SparkSession, folder: Source) -> DataFrame:
     """The disturbance table after each station's whole history is decomposed."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     products = Products.copy_of(data, "disturbance_store")
     return disturbance.decompose_history(data["stations"], products).rows
 
 
 def decompose_recent(
-    spark: SparkSession, folder: str, now: str | None = None, history: int = spectral.RECENT_MINUTES
+    spark: SparkSession, folder: Source, now: str | None = None, history: int = spectral.RECENT_MINUTES
 ) -> DataFrame:
     """The disturbance table after its newest and undecomposed minutes are refreshed."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     products = Products.copy_of(data, "disturbance_store")
     return disturbance.decompose_recent(data["stations"], products, now=now, history=history).rows
 
 
-def raw_to_disturbance(spark: SparkSession, folder: str) -> DataFrame:
+def raw_to_disturbance(spark: SparkSession, folder: Source) -> DataFrame:
     """From raw samples to the stored disturbance index in one run."""
-    return disturbance.raw_to_disturbance(*_residual_inputs(Dataset(spark, folder)))
+    return disturbance.raw_to_disturbance(*_residual_inputs(Dataset.at(spark, folder)))
 
 
-def disturbance_series(spark: SparkSession, folder: str, n: int = VIEW_LENGTH) -> DataFrame:
+def disturbance_series(spark: SparkSession, folder: Source, n: int = VIEW_LENGTH) -> DataFrame:
     """Each station's `n` newest disturbance minutes, beside its current linear model."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     return spectral.disturbance_view(data["disturbance_store"], data.models(), n)
 
 

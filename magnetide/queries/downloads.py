@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from magnetide.operators.variables import preview, summarise_variables
 from magnetide.queries.samples import ABSOLUTE_FIELD_SQL
 from magnetide.scratch import concurrently, new_folder
-from magnetide.sources.dataset import Dataset
+from magnetide.sources import iaga
+from magnetide.sources.dataset import Dataset, Source
 from magnetide.sources.exports import CSV, IAGA, TextFormat, export_variable, read_exports
+from magnetide.sources.files import read_folder
 
 VARIABLE_VALUES_SQL = f"""
     FROM (
@@ -27,9 +29,9 @@ VARIABLE_VALUES_SQL = f"""
 """
 
 
-def variable_summary(spark: SparkSession, folder: str) -> DataFrame:
+def variable_summary(spark: SparkSession, folder: Source) -> DataFrame:
     """What each of the eleven variables holds, per station and day."""
-    return summarise_variables(Dataset(spark, folder))
+    return summarise_variables(Dataset.at(spark, folder))
 
 
 VARIABLE_SUMMARY_SQL = f"""
@@ -39,9 +41,9 @@ VARIABLE_SUMMARY_SQL = f"""
 """
 
 
-def preview_series(spark: SparkSession, folder: str) -> DataFrame:
+def preview_series(spark: SparkSession, folder: Source) -> DataFrame:
     """Every variable of every station, thinned to at most 800 points for plotting."""
-    return preview(Dataset(spark, folder))
+    return preview(Dataset.at(spark, folder))
 
 
 PREVIEW_SERIES_SQL = f"""
@@ -65,9 +67,9 @@ PREVIEW_SERIES_SQL = f"""
 
 
 def _export_and_read(
-    spark: SparkSession, folder: str, variables: Sequence[str], text_format: TextFormat
+    spark: SparkSession, folder: Source, variables: Sequence[str], text_format: TextFormat
 ) -> DataFrame:
-    data, target = Dataset(spark, folder), new_folder(spark, "exports")
+    data, target = Dataset.at(spark, folder), new_folder(spark, "exports")
     concurrently(
         spark, *(partial(export_variable, data, name, target, text_format) for name in variables)
     )
@@ -96,7 +98,7 @@ EXPORT_LINES_SQL = rf"""
 """
 
 
-def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+def export_csv(spark: SparkSession, folder: Source) -> DataFrame:
     """Export H, the disturbance index and K as semicolon-separated files, and read them back."""
     return _export_and_read(spark, folder, ("h", "dlat", "k"), CSV)
 
@@ -106,7 +108,7 @@ EXPORT_CSV_SQL = EXPORT_LINES_SQL.format(
 )
 
 
-def export_iaga_text(spark: SparkSession, folder: str) -> DataFrame:
+def export_iaga_text(spark: SparkSession, folder: Source) -> DataFrame:
     """Export declination and total field under IAGA-style headers, and read them back."""
     return _export_and_read(spark, folder, ("d", "f"), IAGA)
 
@@ -120,3 +122,34 @@ EXPORT_IAGA_TEXT_SQL = EXPORT_LINES_SQL.format(
         printf('%-11s%-13s%-8s%s%20s|', 'DATE', 'TIME', 'DOY', upper(variable), '')
     ]""",
 )
+
+
+def publish_minute_files(
+    spark: SparkSession, folder: Source, first_day: str | None = None, last_day: str | None = None
+) -> DataFrame:
+    """Write both instruments' readings as daily IAGA-2002 minute files, and load them again."""
+    data, target = Dataset.at(spark, folder), new_folder(spark, "minute-files")
+    tables = (data[name] for name in ("variometer", "scalar_readings", "stations"))
+    iaga.publish_minute_files(*tables, target, first_day, last_day)
+    lines = iaga.parse_minute_files(read_folder(spark, target))
+    return lines.select("station", "ts", "doy", "x", "y", "z", "g")
+
+
+PUBLISH_MINUTE_FILES_SQL = """
+WITH vectors AS (
+    SELECT station, date_trunc('minute', ts) AS ts, count(*) AS n,
+           avg((h0 + x) * cos(radians((d0_min + y) / 60))) AS x,
+           avg((h0 + x) * sin(radians((d0_min + y) / 60))) AS y, avg(z0 + z) AS z
+    FROM variometer JOIN stations USING (station)
+    WHERE ts IS NOT NULL AND x + y + z IS NOT NULL GROUP BY 1, 2
+), scalars AS (
+    SELECT station, date_trunc('minute', ts) AS ts, avg(f) AS f FROM scalar_readings GROUP BY 1, 2
+), grid AS (
+    SELECT station, unnest(range(day, day + INTERVAL 1 DAY, INTERVAL 1 MINUTE)) AS ts
+    FROM (SELECT DISTINCT station, date_trunc('day', ts) AS day FROM vectors)
+)
+SELECT station, ts, dayofyear(ts)::INT AS doy, round(x, 2) AS x, round(y, 2) AS y,
+       round(z, 2) AS z, round(sqrt(v.x * v.x + v.y * v.y + v.z * v.z) - f, 2) AS g
+FROM grid LEFT JOIN (FROM vectors WHERE n >= 20) v USING (station, ts)
+LEFT JOIN scalars USING (station, ts)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from magnetide.feeds import aurora, news, storm_index
 from magnetide.plans.ingest import load_storm_index
-from magnetide.sources.dataset import Dataset
+from magnetide.sources.dataset import Dataset, Source
 from magnetide.sources.products import Products
 
 # The news hosts that these queries block and prefer.
@@ -26,9 +26,9 @@ FEED_ITEMS_SQL = """
 """
 
 
-def parse_news(spark: SparkSession, folder: str) -> DataFrame:
+def parse_news(spark: SparkSession, folder: Source) -> DataFrame:
     """The articles of every landed news response."""
-    return news.parse_articles(Dataset(spark, folder)["feed_payloads"]).drop("fetched_at")
+    return news.parse_articles(Dataset.at(spark, folder)["feed_payloads"]).drop("fetched_at")
 
 
 _STRIPPED_FIELDS_SQL = ", ".join(
@@ -43,7 +43,7 @@ PARSE_NEWS_SQL = f"""
 """
 
 
-def filter_news(spark: SparkSession, folder: str) -> DataFrame:
+def filter_news(spark: SparkSession, folder: Source) -> DataFrame:
     """The relevant articles of each news response, once per URL."""
     return news.relevant_articles(parse_news(spark, folder), NEWS_POLICY)
 
@@ -58,7 +58,7 @@ FILTER_NEWS_SQL = f"""
 """
 
 
-def news_digest(spark: SparkSession, folder: str) -> DataFrame:
+def news_digest(spark: SparkSession, folder: Source) -> DataFrame:
     """Two relevant, tagged headlines from each news response."""
     return news.digest(parse_news(spark, folder), NEWS_POLICY)
 
@@ -81,9 +81,9 @@ NEWS_DIGEST_SQL = f"""
 """
 
 
-def aurora_sightings(spark: SparkSession, folder: str) -> DataFrame:
+def aurora_sightings(spark: SparkSession, folder: Source) -> DataFrame:
     """The sightings that each aurora response leads with, in one shape."""
-    return aurora.parse_sightings(Dataset(spark, folder)["feed_payloads"])
+    return aurora.parse_sightings(Dataset.at(spark, folder)["feed_payloads"])
 
 
 _FIRST_ALIASES_SQL = ", ".join(
@@ -103,9 +103,9 @@ AURORA_SIGHTINGS_SQL = f"""
 """
 
 
-def parse_dst_pages(spark: SparkSession, folder: str) -> DataFrame:
+def parse_dst_pages(spark: SparkSession, folder: Source) -> DataFrame:
     """The hourly values of every landed page of the published storm index."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     return load_storm_index(data["feed_payloads"], Products.copy_of(data)).rows.drop("fetched_at")
 
 
@@ -126,9 +126,9 @@ PARSE_DST_PAGES_SQL = r"""
 """
 
 
-def recent_dst(spark: SparkSession, folder: str) -> DataFrame:
+def recent_dst(spark: SparkSession, folder: Source) -> DataFrame:
     """The last 72 hours of the published storm index, as each poll saw them."""
-    return storm_index.recent_hours(Dataset(spark, folder)["feed_payloads"])
+    return storm_index.recent_hours(Dataset.at(spark, folder)["feed_payloads"])
 
 
 RECENT_DST_SQL = f"""

@@ -9,18 +9,18 @@ from magnetide.operators.quiet_days import daily_activity, quiet_days
 from magnetide.plans.ingest import field_from_baseline_files, fill_archive
 from magnetide.scratch import new_folder
 from magnetide.sources import baselines, iaga, models
-from magnetide.sources.dataset import Dataset
+from magnetide.sources.dataset import Dataset, Source
 from magnetide.sources.files import restore_folder
 from magnetide.sources.products import Products
 
 
-def _restored(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return restore_folder(Dataset(spark, folder)[table], new_folder(spark, table))
+def _restored(spark: SparkSession, folder: Source, table: str) -> DataFrame:
+    return restore_folder(Dataset.at(spark, folder)[table].drop("landed_at"), new_folder(spark, table))
 
 
-def load_iaga_folder(spark: SparkSession, folder: str) -> DataFrame:
+def load_iaga_folder(spark: SparkSession, folder: Source) -> DataFrame:
     """The minute lines of a folder of IAGA-2002 files, as one typed table."""
-    return iaga.parse_minute_files(_restored(spark, folder, "iaga_files").drop("landed_at"))
+    return iaga.parse_minute_files(_restored(spark, folder, "iaga_files"))
 
 
 _IAGA_COMPONENTS_SQL = ", ".join(
@@ -56,7 +56,7 @@ IAGA_MINUTES_SQL = f"""
 """
 
 
-def iaga_quiet_days(spark: SparkSession, folder: str) -> DataFrame:
+def iaga_quiet_days(spark: SparkSession, folder: Source) -> DataFrame:
     """Each month's quietest days, straight from a folder of IAGA-2002 files."""
     minutes = iaga.horizontal_minutes(load_iaga_folder(spark, folder))
     quiet = quiet_days(daily_activity(minutes, iaga.MIN_MINUTES_PER_DAY))
@@ -79,9 +79,9 @@ IAGA_QUIET_DAYS_SQL = f"""
 """
 
 
-def iaga_archive_merge(spark: SparkSession, folder: str) -> DataFrame:
+def iaga_archive_merge(spark: SparkSession, folder: Source) -> DataFrame:
     """Fill holes in the minute archive from IAGA-2002 files, and compare the two elsewhere."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     files = _restored(spark, folder, "iaga_files")
     return fill_archive(files, data["stations"], Products.copy_of(data, "archive_minutes"))
 
@@ -98,7 +98,7 @@ IAGA_ARCHIVE_MERGE_SQL = f"""
 """
 
 
-def read_baselines(spark: SparkSession, folder: str) -> DataFrame:
+def read_baselines(spark: SparkSession, folder: Source) -> DataFrame:
     """All observed and daily lines of the yearly baseline files."""
     return baselines.parse_baselines(_restored(spark, folder, "baseline_files"))
 
@@ -124,7 +124,7 @@ READ_BASELINES_SQL = r"""
 
 def baseline_mean(
     spark: SparkSession,
-    folder: str,
+    folder: Source,
     first_doy: int = baselines.FIRST_DOY,
     last_doy: int = baselines.LAST_DOY,
 ) -> DataFrame:
@@ -141,9 +141,9 @@ BASELINE_MEAN_SQL = f"""
 """
 
 
-def baseline_to_field(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_to_field(spark: SparkSession, folder: Source) -> DataFrame:
     """Minute means of the absolute field, under each station's newest usable baseline file."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     files = _restored(spark, folder, "baseline_files")
     return field_from_baseline_files(data["variometer"], files, Products.copy_of(data)).rows.select(
         "station", "ts", "file_year", "n", "h", "d_min", "vertical", "north", "east"
@@ -164,7 +164,7 @@ BASELINE_TO_FIELD_SQL = f"""
 """
 
 
-def read_sq_models(spark: SparkSession, folder: str) -> DataFrame:
+def read_sq_models(spark: SparkSession, folder: Source) -> DataFrame:
     """The whole history of saved linear models, in all their file layouts."""
     return models.parse_models(_restored(spark, folder, "model_files")).drop("quiet_days")
 
@@ -187,7 +187,7 @@ MODEL_HISTORY_SQL = """
 READ_SQ_MODELS_SQL = f"SELECT * EXCLUDE (quiet_days) FROM ({MODEL_HISTORY_SQL})"
 
 
-def latest_sq_model(spark: SparkSession, folder: str) -> DataFrame:
+def latest_sq_model(spark: SparkSession, folder: Source) -> DataFrame:
     """Each station's current linear model, as restored from its saved files."""
     return models.latest_models(_restored(spark, folder, "model_files")).select(
         "station", "file_path", "model_date", "a0", "a1", "quiet_days", "has_model"
@@ -203,9 +203,9 @@ LATEST_SQ_MODEL_SQL = f"""
 CURRENT_MODELS_SQL = f"SELECT station, a0, a1 FROM ({LATEST_SQ_MODEL_SQL}) WHERE has_model"
 
 
-def level_continuity_chain(spark: SparkSession, folder: str) -> DataFrame:
+def level_continuity_chain(spark: SparkSession, folder: Source) -> DataFrame:
     """Each station's saved models, shifted so that every one meets the one before it."""
-    return chain_levels(models.parse_models(Dataset(spark, folder)["model_files"]))
+    return chain_levels(models.parse_models(Dataset.at(spark, folder)["model_files"]))
 
 
 LEVEL_CONTINUITY_CHAIN_SQL = f"""

@@ -12,44 +12,44 @@ from magnetide.learning.robust_line import fit_robust_lines
 from magnetide.operators.k_index import calibrate_limits
 from magnetide.operators.minutes import MinuteRecord
 from magnetide.operators.quiet_days import STATION_DAY, complete_days, minutes_of, quiet_days
-from magnetide.sources.dataset import Dataset
+from magnetide.sources.dataset import Dataset, Source
 
 
-def _covered_days(spark: SparkSession, folder: str) -> DataFrame:
-    return complete_days(MinuteRecord.of(Dataset(spark, folder).readings()).days)
+def _covered_days(spark: SparkSession, folder: Source) -> DataFrame:
+    return complete_days(MinuteRecord.of(Dataset.at(spark, folder).readings()).days)
 
 
-def refine_quiet_days(spark: SparkSession, folder: str) -> DataFrame:
+def refine_quiet_days(spark: SparkSession, folder: Source) -> DataFrame:
     """Each month's quiet days, reselected by their range about the curve until that settles."""
-    stations = Dataset(spark, folder)["stations"]
+    stations = Dataset.at(spark, folder)["stations"]
     return refinement.refine_quiet_days(_covered_days(spark, folder), stations)
 
 
-def robust_linear_sq(spark: SparkSession, folder: str) -> DataFrame:
+def robust_linear_sq(spark: SparkSession, folder: Source) -> DataFrame:
     """Each station's linear quiet-day model, fitted so that disturbed stretches cannot pull it."""
     days = _covered_days(spark, folder)
     return fit_robust_lines(minutes_of(days.join(quiet_days(days), STATION_DAY, "left_semi")))
 
 
-def learn_harmonic_quiet_curve(spark: SparkSession, folder: str) -> DataFrame:
+def learn_harmonic_quiet_curve(spark: SparkSession, folder: Source) -> DataFrame:
     """A four-harmonic quiet curve per station, tested on its latest quiet day."""
     return learn_harmonic_curves(_covered_days(spark, folder))
 
 
-def cluster_daily_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_daily_profiles(spark: SparkSession, folder: Source) -> DataFrame:
     """Station days in four groups by the shape of their daily variation."""
     return cluster_profiles(_covered_days(spark, folder))
 
 
-def forecast_k(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_k(spark: SparkSession, folder: Source) -> DataFrame:
     """Range and K predicted three hours ahead, for the latest fifth of the stored closes."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     return forecast_ranges(data["k_store"], data["stations"])
 
 
-def learn_k_limits(spark: SparkSession, folder: str) -> DataFrame:
+def learn_k_limits(spark: SparkSession, folder: Source) -> DataFrame:
     """Each station's K limits, calibrated so that its ranges agree with the network's."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     return calibrate_limits(data["k_store"], data["stations"])
 
 

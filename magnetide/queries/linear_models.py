@@ -11,13 +11,13 @@ from magnetide.operators.seconds import daily_seconds
 from magnetide.plans.models import recompute_models
 from magnetide.queries.files import CURRENT_MODELS_SQL
 from magnetide.scratch import materialize
-from magnetide.sources.dataset import Dataset
+from magnetide.sources.dataset import Dataset, Source
 from magnetide.sources.products import MODEL_TABLE, Products
 
 
-def stitch_seconds_daily(spark: SparkSession, folder: str) -> DataFrame:
+def stitch_seconds_daily(spark: SparkSession, folder: Source) -> DataFrame:
     """Daily count, mean and activity of the one-second series of archive and live H."""
-    days = daily_seconds(Dataset(spark, folder).readings())
+    days = daily_seconds(Dataset.at(spark, folder).readings())
     return days.select("station", "day", "n", "h_mean", "delta_h")
 
 
@@ -44,7 +44,7 @@ STITCH_SECONDS_DAILY_SQL = f"""
 """
 
 
-def last_complete_day(spark: SparkSession, folder: str) -> DataFrame:
+def last_complete_day(spark: SparkSession, folder: Source) -> DataFrame:
     """For each day on which a refit could run, the latest earlier day with enough data."""
     return last_complete_days(materialize(stitch_seconds_daily(spark, folder), "daily-seconds"))
 
@@ -62,9 +62,9 @@ LAST_COMPLETE_DAY_SQL = f"""
 """
 
 
-def fit_linear_sq(spark: SparkSession, folder: str) -> DataFrame:
+def fit_linear_sq(spark: SparkSession, folder: Source) -> DataFrame:
     """The linear model of every complete station day, each on its own trailing six months."""
-    days = materialize(daily_seconds(Dataset(spark, folder).readings()), "daily-seconds")
+    days = materialize(daily_seconds(Dataset.at(spark, folder).readings()), "daily-seconds")
     n_quiet = F.size("quiet_days").alias("n_quiet")
     return fit_lines(days, complete_days(days)).select(
         "station", "model_date", "window_start", n_quiet, "n_points", "a0", "a1"
@@ -99,9 +99,9 @@ FIT_LINEAR_SQ_SQL = f"""
 """
 
 
-def recompute_sq(spark: SparkSession, folder: str) -> DataFrame:
+def recompute_sq(spark: SparkSession, folder: Source) -> DataFrame:
     """Refit each station's linear model, join it to the previous one and publish it."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     products = Products.copy_of(data, MODEL_TABLE)
     return recompute_models(data.readings(), products, previous=data.models()).select(
         "station",

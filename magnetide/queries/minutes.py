@@ -9,12 +9,12 @@ from magnetide.operators import quiet_days as activity
 from magnetide.operators.minutes import MinuteRecord, densify_minutes, minute_means, raw_minutes
 from magnetide.operators.samples import resolve_h, with_settings
 from magnetide.queries.samples import HAMPEL_TEST_SQL
-from magnetide.sources.dataset import Dataset
+from magnetide.sources.dataset import Dataset, Source
 
 
-def resample_minutes(spark: SparkSession, folder: str) -> DataFrame:
+def resample_minutes(spark: SparkSession, folder: Source) -> DataFrame:
     """A gapless minute series of raw H, with thinly covered minutes blanked."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     return densify_minutes(raw_minutes(data["variometer"], data["stations"]))
 
 
@@ -33,9 +33,9 @@ RESAMPLE_MINUTES_SQL = f"""
 """
 
 
-def resolve_archive_h(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_archive_h(spark: SparkSession, folder: Source) -> DataFrame:
     """Archive minutes of H as they were recorded, and as their departures give them today."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
 
     def minutes(layout: str, column: str) -> DataFrame:
         rows = resolve_h(data["archive_minutes"].select("station", "ts", column), data["stations"])
@@ -54,9 +54,9 @@ RESOLVE_ARCHIVE_H_SQL = """
 """
 
 
-def stitch_minutes(spark: SparkSession, folder: str) -> DataFrame:
+def stitch_minutes(spark: SparkSession, folder: Source) -> DataFrame:
     """One clean minute series of H per station: the archive, then despiked live samples."""
-    return MinuteRecord.of(Dataset(spark, folder).readings()).stitched()
+    return MinuteRecord.of(Dataset.at(spark, folder).readings()).stitched()
 
 
 ARCHIVED_MINUTES_SQL = """
@@ -81,7 +81,7 @@ STITCH_MINUTES_SQL = f"""
 """
 
 
-def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+def daily_activity(spark: SparkSession, folder: Source) -> DataFrame:
     """The magnetic activity score of every well-covered station day."""
     return activity.daily_activity(stitch_minutes(spark, folder))
 
@@ -95,7 +95,7 @@ DAILY_ACTIVITY_SQL = f"""
 """
 
 
-def quiet_days(spark: SparkSession, folder: str) -> DataFrame:
+def quiet_days(spark: SparkSession, folder: Source) -> DataFrame:
     """Each station's five quietest days of every month."""
     quiet = activity.quiet_days(daily_activity(spark, folder))
     return quiet.select("station", "day", "month", "rank", "n", "delta_h")

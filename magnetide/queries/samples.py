@@ -11,16 +11,16 @@ from magnetide.operators.asof import with_total_field
 from magnetide.plans import ingest
 from magnetide.queries.files import CURRENT_MODELS_SQL
 from magnetide.scratch import new_folder
-from magnetide.sources.dataset import Dataset
+from magnetide.sources.dataset import Dataset, Source
 from magnetide.sources.products import Products
 
 
 def scan_time_range(
-    spark: SparkSession, folder: str, start: str = "2026-01-01 00:00", end: str = "2026-01-01 03:00"
+    spark: SparkSession, folder: Source, start: str = "2026-01-01 00:00", end: str = "2026-01-01 03:00"
 ) -> DataFrame:
     """The H departures between two times, read once with the end included and once without."""
     closed, half_open = (
-        Dataset(spark, folder)
+        Dataset.at(spark, folder)
         .scan("variometer", ["station", "ts", "x"], start, end, closed=bounds == "closed")
         .select(F.lit(bounds).alias("bounds"), "*")
         for bounds in ("closed", "half_open")
@@ -36,10 +36,10 @@ SCAN_TIME_RANGE_SQL = """
 """
 
 
-def clean_samples(spark: SparkSession, folder: str) -> DataFrame:
+def clean_samples(spark: SparkSession, folder: Source) -> DataFrame:
     """The samples that are usable for H; the others are set aside with a reason."""
     target = f"{new_folder(spark, 'validated')}/samples"
-    return ingest.clean_samples(Dataset(spark, folder)["variometer"], target)
+    return ingest.clean_samples(Dataset.at(spark, folder)["variometer"], target)
 
 
 CLEAN_SAMPLES_SQL = """
@@ -48,9 +48,9 @@ CLEAN_SAMPLES_SQL = """
 """
 
 
-def mean_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def mean_duplicates(spark: SparkSession, folder: Source) -> DataFrame:
     """Samples that share a time, collapsed into their mean."""
-    return samples.mean_duplicates(Dataset(spark, folder)["variometer"])
+    return samples.mean_duplicates(Dataset.at(spark, folder)["variometer"])
 
 
 MEAN_DUPLICATES_SQL = """
@@ -59,9 +59,9 @@ MEAN_DUPLICATES_SQL = """
 """
 
 
-def absolute_field(spark: SparkSession, folder: str) -> DataFrame:
+def absolute_field(spark: SparkSession, folder: Source) -> DataFrame:
     """Every sample as absolute H, D, Z, north, east and inclination."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     field = samples.absolute_field(data["variometer"].where(present("ts")), data["stations"])
     return field.select("station", "ts", *samples.FIELD_COLUMNS)
 
@@ -74,9 +74,9 @@ ABSOLUTE_FIELD_SQL = """
 """
 
 
-def asof_scalar(spark: SparkSession, folder: str) -> DataFrame:
+def asof_scalar(spark: SparkSession, folder: Source) -> DataFrame:
     """Every vector sample with the last total-field reading at or before it."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     timed = data["variometer"].where(present("ts")).select("station", "ts", "x")
     return with_total_field(timed, data["scalar_readings"])
 
@@ -92,9 +92,9 @@ ASOF_SCALAR_SQL = f"""
 """
 
 
-def field_series(spark: SparkSession, folder: str, n: int = samples.VIEW_LENGTH) -> DataFrame:
+def field_series(spark: SparkSession, folder: Source, n: int = samples.VIEW_LENGTH) -> DataFrame:
     """Each station's `n` newest samples as absolute field, model residual and total field."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     newest = samples.newest_samples(data["variometer"], n)
     return samples.field_view(newest, data["scalar_readings"], data["stations"], data.models())
 
@@ -116,9 +116,9 @@ FIELD_SERIES_SQL = f"""
 """
 
 
-def hampel_filter(spark: SparkSession, folder: str) -> DataFrame:
+def hampel_filter(spark: SparkSession, folder: Source) -> DataFrame:
     """Every H departure with its Hampel test, and with flagged values replaced."""
-    return despiking.hampel_filter(Dataset(spark, folder)["variometer"]).drop("spike")
+    return despiking.hampel_filter(Dataset.at(spark, folder)["variometer"]).drop("spike")
 
 
 # The Hampel test of the `{rows}` that have `ts` and `x`, in one sequence per `{series}`.
@@ -151,9 +151,9 @@ HAMPEL_FILTER_SQL = f"""
 """
 
 
-def despike(spark: SparkSession, folder: str) -> DataFrame:
+def despike(spark: SparkSession, folder: Source) -> DataFrame:
     """Every H departure with isolated spikes replaced by their median, and blanked."""
-    data = Dataset(spark, folder)
+    data = Dataset.at(spark, folder)
     return ingest.despike_samples(data["variometer"], Products.copy_of(data)).rows.select(
         "station",
         "seq",

@@ -18,11 +18,11 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from magnetide.storage import Folder, folder_at
+from magnetide.storage import folder_at
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[list[tuple] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,20 +40,24 @@ def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="magnetide-")
 
 
+def _new_path(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    path = f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append((spark, path))
+    return path
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make an empty folder with a unique name in the shared folder."""
-    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    folder = folder_at(spark, path)
-    folder.create()
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
+    path = _new_path(spark, label)
+    folder_at(spark, path).create()
     return path
 
 
-def write_out(rows: DataFrame, label: str) -> str:
-    """Write `rows` to a new folder as Parquet and return its path."""
-    path = new_folder(rows.sparkSession, label)
-    rows.write.mode("append").parquet(path)
+def write_out(rows: DataFrame, label: str, parent: str | None = None) -> str:
+    """Write `rows` as Parquet to a new folder in `parent` or the shared one; return its path."""
+    path = _new_path(rows.sparkSession, label, parent)
+    rows.write.parquet(path)
     return path
 
 
@@ -67,17 +71,18 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the folders that `new_folder` makes inside this block once the block succeeds.
+    """Remove the folders that this module makes inside this block once the block succeeds.
 
     After a failure they stay, because an interrupted table update is finished from them.
     """
-    made: list[Folder] = []
+    made: list[tuple] = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-    for folder in made:
+    for spark, path in made:
+        folder = folder_at(spark, path)
         with suppress(FileNotFoundError):
             folder.filesystem.delete_dir(folder.root)
 

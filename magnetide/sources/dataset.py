@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from magnetide.functions.clock import Moment
 from magnetide.operators.samples import Readings, between
 from magnetide.sources.models import current_models
 from magnetide.sources.schemas import TABLES
+from magnetide.storage import folder_at
 
 
 @dataclass(frozen=True)
@@ -24,13 +26,22 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: Source) -> Dataset:
+        """The dataset in a folder, or one that is open already, such as one under its products."""
+        return folder if isinstance(folder, Dataset) else cls(spark, folder)
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in TABLES:
             raise ValueError(f"unknown table {table!r}; choose from {', '.join(TABLES)}")
         rows = self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
         declared = {column.split()[0] for column in TABLES[table].split(",")}
+        rows = rows.withColumn("day", F.col("day").cast("date")) if "day" in rows.columns else rows
         return rows.drop(*set(rows.columns) - declared - {"day"})
 
+    def __contains__(self, table: str) -> bool:
+        return f"{table}.parquet" in folder_at(self.spark, self.folder).names()
+
     def scan(
         self,
         table: str,
@@ -49,3 +60,6 @@ class Dataset:
     def models(self) -> DataFrame:
         """`station, a0, a1` of each station's current linear model."""
         return current_models(self["model_files"])
+
+
+Source = Dataset | str

@@ -85,8 +85,9 @@ def restore_folder(catalog: DataFrame, folder: str) -> DataFrame:
     """
     write_folder(catalog, folder)
     texts = read_folder(catalog.sparkSession, folder).select("file_path", "file_text")
-    listed = texts.join(catalog.drop("file_text"), "file_path")
-    return listed.unionByName(catalog.where(F.col("file_text") == "")).select(*catalog.columns)
+    if set(catalog.columns) != set(texts.columns):
+        texts = texts.join(catalog.drop("file_text"), "file_path")
+    return texts.unionByName(catalog.where(F.col("file_text") == "")).select(*catalog.columns)
 
 
 def file_name(path: Column | str = "file_path") -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from magnetide.scratch import concurrently, new_folder
 from magnetide.sources import schemas
+from magnetide.sources.claims import Claim, claim_on
 from magnetide.sources.dataset import Dataset
 from magnetide.sources.files import write_folder
 from magnetide.sources.models import current_models, read_model_folder
@@ -23,6 +25,7 @@ logger = logging.getLogger(__name__)
 
 RUNS_PER_PARTITION = 10_000
 LAYOUTS = {
+    "stations": Layout.whole(schemas.STATIONS, ("station",)),
     "archive_minutes": Layout.monthly(schemas.ARCHIVE_MINUTES, ("station", "ts"), "ts"),
     "disturbance_store": Layout.daily(schemas.DISTURBANCE_STORE),
     "k_store": Layout.monthly(schemas.K_STORE, ("station", "time_calc"), "time_calc"),
@@ -73,10 +76,31 @@ class Products:
 
         concurrently(self.spark, *(partial(load_one, table) for table in tables))
 
+    def take_over(self, dataset: Dataset, tables: Iterable[str]) -> None:
+        """Copy those `tables` that only the dataset has, so that jobs merge into all their rows."""
+        for table in tables:
+            if table == MODEL_TABLE and table in dataset:
+                lacking = dataset[table].join(self.model_files(), "file_path", "left_anti")
+                write_folder(lacking, self.models_folder)
+            elif table in dataset and not self[table].partitions():
+                self[table].replace(dataset[table].drop("day"))
+
+    def over(self, dataset: Dataset) -> Dataset:
+        """The dataset as jobs have left it: what they have written here, and the rest from there."""
+        return _Overlay(dataset.spark, dataset.folder, self)
+
+    def claimed(self) -> Claim:
+        """A context during which other processes are refused if they try to write here."""
+        return claim_on(self.spark, self.folder)
+
+    def model_files(self) -> DataFrame:
+        if folder_at(self.spark, self.models_folder).names():
+            return read_model_folder(self.spark, self.models_folder)
+        return self.spark.createDataFrame([], schemas.MODEL_FILES).limit(0)
+
     def models(self) -> DataFrame:
         """`station, a0, a1` of each station's newest model file as the folder stands now."""
-        folder_at(self.spark, self.models_folder).create()
-        return current_models(read_model_folder(self.spark, self.models_folder))
+        return current_models(self.model_files())
 
     def report(self, job: str, rows: DataFrame) -> DataFrame:
         """Keep what a job has to report under `reports/<job>/`, and return it from there."""
@@ -85,3 +109,19 @@ class Products:
         rows.write.parquet(path)
         logger.info("the report of %s is in %s", job, path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+
+@dataclass(frozen=True)
+class _Overlay(Dataset):
+    products: Products
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table == MODEL_TABLE:
+            written = self.products.model_files()
+            if table not in self:
+                return written
+            earlier = super().__getitem__(table).join(written, ["station", "file_path"], "anti")
+            return written.unionByName(earlier)
+        if table in LAYOUTS and self.products[table].partitions():
+            return self.products[table].read(with_day=LAYOUTS[table].partition == "day")
+        return super().__getitem__(table)

@@ -1,26 +1,35 @@
 """Upserts into plain partitioned Parquet tables.
 
-An update rewrites only the partitions that it touches. The new contents are first written to the
-shared scratch folder and noted in the table, so an update that is stopped halfway is finished by
-the next reader or writer. A table has one writing application at a time.
+An update rewrites only the partitions that it touches. Their new contents are first staged inside
+the table's folder and noted there. If it is stopped halfway, readers take those partitions from the
+staged copy until the next writer finishes it. Reading never writes.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+import posixpath
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
+from hashlib import sha256
+from itertools import groupby, pairwise
 from threading import RLock
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from magnetide.functions.clock import day_of, month_of
+from magnetide.functions.clock import HOUR, as_utc, day_of, hour_of_day, month_of, slot_of
 from magnetide.scratch import materialize, write_out
+from magnetide.sources.claims import claim_on
 from magnetide.storage import folder_at
 
+MAX_BATCH_FOLDERS = 60
+
 _NOTE = "_update.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _locks: dict[str, RLock] = {}
 
 
@@ -34,10 +43,15 @@ class Layout:
 
     schema: str
     keys: Sequence[str]
-    partition: str = "part"
-    partition_of: Callable[[], Column] = lambda: F.lit(0)
+    partition: str
+    partition_of: Callable[[], Column]
     clustered: bool = False
 
+    @classmethod
+    def whole(cls, schema: str, keys: Sequence[str]) -> Layout:
+        """A single partition, which every task writes its own rows to."""
+        return cls(schema, keys, "part", lambda: F.lit(0), clustered=True)
+
     @classmethod
     def daily(cls, schema: str, time: str = "ts") -> Layout:
         return cls(schema, ("station", time), "day", lambda: day_of(time))
@@ -63,50 +77,116 @@ class Merge:
 
 
 class Store:
-    """A Parquet table that jobs append to and merge into.
-
-    Hold `lock` from reading the table until writing to it when other threads may write too.
-    """
+    """A Parquet table that jobs append to and merge into."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark, self.path, self.layout = spark, path, layout
         self.schema = StructType.fromDDL(layout.schema)
-        self.lock = _locks.setdefault(path, RLock())
         self._folder = folder_at(spark, path)
+        self._lock = _locks.setdefault(self._folder.root, RLock())
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Be the table's only writer. Other threads wait, and other processes are refused.
+
+        Every write does this itself. Use it to cover the reads on which a write depends.
+        """
+        with claim_on(self.spark, posixpath.dirname(self.path) or "."), self._lock:
+            self._publish()
+            yield
+
+    def marks(self) -> dict:
+        """What updates have recorded along with their rows, such as the last `batch_id`."""
+        return json.loads(self._folder.read_text(_NOTE) or "{}")
+
+    def has_batch(self, batch_id: int) -> bool:
+        return self.marks().get("batch_id", -1) >= batch_id
 
     def partitions(self) -> list[str]:
-        """The table's partitions in ascending order; days and months are ISO dates."""
-        self._finish_update()
-        prefix = f"{self.layout.partition}="
-        return [name[len(prefix) :] for name in self._folder.names() if name.startswith(prefix)]
+        """The table's partitions in ascending order; hours, days and months are in ISO form."""
+        return sorted(set.union(*self._listing()[:2]))
+
+    def partition_of(self) -> Column:
+        """The name of the partition that a row goes into."""
+        name = F.coalesce(self.layout.partition_of().cast("string"), F.lit(_NULL_PARTITION))
+        if (hourly := self.marks().get("hourly")) is None:
+            return name
+        split = (F.col("ts") >= as_utc(hourly["from"])) & ~slot_of("ts", HOUR).isin(hourly["but"])
+        hour = F.lpad(hour_of_day("ts").cast("string"), 2, "0")
+        return F.concat_ws("T", name, F.when(split, hour))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which `rows` would go."""
-        names = rows.select(self.layout.partition_of().cast("string")).distinct()
-        return {name for (name,) in names.collect()}
+        return {name for (name,) in rows.select(self.partition_of()).distinct().collect()}
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The whole table, or only some of its partitions."""
-        names = set(self.partitions())
+    def versions(self) -> dict[str, str]:
+        """For each partition, a value that changes whenever it is written to."""
+        prefix = f"{self.layout.partition}="
+        files = (path for path in self._folder.files() if path.startswith(prefix))
+        return {
+            folder.removeprefix(prefix): sha256("".join(paths).encode()).hexdigest()[:16]
+            for folder, paths in groupby(files, lambda path: path.split("/")[0])
+        }
+
+    def read(self, partitions: Iterable[str] | None = None, *, with_day: bool = False) -> DataFrame:
+        """The whole table, or only some of its partitions.
+
+        `with_day` adds the `day` of a daily table, filters on which skip the other partitions.
+        """
+        settled, pending, staged = self._listing()
         if partitions is not None:
-            names &= set(partitions)
-        if not names:
-            return self._conformed(self.spark.range(0).limit(0))
-        paths = [f"{self.path}/{self.layout.partition}={name}" for name in sorted(names)]
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+            settled, pending = (wanted := set(partitions)) & settled, wanted & pending
+        rows = self._conformed(self.spark.range(0).limit(0))
+        if pending:
+            rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{staged}")
+            rows = rows.where(self.partition_of().isin(pending))
+        rows = rows.withColumn("day", day_of("ts")) if with_day else rows
+        if not settled:
+            return rows
+        paths = [f"{self.path}/{self.layout.partition}={name}" for name in sorted(settled)]
+        options = {"basePath": self.path} if with_day else {"recursiveFileLookup": "true"}
+        stored = self.spark.read.schema(self.schema).options(**options).parquet(*paths)
+        stored = stored.withColumn("day", F.col("day").cast("date")) if with_day else stored
+        return stored.unionByName(rows) if pending else stored
 
     def read_from(self, first: str) -> DataFrame:
-        """The partitions from the day or month `first` on."""
+        """The partitions from the hour, day or month `first` on."""
         return self.read(name for name in self.partitions() if name >= first)
 
+    def split_by_hour(self, first_day: date) -> None:
+        """Give each hour of a daily table from `first_day` on a partition of its own.
+
+        A minute's update then rewrites an hour. Hours that have rows already stay with their day.
+        """
+        with self.writing():
+            if "hourly" not in (marks := self.marks()):
+                held = self.read_from(str(first_day)).select(slot_of("ts", HOUR)).distinct()
+                hourly = {"from": str(first_day), "but": sorted(slot for (slot,) in held.collect())}
+                self._folder.write_text(_NOTE, json.dumps({**marks, "hourly": hourly}))
+
     def append(self, rows: DataFrame) -> None:
-        with self.lock:
-            self._finish_update()
+        with self.writing():
             self._writer(rows).mode("append").parquet(self.path)
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Append a stream's micro-batch in folders of its own, so that a replay replaces it."""
-        self._writer(rows, batch=batch_id).mode("overwrite").parquet(self.path)
+    def append_batch(self, rows: DataFrame, batch_id: int, touched: set[str]) -> None:
+        """Append a micro-batch in folders of its own, so that a replay replaces it.
+
+        Earlier batches' folders are merged where they have become many, and in the partitions that
+        the stream has just left: those before the `touched` ones.
+        """
+        with self.writing():
+            names = sorted({*self.partitions(), *touched})
+            left = {before for before, name in pairwise(names) if name in touched} - touched
+            scattered = set()
+            for name in left | touched:
+                inside = folder_at(self.spark, f"{self.path}/{self.layout.partition}={name}").names()
+                batches = [entry for entry in inside if entry.startswith("batch=")]
+                limit = 1 if name in left else MAX_BATCH_FOLDERS
+                if len(batches) > limit and f"batch={batch_id}" not in batches:
+                    scattered.add(name)
+            if scattered:
+                self.replace(self.read(scattered), scattered)
+            self._writer(rows, batch=batch_id).mode("overwrite").parquet(self.path)
 
     def upsert(
         self,
@@ -114,26 +194,30 @@ class Store:
         *,
         insert: bool = True,
         insert_only: Sequence[str] = (),
+        unless_null: Sequence[str] = (),
+        **marks: object,
     ) -> Merge:
         """Merge `changes`, which have the keys, each once, and any of the other columns.
 
-        A stored row takes the given columns, except those in `insert_only`, and keeps the rest.
-        A new key is added with nulls for the rest, unless `insert` is off. The changes are read
-        twice, so materialize costly ones first.
+        A stored row takes the given columns, except those in `insert_only` and null values of those
+        in `unless_null`, and keeps the rest. A new key is added with nulls for the rest, unless
+        `insert` is off. The changes are read twice, so materialize costly ones first.
         """
         keys = list(self.layout.keys)
         given = [name for name in self.schema.names if name in changes.columns and name not in keys]
         changes = changes.select(*keys, *given)
-        touched = self.partitions_of(changes)
         is_stored, is_given = F.col("is_stored").isNotNull(), F.col("is_given").isNotNull()
 
         def merged(name: str) -> Column:
+            if name in unless_null:
+                return F.coalesce(f"new_{name}", name)
             takes_new = ~is_stored if name in insert_only else is_given
             return F.when(takes_new, F.col(f"new_{name}")).otherwise(F.col(name))
 
         new = changes.withColumnsRenamed({name: f"new_{name}" for name in given})
         action = F.when(~is_given, "kept").when(is_stored, "updated").otherwise("inserted")
-        with self.lock:
+        with self.writing():
+            touched = self.partitions_of(changes)
             rows = (
                 self.read(touched)
                 .withColumn("is_stored", F.lit(True))
@@ -141,7 +225,7 @@ class Store:
                 .withColumns({name: merged(name) for name in given})
                 .select(*self.schema.names, action.alias("action"))
             )
-            rewritten = self.replace(rows) if touched else rows
+            rewritten = self.replace(rows, touched, **marks) if touched else rows
         return Merge(rewritten, lambda: self.read(set(self.partitions()) - touched))
 
     def fold(
@@ -152,33 +236,48 @@ class Store:
         `combine` gets the stored rows of the touched partitions together with the new `rows`, and
         returns what those partitions hold afterwards.
         """
-        with self.lock:
-            if self._finish_update() >= batch_id:
+        with self.writing():
+            if self.has_batch(batch_id):
                 return
             rows = materialize(self._conformed(rows), "micro-batch")
             if touched := self.partitions_of(rows):
-                self.replace(combine(self.read(touched).unionByName(rows)), batch_id)
+                self.replace(combine(self.read(touched).unionByName(rows)), touched, batch_id=batch_id)
+
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[str] | None = None, **marks: object
+    ) -> DataFrame:
+        """Make `rows` the contents of their `partitions` and record `marks`, both or neither.
 
-    def replace(self, rows: DataFrame, batch_id: int = -1) -> DataFrame:
-        """Make `rows` the contents of their partitions. Returns them as they were computed."""
-        with self.lock:
-            batch_id = max(batch_id, self._finish_update())
+        Returns the rows as they were computed.
+        """
+        with self.writing():
             extras = [name for name in rows.columns if name not in self.schema.names]
             rows = self._conformed(rows, *extras)
-            staged = write_out(rows, "table-update")
-            self._folder.write_text(_NOTE, json.dumps({"batch_id": batch_id, "staged": staged}))
-            self._finish_update()
-        return self.spark.read.schema(rows.schema).parquet(staged)
-
-    def _finish_update(self) -> int:
-        """Publish the staged update, if there is one. Returns the last folded micro-batch."""
-        with self.lock:
-            note = json.loads(self._folder.read_text(_NOTE) or '{"batch_id": -1}')
-            if staged := note.pop("staged", None):
-                rows = self.spark.read.schema(self.schema).parquet(staged)
-                self._writer(rows).mode("overwrite").parquet(self.path)
-                self._folder.write_text(_NOTE, json.dumps(note))
-            return note["batch_id"]
+            staged = write_out(rows, "update", f"{self.path}/_staged")
+            rows = self.spark.read.schema(rows.schema).parquet(staged)
+            update = {
+                "staged": staged.removeprefix(f"{self.path}/"),
+                "replaces": sorted(self.partitions_of(rows) if partitions is None else partitions),
+            }
+            self._folder.write_text(_NOTE, json.dumps({**self.marks(), **marks, **update}))
+            self._publish()
+        return rows
+
+    def _listing(self) -> tuple[set[str], set[str], str | None]:
+        """The partitions that are in place, those that are only staged, and where that is."""
+        prefix = f"{self.layout.partition}="
+        with self._lock:
+            note, names = self.marks(), self._folder.names()
+        pending = set(note.get("replaces", ()))
+        present = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return present - pending, pending, note.get("staged")
+
+    def _publish(self) -> None:
+        note = self.marks()
+        if staged := note.pop("staged", None):
+            rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{staged}")
+            self._writer(rows).mode("overwrite").parquet(self.path)
+            self._folder.write_text(_NOTE, json.dumps({**note, "replaces": []}))
 
     def _conformed(self, rows: DataFrame, *extras: str) -> DataFrame:
         """The table's columns in its types, null where `rows` lack them, followed by `extras`."""
@@ -194,7 +293,7 @@ class Store:
         """A writer that splits large partitions and, when overwriting, spares all the others."""
         partition = self.layout.partition
         constants = (F.lit(value).alias(name) for name, value in subfolders.items())
-        placed = self.layout.partition_of().alias(partition)
+        placed = self.partition_of().alias(partition)
         rows = self._conformed(rows).select("*", placed, *constants)
         if not self.layout.clustered:
             order = (partition, *subfolders, *self.layout.keys)

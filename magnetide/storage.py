@@ -24,6 +24,12 @@ class Folder:
         entries = self.filesystem.get_file_info(fs.FileSelector(self.root, allow_not_found=True))
         return sorted(entry.base_name for entry in entries)
 
+    def files(self) -> list[str]:
+        """Relative paths of the files in and below the folder."""
+        below = fs.FileSelector(self.root, allow_not_found=True, recursive=True)
+        paths = (entry.path for entry in self.filesystem.get_file_info(below) if entry.is_file)
+        return sorted(posixpath.relpath(path, self.root) for path in paths)
+
     def create(self) -> None:
         self.filesystem.create_dir(self.root)
 

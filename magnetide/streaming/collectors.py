@@ -18,8 +18,6 @@ from magnetide.sources.iaga import COMPONENTS, parse_minute_files
 from magnetide.sources.store import Layout
 from magnetide.streaming.job import LiveJob
 
-URL_BUCKETS = 16
-
 
 class Collector(LiveJob):
     layout: Layout
@@ -88,16 +86,19 @@ class StormIndexJob(Collector):
 
 
 class NewsArchiveJob(Collector):
-    """Keeps every relevant article once per URL, as it was first seen."""
+    """Keeps every relevant article once per URL, as it was first seen.
+
+    An article stays filed under the month in which it was first stored, so a poll rewrites only
+    the months of the articles that it brings.
+    """
 
-    layout = Layout(
+    layout = Layout.monthly(
         """
         url string, title string, published_at string, source string, first_seen timestamp,
-        last_seen timestamp, n_payloads bigint, payload_id bigint
+        last_seen timestamp, n_payloads bigint, payload_id bigint, filed_at timestamp
         """,
         ["url"],
-        "bucket",
-        lambda: F.pmod(F.xxhash64("url"), URL_BUCKETS),
+        "filed_at",
     )
 
     def __init__(
@@ -111,8 +112,12 @@ class NewsArchiveJob(Collector):
 
     def extract(self, batch: DataFrame) -> DataFrame:
         seen = F.col("fetched_at")
-        return relevant_articles(batch, self.policy).withColumns(
-            {"first_seen": seen, "last_seen": seen, "n_payloads": F.lit(1)}
+        filed = self.collected.read().select("url", "filed_at")
+        return (
+            relevant_articles(batch, self.policy)
+            .withColumns({"first_seen": seen, "last_seen": seen, "n_payloads": F.lit(1)})
+            .join(filed, "url", "left")
+            .withColumn("filed_at", F.coalesce("filed_at", seen))
         )
 
     def combine(self, rows: DataFrame) -> DataFrame:
@@ -123,6 +128,7 @@ class NewsArchiveJob(Collector):
                 first.alias("first"),
                 F.max("last_seen").alias("last_seen"),
                 F.sum("n_payloads").alias("n_payloads"),
+                F.min("filed_at").alias("filed_at"),
             )
-            .select("url", "first.*", "last_seen", "n_payloads")
+            .select("url", "first.*", "last_seen", "n_payloads", "filed_at")
         )

@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from magnetide.functions.clock import EPOCH
 from magnetide.functions.values import present
-from magnetide.operators.asof import readings_since
+from magnetide.operators.asof import readings_since, with_total_field
 from magnetide.operators.ordering import top_rows
 from magnetide.operators.samples import (
     COMPONENTS,
     VIEW_LENGTH,
-    field_view,
+    matched_field_view,
     newest_samples,
     with_settings,
 )
 from magnetide.scratch import materialize
 from magnetide.sources.store import Layout
-from magnetide.streaming.job import LiveJob
+from magnetide.streaming.job import LiveJob, split_once_caught_up
 
 _KEYS = ("station", "ts")
-_SAMPLES = Layout("station string, ts timestamp, x double, y double, z double", _KEYS)
-_READINGS = Layout("station string, ts timestamp, f double", _KEYS)
-_VIEW = Layout(
-    f"{_SAMPLES.schema}, h double, d_min double, d_deg double, i_model double, e_model double, "
-    "f double",
+_SAMPLE = "station string, ts timestamp, x double, y double, z double"
+_MATCHED = Layout.whole(f"{_SAMPLE}, f_ts timestamp, f double", _KEYS)
+_READINGS = replace(Layout.daily("station string, ts timestamp, f double"), clustered=True)
+_VIEW = Layout.whole(
+    f"{_SAMPLE}, h double, d_min double, d_deg double, i_model double, e_model double, f double",
     _KEYS,
 )
 
@@ -37,8 +40,8 @@ def both_instruments(vector: DataFrame, scalar: DataFrame) -> DataFrame:
 class FieldViewJob(LiveJob):
     """Publishes `field_view` of each station's `n` newest samples from `both_instruments`.
 
-    No row is too late. The state is the samples in view and the scalar readings that they, or any
-    sample that can still enter the view, could be matched with.
+    No row is too late. The state is the samples in view, each with the scalar reading that it is
+    matched with. Readings are only appended to a table, where samples that enter look theirs up.
     """
 
     def __init__(
@@ -46,27 +49,42 @@ class FieldViewJob(LiveJob):
     ) -> None:
         super().__init__(stations.sparkSession, folder)
         self.stations, self.models, self.n = stations, models, n
-        self.samples = self.table("samples", _SAMPLES)
+        self.samples = self.table("samples", _MATCHED)
         self.readings = self.table("readings", _READINGS)
         self.view = self.table("view", _VIEW)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = with_settings(batch, self.stations)
-        self.samples.fold(newest_samples(rows, self.n), self._in_view, batch_id)
-        self.readings.fold(rows.where(present("ts", "f")), self._matchable, batch_id)
-        samples, readings = self.samples.read(), self.readings.read()
-        self.view.replace(field_view(samples, readings, self.stations, self.models))
+        if not self.samples.has_batch(batch_id):
+            rows = with_settings(batch, self.stations)
+            readings = materialize(rows.where(present("ts", "f")), "scalar-readings", self.spark)
+            split_once_caught_up(readings, "received_at", self.readings)
+            self.readings.append_batch(readings, batch_id, self.readings.partitions_of(readings))
+            matched = self._matched(newest_samples(rows, self.n), readings)
+            self.samples.replace(matched, batch_id=batch_id)
+        self.view.replace(matched_field_view(self.samples.read(), self.stations, self.models))
 
-    def _in_view(self, samples: DataFrame) -> DataFrame:
+    def _matched(self, new_samples: DataFrame, new_readings: DataFrame) -> DataFrame:
+        before, is_new = self.samples.read(), present("is_new")
+        offered = new_samples.withColumn("is_new", F.lit(True))
+        offered = offered.unionByName(before.drop("f_ts", "f"), allowMissingColumns=True)
         newest_first = [F.desc(name) for name in ("ts", *COMPONENTS)]
-        return top_rows(samples, ["station"], newest_first, self.n)
+        in_view = materialize(top_rows(offered, ["station"], newest_first, self.n), "in-view")
+        starts = in_view.groupBy("station").agg(
+            F.min("ts").alias("start"), F.min(F.when(is_new, F.col("ts"))).alias("first_new")
+        )
+        starts = materialize(starts, "view-starts")
+        known = before.select("station", F.col("f_ts").alias("ts"), "f")
+        candidates = known.union(new_readings.select(*known.columns))
+        candidates = candidates.union(self._readings_for(starts.where(present("first_new")), before))
+        return with_total_field(in_view.drop("is_new", "rank"), readings_since(candidates, starts))
 
-    def _matchable(self, readings: DataFrame) -> DataFrame:
-        """Until a view is full, a sample of any age can enter it and every reading is kept."""
-        start = F.when(F.count("ts") >= self.n, F.min("ts")).alias("start")
-        in_view = self.stations.join(self.samples.read(), "station", "left")
-        starts = materialize(in_view.groupBy("station").agg(start), "view-starts")
-        return readings_since(readings, starts)
+    def _readings_for(self, entering: DataFrame, before: DataFrame) -> DataFrame:
+        """The landed readings since the sample before each `first_new`, whose match is known."""
+        earlier = F.max(F.when(F.col("ts") <= F.col("first_new"), F.col("ts")))
+        since = entering.join(before, "station", "left").groupBy("station")
+        since = since.agg(F.coalesce(earlier, F.lit(EPOCH)).alias("ts"))
+        first = min(self.readings.partitions_of(since), default=None)
+        return self.readings.read_from(first) if first else self.readings.read([])
 
     def result(self) -> DataFrame:
         return self.view.read()

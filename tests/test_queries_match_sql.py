@@ -9,8 +9,8 @@ import pytest
 from magnetide.queries import all_queries
 from tests.compare import assert_same, run_sql
 
-# Previews are cut to four decimals, and the two engines may cut a half differently.
-TOLERANCES = {"preview_series": 1.01e-4}
+# These are cut to a few decimals, and the two engines may cut a half differently.
+TOLERANCES = {"preview_series": 1.01e-4, "publish_minute_files": 0.0101}
 
 
 def queries_with_sql():

@@ -15,6 +15,7 @@ from magnetide.operators.quiet_days import summarise_days
 from magnetide.operators.samples import Readings
 from magnetide.operators.seconds import daily_seconds, stitch_seconds
 from magnetide.operators.spectral import ResidualSeries
+from magnetide.operators.tails import decompose_tails, pack_days
 from tests import brute_force as slow
 from tests.compare import assert_same, to_pandas
 from tests.made_up import CUTOVER, DAY, HOUR, MINUTE, as_spark, register
@@ -93,11 +94,14 @@ def test_weighted_days_equal_those_of_the_upsampled_series(spark, samples, stati
     assert_same(days, expected.reset_index())
 
 
-def test_a_crowded_day_is_summarised_like_any_other(samples):
-    rows = samples.withColumn("h", F.col("x") + 27000)
+def test_a_crowded_day_is_summarised_from_its_minute_means(samples, lumpy):
+    minutes = lumpy.groupby(lumpy["ts"].dt.floor("min"))["x"].mean()
+    expected = minutes.groupby(minutes.index.floor("D").rename("day")).agg(
+        n="size", delta_h=lambda h: h.diff().abs().mean(), level="median", minutes=list
+    )
     figures = "day", "n", "delta_h", "level", F.array_compact("minutes").alias("minutes")
-    crowded, usual = (summarise_days(rows, limit).select(*figures) for limit in (5, 5000))
-    assert_same(crowded, usual)
+    days = summarise_days(samples.withColumnRenamed("x", "h")).select(*figures)
+    assert_same(days, expected.reset_index())
 
 
 @pytest.fixture(scope="module")
@@ -140,7 +144,7 @@ def test_tails_reach_back_across_blocks_and_gaps(spark, stations, tones):
     known = tones.drop([*range(900, 1100), *range(2400, 2500)])
     stored = as_spark(spark, "disturbance_store", known)
     asked = as_spark(spark, "disturbance_store", known[1439::97])
-    parts = ResidualSeries.of(stored).decompose_tails(asked, stations, tail=2000, block_minutes=500)
+    parts = decompose_tails(asked, pack_days(stored), stations, tail=2000, block_minutes=500)
     values = known.set_index("ts")["e_avg"]
     tails = (values[:ts].tail(2000) for ts in values.index[1439::97])
     expected = pd.concat(slow.decompose(tail, 20).tail(1) for tail in tails)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from pathlib import Path
+from subprocess import PIPE, Popen
 from types import SimpleNamespace
 
 import pandas as pd
@@ -13,10 +15,12 @@ from magnetide.queries.downloads import EXPORT_CSV_SQL, EXPORT_IAGA_TEXT_SQL
 from magnetide.scratch import CHECKPOINT_SETTING, new_folder, scratch_scope, shared_folder
 from magnetide.sources import schemas
 from magnetide.sources.baselines import baseline_means, read_baseline_folder
-from magnetide.sources.database import SqlDatabase, landing_layout
+from magnetide.sources.claims import FolderInUse
+from magnetide.sources.database import SqlDatabase, day_totals, differing_days, landing_layout
 from magnetide.sources.dataset import Dataset
 from magnetide.sources.exports import CSV, IAGA, export_variable, read_exports
 from magnetide.sources.files import read_folder, write_folder
+from magnetide.sources.iaga import publish_minute_files
 from magnetide.sources.products import Products
 from magnetide.sources.store import Store
 from tests.compare import assert_same, run_sql, to_pandas
@@ -57,12 +61,40 @@ def test_an_upsert_can_forbid_inserts_or_spare_a_column(spark, store):
     assert figures(store.read()) == [(1, 5), (8, 6), (9, 0)]
 
 
-def test_an_update_stopped_while_swapping_a_partition_is_finished(spark, store, tmp_path):
+def test_an_update_stopped_in_mid_swap_is_read_whole_and_finished_by_a_writer(spark, store, tmp_path):
     with stop_at(Store, "_writer"), pytest.raises(Stopped), scratch_scope():
         store.upsert(minutes(spark, [1], e_avg=[7.0]))
     for lost in Path(store.path, "day=2026-01-02").iterdir():
         lost.unlink()
+    left = sorted(tmp_path.rglob("*"))
     assert figures(Products(spark, str(tmp_path))["disturbance_store"].read()) == [(1, 5), (7, 6)]
+    assert sorted(tmp_path.rglob("*")) == left and any(Path(store.path).glob("_staged/*/*.parquet"))
+    store.upsert(minutes(spark, [0], e_avg=[3.0]))
+    assert figures(spark.read.parquet(store.path)) == [(3, 5), (7, 6)]
+
+
+def test_another_process_may_read_but_not_write_until_the_claim_ends(spark, store, tmp_path):
+    holding = (
+        "import sys; from magnetide.sources.claims import claim_on\n"
+        "with claim_on(None, sys.argv[1]): print(flush=True); sys.stdin.read()"
+    )
+    command = [sys.executable, "-c", holding, f"file:{tmp_path}"]
+    with Popen(command, stdin=PIPE, stdout=PIPE, cwd=Path(__file__).parents[1]) as writer:
+        writer.stdout.readline()
+        with pytest.raises(FolderInUse, match=f"process {writer.pid} "):
+            store.upsert(minutes(spark, [1], e_avg=[7.0]))
+        assert figures(store.read()) == [(1, 5), (2, 6)]
+        writer.kill()
+    store.upsert(minutes(spark, [1], e_avg=[7.0]))
+    assert figures(store.read()) == [(1, 5), (7, 6)]
+
+
+def test_a_table_split_by_hour_keeps_its_rows_and_its_days(spark, store, tmp_path):
+    store.split_by_hour(CUTOVER.date())
+    store.upsert(minutes(spark, [1, 1.25], e_avg=[8.0, 9.0]))
+    assert store.partitions() == ["2026-01-01", "2026-01-02", "2026-01-02T06"]
+    for rows in (store.read(with_day=True), Dataset(spark, str(tmp_path))["disturbance_store"]):
+        assert figures(rows.where("day = '2026-01-02'")) == [(8, 6), (9, None)]
 
 
 def test_a_replayed_micro_batch_is_folded_once(spark, store):
@@ -142,6 +174,20 @@ def test_export_dates_are_inclusive(spark, awkward, tmp_path):
     assert sorted(lines["line"].str[:19]) == list(times.astype(str))
 
 
+def test_publishing_a_day_again_replaces_only_its_file(spark, awkward, tmp_path):
+    samples, *others = map(Dataset(spark, awkward).__getitem__, ("variometer", "scalar_readings", "stations"))
+    publish_minute_files(samples, *others, str(tmp_path), "2026-01-02", "2026-01-03")
+    before = {path.name: path.read_text() for path in tmp_path.iterdir()}
+    shifted = samples.withColumn("z", F.col("z") + 1)
+    publish_minute_files(shifted, *others, str(tmp_path), "2026-01-02", "2026-01-02")
+    assert [name for name in before if (tmp_path / name).read_text() != before[name]] == [
+        "AAA20260102vmin.min"
+    ]
+    lines = before["AAA20260103vmin.min"].splitlines()
+    assert len(lines) == 7 + 1440 and set(map(len, lines)) == {70} and lines[7:] == sorted(lines[7:])
+    assert lines[6].split() == "DATE TIME DOY AAAX AAAY AAAZ AAAG |".split()
+
+
 def test_an_export_without_rows_has_no_lines(tiny, tmp_path):
     export_variable(tiny, "k", str(tmp_path), IAGA, last_day="1999-12-31")
     assert read_exports(tiny.spark, str(tmp_path), IAGA).isEmpty()
@@ -165,6 +211,25 @@ def test_pulls_neither_lose_nor_double_rows_that_share_an_arrival_time(spark, da
     assert_same(landed.read(), as_spark(spark, "scalar_readings", rows))
 
 
+def test_revised_old_days_and_new_stations_are_pulled_behind_a_future_row(spark, database, tmp_path):
+    times = [CUTOVER + days * DAY for days in (-400, -3, -1, 900)]
+    rows = pd.DataFrame({"station": "AAA", "ts": times, "h": 27000.0})
+    landed = Store(spark, str(tmp_path / "landed"), landing_layout(schemas.ARCHIVE_MINUTES, "ts"))
+    database.write(as_spark(spark, "archive_minutes", rows), "archive")
+    database.pull("archive", "ts", landed)
+
+    rows.loc[0, "h"] += 0.01
+    revised = as_spark(spark, "archive_minutes", pd.concat([rows, rows[1:2].assign(station="BBB")]))
+    due = differing_days(day_totals(revised, "ts"), day_totals(landed.read(), "ts"))
+    assert_same(due, pd.DataFrame({"station": ["AAA", "BBB"], "ts": times[:2]}))
+    database.write(revised, "archive", "overwrite")
+    for since, day in ((times[1], "2025-12-29"), (None, "2024-11-27")):
+        before = landed.versions()
+        database.pull("archive", "ts", landed, since)
+        assert [name for name, _ in landed.versions().items() - before.items()] == [day]
+    assert_same(landed.read(), revised)
+
+
 def test_pushed_rows_are_inserted_or_updated(spark, database):
     database.write(minutes(spark, [0, 1], e_avg=[1.0, 2.0], sq=[5.0, 6.0]), "minutes")
     changes = minutes(spark, [1, 2], e_avg=[8.0, 9.0], sq=[None, 7.0])
