@@ -172,8 +172,8 @@ def format_paths(
     one of `loss_roles`. A null role or text is empty. A path becomes one value, so it has to fit in
     a task; a tree need not. No messages give no rows.
     """
-    head = F.concat(F.lit(template.start), template.escape(whole_text("role")), F.lit(template.body))
-    tail = f"{template.end}\n"
+    role = template.escape(whole_text("role"))
+    head, tail = F.concat(F.lit(template.start), role, F.lit(template.body)), f"{template.end}\n"
     in_path = Window.partitionBy("conv_id", "branch").orderBy("position")
     length = F.length("body").cast("long")
     start = F.sum(F.length("turn")).over(in_path) - len(tail) - length
@@ -201,9 +201,9 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         return hashlib.sha256(text.encode()).hexdigest()
 
     def digest(row: dict) -> dict:
-        text = row["text"]
+        text, spans = row["text"], row["loss_spans"]
         turns = template.parse(text)
-        masked = (text[span["start"] : span["start"] + span["length"]] for span in row["loss_spans"])
+        masked = (text[span["start"] : span["start"] + span["length"]] for span in spans)
         loss = "".join(map(template.unescape, masked))
         return {
             "conv_id": row["conv_id"],

@@ -95,10 +95,11 @@ class JaccardJoin:
         """Each row's set, and for each distinct set its component's first row and its links."""
         texts = docs.select(_row_key().alias("row"), whole_text("text").alias("text"))
         profiles = materialize(self._profiles(texts), "prefixes")
+        first = "set_id", "row"
         sets = (
             profiles.where(F.col("size") > 0)
             .groupBy("fingerprint", "size")
-            .agg(F.min("set_id").alias("set_id"), F.min("row").alias("row"), F.count("*").alias("copies"))
+            .agg(F.count("*").alias("copies"), *(F.min(key).alias(key) for key in first))
         )
         sets = materialize(sets, "sets")
         entries = _shared_entries(profiles.join(sets, "set_id", "left_semi"))
@@ -142,7 +143,8 @@ class JaccardJoin:
             return (profile(batch[part]) for batch in batches for part in slices(batch["text"]))
 
         key = texts.schema["row"].dataType.simpleString()
-        found = texts.mapInArrow(profile_all, f"row {key}, size long, fingerprint binary, prefix array<long>")
+        schema = f"row {key}, size long, fingerprint binary, prefix array<long>"
+        found = texts.mapInArrow(profile_all, schema)
         return found.withColumn("set_id", F.monotonically_increasing_id())
 
     def _families(self, entries: DataFrame) -> DataFrame:

@@ -63,7 +63,10 @@ TEMPLATES: Notices = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files",
     ),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    (
+        "mpl-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
@@ -158,7 +161,8 @@ def _phrase_places(words: Column, phrases: list[tuple[str, list[str]]]) -> Colum
             lambda at: (words[at] == phrase[0])
             & (F.slice(words, at + 1, len(phrase)) == F.lit(phrase)),
         )
-        found = F.transform(starts, lambda at: F.struct(at.alias("start"), F.lit(label).alias("label")))
+        named = F.lit(label).alias("label")
+        found = F.transform(starts, lambda at: F.struct(at.alias("start"), named))
         return F.when(F.array_contains(words, phrase[0]), found).otherwise(F.array())
 
     return F.array_sort(F.concat(*(places(label, phrase) for label, phrase in phrases)))
@@ -173,7 +177,8 @@ def _blocks(words: Column, order: list[str], indexed_words: list[str], stride: i
 
     def tokens(start: Column) -> Column:
         known = F.array_intersect(vocabulary, block(start))
-        return F.array_sort(F.transform(known, lambda w: F.array_position(vocabulary, w).cast("int")))
+        places = F.transform(known, lambda word: F.array_position(vocabulary, word).cast("int"))
+        return F.array_sort(places)
 
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - stride - 1, F.lit(0)), F.lit(stride))
     return F.when(
@@ -191,7 +196,7 @@ def _literal_table(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def _matches(blocks: DataFrame, index: list[dict]) -> DataFrame:
-    """Each pair of block and template that meets the threshold, once: at its rarest shared token."""
+    """Each block and template that meet the threshold, once: at their rarest shared token."""
     size, required = F.size("tokens"), F.col("required")
     least_required = min(entry["required"] for entry in index)
     prefix = F.slice("tokens", 1, F.greatest(size - least_required + 1, F.lit(0)))

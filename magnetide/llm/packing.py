@@ -80,8 +80,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     shorter, seen = {}, 0
     for size in sorted(histogram):
         shorter[size], seen = seen, seen + histogram[size]
+    planned = plan_slots(histogram, capacity)
     plan = pa.Table.from_pylist(
-        [{**run._asdict(), "shorter": shorter[run.length]} for run in plan_slots(histogram, capacity)],
+        [{**run._asdict(), "shorter": shorter[run.length]} for run in planned],
         pa.schema((name, pa.int64()) for name in (*Slots._fields, "shorter")),
     )
     number, slots = unused_name(pieces, "number"), unused_name(pieces, "slots")

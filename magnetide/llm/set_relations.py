@@ -70,7 +70,9 @@ class RelatedSets:
     pivot: np.ndarray
 
     @classmethod
-    def of(cls, ids: Sequence[int], copies: Sequence[int], sets: Sequence[np.ndarray]) -> RelatedSets:
+    def of(
+        cls, ids: Sequence[int], copies: Sequence[int], sets: Sequence[np.ndarray]
+    ) -> RelatedSets:
         """The pivot holds the tokens of over half of the sets, which makes the changes fewest."""
         tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
         pivot = tokens[2 * counts > len(sets)]
@@ -122,7 +124,8 @@ class RelatedSets:
         has either these same sets or none of them.
         """
         rows, leaders, received = [], other.ids.copy(), np.zeros(len(other.ids), np.int64)
-        for own, copies, size, distance in zip(self.ids, self.copies, self.sizes, self.distances(other)):
+        members = zip(self.ids, self.copies, self.sizes, self.distances(other))
+        for own, copies, size, distance in members:
             linked = slack(size + other.sizes, distance, percent) >= 0
             if linked.any():
                 joined = leaders[linked]

@@ -60,9 +60,12 @@ def commonness(docs: DataFrame, width: int, bits: int) -> np.ndarray:
                 np.add.at(counts, _cells(tokens, n_cells), np.uint32(1))
         segments = counts.reshape(-1, min(n_cells, CELLS_PER_SEGMENT))
         if (used := np.flatnonzero(segments.any(axis=1))).size:
-            yield pa.record_batch({"segment": used, "counts": [segments[i].tobytes() for i in used]})
+            packed = [segments[segment].tobytes() for segment in used]
+            yield pa.record_batch({"segment": used, "counts": packed})
 
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
             parts = np.frombuffer(raw_bytes(batch["counts"])[0], np.uint32)

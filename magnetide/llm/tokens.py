@@ -83,7 +83,8 @@ def _ids_of_each(tokenizer: Tokenizer, strings: pa.Array) -> pa.Array:
         some = coded.dictionary[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False)
         encoded = tokenizer.encode(some.tolist(), is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
-        found.append(from_bytes(np.array(encoded.ids, ID_TYPE).tobytes(), bounds * ID_TYPE.itemsize))
+        ids = np.array(encoded.ids, ID_TYPE)
+        found.append(from_bytes(ids.tobytes(), bounds * ids.itemsize))
     return pa.concat_arrays(found).take(coded.indices)
 
 

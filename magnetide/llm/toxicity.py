@@ -82,7 +82,8 @@ class Ftrl:
         clean, toxic = counts[:, seen].astype(float)
         total, z = clean + toxic, self.caution
         # The lower end of the Wilson interval for the toxic share of the texts with the feature.
-        share = (toxic + z * z / 2 - z * np.sqrt(toxic * clean / total + z * z / 4)) / (total + z * z)
+        margin = z * np.sqrt(toxic * clean / total + z**2 / 4)
+        share = (toxic + z**2 / 2 - margin) / (total + z**2)
         values = np.zeros(N_FEATURES, np.float32)
         values[seen] = np.log(share / (1 - share) * (1 / labels.mean() - 1)).clip(0)
         return values
@@ -155,7 +156,8 @@ class ToxicityModel:
         A null or empty text scores the bias alone. Rows are scored one by one, so repeated rows
         score alike and an empty table stays empty.
         """
-        shared, bias = docs.sparkSession.sparkContext.broadcast((self.features, self.weights)), self.bias
+        shared = docs.sparkSession.sparkContext.broadcast((self.features, self.weights))
+        bias = self.bias
 
         def prepare():
             features, weights = shared.value

@@ -13,7 +13,15 @@ from magnetide.llm.components import component_roots
 from magnetide.llm.jaccard import JaccardJoin
 from magnetide.llm.set_relations import RelatedSets, probe_lists
 from magnetide.llm.shingles import shingle_sets
-from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, by_id, documents, table, with_clashes, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_matches_sql,
+    by_id,
+    documents,
+    table,
+    with_clashes,
+    words,
+)
 
 SETS = st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=6)
 
@@ -60,7 +68,8 @@ def near_copies(rng):
 def test_tokens_overlap_as_shingles_do(texts, width):
     tokens = [set(each.tolist()) for each in shingle_sets(pa.array(texts), width)]
     plain = [shingles(text, width) for text in texts]
-    assert [len(a & b) for a in tokens for b in tokens] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (tokens, plain))
+    assert found == expected
 
 
 @given(SETS, SETS)

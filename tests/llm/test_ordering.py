@@ -25,7 +25,8 @@ def test_totals_run_on_across_partitions_and_restart_per_key(scattered):
     for i, key, value in rows:
         sums[key] += value
         expected.append((i, key, value, sums[key]))
-    found = running_total(table(scattered, rows, "i int, key string, value int"), ["i"], "value", "sum", "key")
+    given = table(scattered, rows, "i int, key string, value int")
+    found = running_total(given, ["i"], "value", "sum", per="key")
     assert sorted(map(tuple, found.collect())) == expected
 
 

@@ -44,7 +44,8 @@ def test_many_blocks_with_ties_give_the_brute_force_result(spark):
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1e30, 1.0]]
     rows = [(0, [1.0, -0.001])] * 2 + [(1, [0.5]), (2, []), (3, [0.0, 1.0, 9.0]), (None, [1.0])]
-    raw = with_clashes(table(spark, [*rows, *enumerate(unusable, 4)], "vec_id long, v array<float>"))
+    rows += enumerate(unusable, 4)
+    raw = with_clashes(table(spark, rows, "vec_id long, v array<float>"))
     vectors = raw.withColumn("vector", to_integers(F.col("v"), 1024))
     index = VectorIndex.build(vectors)
     found = index.search(vectors.where("vec_id % 4 = 0"), 10).collect()
@@ -54,4 +55,5 @@ def test_unusable_vectors_take_no_part(spark):
 
 
 def test_the_query_matches_its_sql(spark, recorded):
-    assert_matches_sql(queries.nearest_vectors(spark, recorded), queries.NEAREST_VECTORS_SQL, recorded)
+    found = queries.nearest_vectors(spark, recorded)
+    assert_matches_sql(found, queries.NEAREST_VECTORS_SQL, recorded)
