@@ -34,7 +34,8 @@ _BLANK = rf"^({STRING_MARK}|false|\[\s*\]|\{{\s*\}}|-?0(\.0+)?([eE][+-]?\d+)?)\z
 
 def _members(json: Column, *names: str) -> Column:
     """Members of an object with marked strings, as text. Of a repeated key, the last counts."""
-    marked, plain = (", ".join(f"{mark}{name}: string" for name in names) for mark in (STRING_MARK, ""))
+    marked = ", ".join(f"{STRING_MARK}{name}: string" for name in names)
+    plain = ", ".join(f"{name}: string" for name in names)
     parsed = F.from_json(F.when(json.startswith("{"), json), f"struct<{marked}>")
     return parsed.cast(f"struct<{plain}>")
 

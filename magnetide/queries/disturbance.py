@@ -111,7 +111,10 @@ def decompose_history(spark: SparkSession, folder: Source) -> DataFrame:
 
 
 def decompose_recent(
-    spark: SparkSession, folder: Source, now: str | None = None, history: int = spectral.RECENT_MINUTES
+    spark: SparkSession,
+    folder: Source,
+    now: str | None = None,
+    history: int = spectral.RECENT_MINUTES,
 ) -> DataFrame:
     """The disturbance table after its newest and undecomposed minutes are refreshed."""
     data = Dataset.at(spark, folder)

@@ -15,7 +15,8 @@ from magnetide.sources.products import Products
 
 
 def _restored(spark: SparkSession, folder: Source, table: str) -> DataFrame:
-    return restore_folder(Dataset.at(spark, folder)[table].drop("landed_at"), new_folder(spark, table))
+    catalog = Dataset.at(spark, folder)[table].drop("landed_at")
+    return restore_folder(catalog, new_folder(spark, table))
 
 
 def load_iaga_folder(spark: SparkSession, folder: Source) -> DataFrame:

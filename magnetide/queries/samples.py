@@ -16,7 +16,10 @@ from magnetide.sources.products import Products
 
 
 def scan_time_range(
-    spark: SparkSession, folder: Source, start: str = "2026-01-01 00:00", end: str = "2026-01-01 03:00"
+    spark: SparkSession,
+    folder: Source,
+    start: str = "2026-01-01 00:00",
+    end: str = "2026-01-01 03:00",
 ) -> DataFrame:
     """The H departures between two times, read once with the end included and once without."""
     closed, half_open = (

@@ -86,7 +86,7 @@ class Products:
                 self[table].replace(dataset[table].drop("day"))
 
     def over(self, dataset: Dataset) -> Dataset:
-        """The dataset as jobs have left it: what they have written here, and the rest from there."""
+        """The dataset as jobs have left it: what they wrote from here, and the rest from there."""
         return _Overlay(dataset.spark, dataset.folder, self)
 
     def claimed(self) -> Claim:

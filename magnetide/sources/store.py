@@ -179,8 +179,8 @@ class Store:
             left = {before for before, name in pairwise(names) if name in touched} - touched
             scattered = set()
             for name in left | touched:
-                inside = folder_at(self.spark, f"{self.path}/{self.layout.partition}={name}").names()
-                batches = [entry for entry in inside if entry.startswith("batch=")]
+                inside = folder_at(self.spark, f"{self.path}/{self.layout.partition}={name}")
+                batches = [entry for entry in inside.names() if entry.startswith("batch=")]
                 limit = 1 if name in left else MAX_BATCH_FOLDERS
                 if len(batches) > limit and f"batch={batch_id}" not in batches:
                     scattered.add(name)
@@ -241,7 +241,8 @@ class Store:
                 return
             rows = materialize(self._conformed(rows), "micro-batch")
             if touched := self.partitions_of(rows):
-                self.replace(combine(self.read(touched).unionByName(rows)), touched, batch_id=batch_id)
+                combined = combine(self.read(touched).unionByName(rows))
+                self.replace(combined, touched, batch_id=batch_id)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[str] | None = None, **marks: object

@@ -74,8 +74,8 @@ class FieldViewJob(LiveJob):
         )
         starts = materialize(starts, "view-starts")
         known = before.select("station", F.col("f_ts").alias("ts"), "f")
-        candidates = known.union(new_readings.select(*known.columns))
-        candidates = candidates.union(self._readings_for(starts.where(present("first_new")), before))
+        looked_up = self._readings_for(starts.where(present("first_new")), before)
+        candidates = known.union(new_readings.select(*known.columns)).union(looked_up)
         return with_total_field(in_view.drop("is_new", "rank"), readings_since(candidates, starts))
 
     def _readings_for(self, entering: DataFrame, before: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Whole queries on a few made-up rows at the edges of their rules, with results worked out by hand."""
+"""Whole queries on made-up rows at the edges of their rules, with results worked out by hand."""
 
 from __future__ import annotations
 
@@ -37,7 +37,8 @@ def expect(actual, **columns):
 
 
 def model(day: str, a0: float, a1: float, written: str = "00:00") -> dict:
-    text = {"fecha_modelo": day, "coef": {"a0": a0, "a1": a1}, "timestamp_utc": f"{day}T{written}:00"}
+    coef = {"a0": a0, "a1": a1}
+    text = {"fecha_modelo": day, "coef": coef, "timestamp_utc": f"{day}T{written}:00"}
     path = f"AAA/coef_SQ_poly1_{day.replace('-', '')}.json"
     return {"station": "AAA", "file_path": path, "file_text": json.dumps(text)}
 
@@ -88,7 +89,8 @@ def test_a_planted_line_is_recovered_from_the_five_quietest_days(run):
     times = pd.date_range("2025-12-01", periods=6 * 1440, freq="min")
     storm = 50 * (times.day == 6) * (times.minute % 2)
     h = 26990 + 0.02 * (60 * times.hour + times.minute) + storm
-    found = run(linear_models.fit_linear_sq, archive_minutes={"station": "AAA", "ts": times, "h": h})
+    minutes = {"station": "AAA", "ts": times, "h": h}
+    found = run(linear_models.fit_linear_sq, archive_minutes=minutes)
     expect(found, n_quiet=[1, 2, 3, 4, 5, 5], a0=26990, a1=0.02)
 
 
@@ -158,7 +160,8 @@ def test_a_string_in_braces_is_no_article(run):
 def test_news_needs_a_relevant_term_and_no_off_topic_one(run):
     titles = ["Big Solar Flare", "Solar flare hits current", "Big flare", "A SUNSPOT"]
     articles = [{"title": title, "url": f"https://a.example/{title}"} for title in titles]
-    found = run(feeds.filter_news, feed_payloads=payloads("news", json.dumps({"articles": articles})))
+    body = json.dumps({"articles": articles})
+    found = run(feeds.filter_news, feed_payloads=payloads("news", body))
     expect(found, title=[titles[0], titles[3]])
 
 

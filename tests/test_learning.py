@@ -153,7 +153,7 @@ def test_a_few_training_rows_give_a_fitted_forecast(spark, closes):
 
 def test_clustering_that_is_cut_short_goes_on_and_measures_to_the_members_mean(spark):
     profiles = np.random.default_rng(1).normal(size=(200, 24)).cumsum(axis=1)
-    rows = [(f"S{number:03}", CUTOVER.date(), each) for number, each in enumerate(profiles.tolist())]
+    rows = [(f"S{n:03}", CUTOVER.date(), each) for n, each in enumerate(profiles.tolist())]
     days = spark.createDataFrame(rows, "station string, day date, profile array<double>")
     found = to_pandas(cluster_profiles(days, iterations=1)).sort_values("station")
     centres = pd.DataFrame(profiles).groupby(found["cluster"].to_numpy()).mean().to_numpy()

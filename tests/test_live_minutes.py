@@ -52,7 +52,8 @@ def rows_read(action) -> int:
 def test_a_timely_file_that_lands_an_hour_behind_counts_once(spark, stations, flat, tmp_path):
     job = MinuteResidualJob(stations, lambda: flat, Products(spark, str(tmp_path)))
     times = [CUTOVER + minutes * MINUTE for minutes in (15, 75, 76, 15)]
-    deliveries = [samples(spark, *each) for each in zip(["BBB", "AAA", "AAA", "BBB"], zip(times), [1, 5, 6, 3])]
+    sent = zip(["BBB", "AAA", "AAA", "BBB"], times, [1, 5, 6, 3])
+    deliveries = [samples(spark, station, [ts], x) for station, ts, x in sent]
     inbox = Inbox(deliveries[0])
     for delivery in deliveries:
         inbox.deliver(delivery)
@@ -63,7 +64,7 @@ def test_a_timely_file_that_lands_an_hour_behind_counts_once(spark, stations, fl
     assert_same(job.store.read().select("ts", "e_avg"), expected.drop(columns="n"))
 
 
-def test_a_minute_costs_the_same_all_day_and_sees_what_other_jobs_wrote(spark, stations, flat, tmp_path):
+def test_a_minute_costs_the_same_all_day_and_sees_backfilled_rows(spark, stations, flat, tmp_path):
     times = pd.date_range(CUTOVER - 2 * DAY, CUTOVER + 23 * HOUR + 11 * MINUTE, freq="min")
     known = pd.Series(np.sin(np.arange(len(times)) / 50).round(3), times.rename("ts"), name="e_avg")
     job = DisturbanceJob(stations, lambda: flat, Products(spark, str(tmp_path)))
@@ -91,14 +92,15 @@ def test_closed_hours_are_compacted_and_a_replay_doubles_nothing(spark, stations
     assert job.result().select("n", "h").collect() == [(30, 27001)] * 3
 
 
-def test_scalar_readings_wait_unrewritten_while_the_vector_feed_is_down(spark, stations, flat, tmp_path):
+def test_scalar_readings_wait_unrewritten_for_the_vector_feed(spark, stations, flat, tmp_path):
     job = FieldViewJob(stations, flat, str(tmp_path), n=2)
 
     def deliver(batch_id: int, sample_hours: list[float], reading_hours: list[int]) -> None:
         vector = samples(spark, "AAA", [CUTOVER + hours * HOUR for hours in sample_hours])
         times = [CUTOVER + hours * HOUR for hours in reading_hours]
         readings = {"station": "AAA", "ts": times, "f": reading_hours, "received_at": times}
-        job.process(both_instruments(vector, as_spark(spark, "scalar_readings", readings)), batch_id)
+        scalar = as_spark(spark, "scalar_readings", readings)
+        job.process(both_instruments(vector, scalar), batch_id)
 
     deliver(0, [0.5, 0.6], [0])
     deliver(1, [], [1, 2, 3])

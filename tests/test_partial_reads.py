@@ -87,7 +87,7 @@ def days_scanned(rows) -> set[str]:
     return set(re.findall(r"\d{4}-\d\d-\d\d", "".join(re.findall("PartitionFilters: .*", plan))))
 
 
-def test_recent_views_scan_only_the_days_they_need_however_long_a_station_is_silent(spark, tmp_path):
+def test_recent_views_scan_only_needed_days_however_long_a_station_is_silent(spark, tmp_path):
     times = [CUTOVER - days * DAY + MINUTE for days in (366, 365, 300, 200, 1, 0)]
     rows = {"station": ["BBB"] * 2 + ["AAA"] * 4, "ts": times, "x": 1.0, "e_avg": 1.0}
     samples = as_spark(spark, "variometer", rows).withColumn("day", clock.day_of("ts"))

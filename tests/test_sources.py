@@ -61,7 +61,7 @@ def test_an_upsert_can_forbid_inserts_or_spare_a_column(spark, store):
     assert figures(store.read()) == [(1, 5), (8, 6), (9, 0)]
 
 
-def test_an_update_stopped_in_mid_swap_is_read_whole_and_finished_by_a_writer(spark, store, tmp_path):
+def test_a_stopped_update_is_read_whole_and_finished_by_a_writer(spark, store, tmp_path):
     with stop_at(Store, "_writer"), pytest.raises(Stopped), scratch_scope():
         store.upsert(minutes(spark, [1], e_avg=[7.0]))
     for lost in Path(store.path, "day=2026-01-02").iterdir():
@@ -175,7 +175,8 @@ def test_export_dates_are_inclusive(spark, awkward, tmp_path):
 
 
 def test_publishing_a_day_again_replaces_only_its_file(spark, awkward, tmp_path):
-    samples, *others = map(Dataset(spark, awkward).__getitem__, ("variometer", "scalar_readings", "stations"))
+    data = Dataset(spark, awkward)
+    samples, others = data["variometer"], (data["scalar_readings"], data["stations"])
     publish_minute_files(samples, *others, str(tmp_path), "2026-01-02", "2026-01-03")
     before = {path.name: path.read_text() for path in tmp_path.iterdir()}
     shifted = samples.withColumn("z", F.col("z") + 1)
@@ -184,7 +185,8 @@ def test_publishing_a_day_again_replaces_only_its_file(spark, awkward, tmp_path)
         "AAA20260102vmin.min"
     ]
     lines = before["AAA20260103vmin.min"].splitlines()
-    assert len(lines) == 7 + 1440 and set(map(len, lines)) == {70} and lines[7:] == sorted(lines[7:])
+    assert len(lines) == 7 + 1440 and set(map(len, lines)) == {70}
+    assert lines[7:] == sorted(lines[7:])
     assert lines[6].split() == "DATE TIME DOY AAAX AAAY AAAZ AAAG |".split()
 
 
@@ -211,7 +213,7 @@ def test_pulls_neither_lose_nor_double_rows_that_share_an_arrival_time(spark, da
     assert_same(landed.read(), as_spark(spark, "scalar_readings", rows))
 
 
-def test_revised_old_days_and_new_stations_are_pulled_behind_a_future_row(spark, database, tmp_path):
+def test_revised_days_and_new_stations_are_pulled_behind_a_future_row(spark, database, tmp_path):
     times = [CUTOVER + days * DAY for days in (-400, -3, -1, 900)]
     rows = pd.DataFrame({"station": "AAA", "ts": times, "h": 27000.0})
     landed = Store(spark, str(tmp_path / "landed"), landing_layout(schemas.ARCHIVE_MINUTES, "ts"))
