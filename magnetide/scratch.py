@@ -6,6 +6,7 @@ planner its true size, and keeps it safe when executors are lost.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from magnetide.storage import folder_at
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[tuple] | None] = ContextVar("made_in_scope", default=None)
@@ -82,9 +85,20 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
     for spark, path in made:
-        folder = folder_at(spark, path)
-        with suppress(FileNotFoundError):
-            folder.filesystem.delete_dir(folder.root)
+        try:
+            folder = folder_at(spark, path)
+            with suppress(FileNotFoundError):
+                folder.filesystem.delete_dir(folder.root)
+        except (OSError, ValueError) as error:
+            # Spark reaches some stores that PyArrow does not, and the work itself has succeeded.
+            logger.warning("%s was not removed: %s", path, error)
+
+
+def materialize_alone(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` what `compute` returns, and remove the tables that it wrote on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, compute(), label)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
