@@ -122,6 +122,6 @@ class _Overlay(Dataset):
                 return written
             earlier = super().__getitem__(table).join(written, ["station", "file_path"], "anti")
             return written.unionByName(earlier)
-        if table in LAYOUTS and self.products[table].partitions():
+        if table in LAYOUTS and (self.products[table].partitions() or table not in self):
             return self.products[table].read(with_day=LAYOUTS[table].partition == "day")
         return super().__getitem__(table)
