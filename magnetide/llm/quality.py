@@ -1,4 +1,4 @@
-"""Line-first cleaning: remove the lines that fail a rule, then judge what a document has lost."""
+"""Line-first cleaning: remove the lines that fail a rule, then weigh what a document has lost."""
 
 from __future__ import annotations
 
@@ -91,7 +91,7 @@ class QualityRules:
         }
         return {rule: failed & (n_words > 0) for rule, failed in failures.items()}
 
-    def judge(self, texts: pa.Array) -> dict:
+    def assess(self, texts: pa.Array) -> dict:
         """The values of `FIELDS` for each text."""
         split = pc.split_pattern(texts, "\n")
         lines, line_bounds = split.flatten(), bounds_of(pc.list_value_length(split).to_numpy())
@@ -170,7 +170,7 @@ def apply_quality_rules(
 
     Lines end at a line feed, and words at ASCII white space. Counts describe the whole original
     text. A text without failing lines comes back unchanged; a null or empty one has no words, an
-    empty `clean_text` and is too short. Each row is judged alone, so repeated rows get equal
+    empty `clean_text` and is too short. Each row is assessed alone, so repeated rows get equal
     verdicts and an empty table stays empty.
     """
-    return annotate(docs, text, FIELDS, lambda: rules.judge)
+    return annotate(docs, text, FIELDS, lambda: rules.assess)

@@ -129,9 +129,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, the lines that it loses by rule, and whether it is kept."""
-    judged = apply_quality_rules(read_table(spark, folder, "documents"))
+    assessed = apply_quality_rules(read_table(spark, folder, "documents"))
     lost = [f"n_{rule}_lines" for rule in LINE_RULES]
-    return judged.select("doc_id", *COUNTS, "base_failed", "kept", *lost, "lost_share")
+    return assessed.select("doc_id", *COUNTS, "base_failed", "kept", *lost, "lost_share")
 
 
 QUALITY_COUNTS_SQL = r"""

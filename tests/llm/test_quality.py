@@ -30,7 +30,7 @@ def counts_of(text):
 @given(st.lists(st.lists(FRAGMENTS).map("".join), min_size=1))
 @settings(deadline=None, max_examples=300)
 def test_counts_equal_their_definitions(texts):
-    found = QualityRules().judge(pa.array(texts))
+    found = QualityRules().assess(pa.array(texts))
     assert list(zip(*(found[name] for name in COUNTS))) == list(map(counts_of, texts))
 
 
@@ -48,7 +48,7 @@ def test_counts_equal_their_definitions(texts):
     ],
 )
 def test_a_failing_line_goes_and_the_document_stays(line, rule):
-    found = QualityRules().judge(pa.array([f"{CLEAN}\n{line}"]))
+    found = QualityRules().assess(pa.array([f"{CLEAN}\n{line}"]))
     assert found[f"n_{rule}_lines"][0] == 1
     assert found["kept"][0] and found["clean_text"][0].as_py() == CLEAN
 
