@@ -21,7 +21,8 @@ from magnetide.scratch import materialize
 
 Notices = Sequence[tuple[str, str]]
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Small letters, digits and all that is not ASCII. Java matches this faster than its negated form.
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 # Labels, and the phrases that give them wherever their words stand consecutively.
 PHRASES: Notices = (
