@@ -4,9 +4,9 @@
 2. Sets that keep meeting in index lists form a *family*, named after their longest list, and share
    their entries. That shrinks even the lists of a huge group of near copies to a few entries.
 3. The lists are probed block by block for pairs of families that could hold a link.
-4. Families are cut into bounded blocks of differences from a pivot. Sets very close to one pivot
-   form a *clique* and need no comparison. For the others, blocks meet in tasks that derive each
-   set's answers from its pivot's.
+4. Families are cut, in order of position, into bounded blocks of differences from a pivot. Bounds
+   show for most pairs of blocks that none or all of their sets link. The others meet in tasks that
+   derive each set's answers from its pivot's.
 5. Tasks return counts and a spanning forest, never the pairs, and components follow from those.
 
 The order of shingles and the choice of families affect only the work, not the result.
@@ -21,19 +21,27 @@ from itertools import batched, groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from magnetide.llm.components import component_roots
 from magnetide.llm.ordering import unused_name
-from magnetide.llm.set_relations import RelatedSets, prefix_length, probe_lists
+from magnetide.llm.set_relations import RelatedSets, prefix_length, probe_lists, slack
 from magnetide.llm.shingles import commonness, rarest, shingle_sets
 from magnetide.llm.words import bounds_of, slices, whole_text
 from magnetide.scratch import materialize
 
 # In a block's load, each set counts as this many shingles more than it has.
 SET_OVERHEAD = 512
-BLOCKS = "family long, clique string, ids array<long>, copies array<long>, sets array<binary>"
+MEMBER = ["family", "lot", "at_best", "set_id", "copies"]
+# Two sets can link only if their `at_best` slacks add up to zero or more, and do link if they have
+# one pivot and their `at_worst` slacks do. Blocks with equal bounds form a part.
+BLOCKS = """
+    part struct<family: long, pivot: string, at_worst: long, at_best: long>,
+    ids array<long>, copies array<long>, sets array<binary>
+"""
 
 
 def _row_key() -> Column:
@@ -58,7 +66,7 @@ class JaccardJoin:
     min_percent: int = 80
     sketch_bits: int = 22
     family_meetings: int = 8
-    block_load: int = 1 << 19
+    block_load: int = 1 << 20
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
@@ -105,8 +113,11 @@ class JaccardJoin:
         entries = _shared_entries(profiles.join(sets, "set_id", "left_semi"))
         homes = materialize(self._families(entries), "families")
         pairs = materialize(self._family_pairs(entries, homes), "family-pairs")
-        blocks = materialize(self._blocks(texts, self._members(sets, homes, pairs)), "blocks")
-        links = materialize(self._compare(blocks, pairs).union(_clique_links(blocks)), "answers")
+        members = self._members(sets, entries, homes, pairs)
+        blocks = materialize(self._blocks(texts, members), "blocks")
+        parts = materialize(_part_pairs(blocks, pairs), "part-pairs")
+        compared = self._compare(blocks, _block_pairs(blocks, parts.where(~F.col("certain"))))
+        links = materialize(compared.union(_all_linked(blocks, parts.where("certain"))), "answers")
 
         roots = component_roots(links.select("set_id", "other")).toDF("set_id", "root")
         counts = links.groupBy("set_id").agg(F.sum("links").alias("links"))
@@ -183,43 +194,60 @@ class JaccardJoin:
             .distinct()
         )
 
-    def _members(self, sets: DataFrame, homes: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The sets that may have a link, each with its family and its `lot` within that."""
+    def _members(
+        self, sets: DataFrame, entries: DataFrame, homes: DataFrame, pairs: DataFrame
+    ) -> DataFrame:
+        """The sets that may have a link, each with its family and its `lot` within that.
+
+        No linked set has any of the tokens before a set's first shared entry.
+        """
         paired = pairs.select(F.explode(F.array("left", "right")).alias("set_id"))
         alone = paired.where(F.col("set_id") >= 0).distinct().withColumn("family", F.col("set_id"))
-        members = materialize(homes.unionByName(alone).join(sets, "set_id"), "members")
-        lots = F.ceil(F.sum(F.col("size") + SET_OVERHEAD) / self.block_load).alias("lots")
-        split = members.groupBy("family").agg(lots).where(F.col("lots") > 1)
-        lot = F.pmod(F.xxhash64("set_id"), F.coalesce("lots", F.lit(1))).alias("lot")
-        members = members.join(materialize(split, "lots"), "family", "left")
-        return members.select("row", "family", lot, "set_id", "copies")
+        at_best = F.max(slack(F.col("size"), F.col("position"), self.min_percent)).alias("at_best")
+        bounds = entries.groupBy("set_id").agg(at_best)
+        members = homes.unionByName(alone).join(bounds, "set_id").join(sets, "set_id")
+        members = materialize(members, "members")
+
+        grade = ["family", "at_best"]
+        load_before = F.sum("load").over(Window.partitionBy("family").orderBy("at_best"))
+        grades = members.groupBy(*grade).agg(F.sum(F.col("size") + SET_OVERHEAD).alias("load"))
+        grades = materialize(grades.withColumn("before", load_before - F.col("load")), "grades")
+        lot = F.floor((F.col("before") + F.pmod(F.xxhash64("set_id"), "load")) / self.block_load)
+        return members.join(grades, grade).withColumn("lot", lot).select("row", *MEMBER)
 
     def _blocks(self, texts: DataFrame, members: DataFrame) -> DataFrame:
-        """Blocks of related sets. Those close to their pivot have its hash as their `clique`."""
+        """Each lot as up to two `BLOCKS`: the sets close to its pivot, and the others."""
         width, percent = self.shingle_words, self.min_percent
+        fields = to_arrow_schema(StructType.fromDDL(BLOCKS))
 
         def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for batch in batches:
-                about = (batch[name].to_pylist() for name in ("family", "lot", "set_id", "copies"))
+                about = (batch[name].to_pylist() for name in MEMBER)
                 yield from zip(*about, shingle_sets(batch["text"], width))
 
         def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             for (family, _), rows in groupby(shingled(batches), lambda row: row[:2]):
-                related = RelatedSets.of(*zip(*(row[2:] for row in rows)))
-                close = related.close_to_pivot(percent)
-                for clique, chosen in (xxhash.xxh3_128_hexdigest(related.pivot), close), ("", ~close):
-                    if chosen.any():
-                        sets = related.only(chosen)
-                        listed = {"ids": sets.ids, "copies": sets.copies, "sets": sets.pack()}
-                        yield {"family": family, "clique": clique, **listed}
+                *_, at_best, ids, copies, shingles = zip(*rows)
+                related = RelatedSets.of(ids, copies, shingles)
+                at_worst = slack(related.sizes, related.n_changes, percent)
+                for chosen in filter(np.any, (at_worst >= 0, at_worst < 0)):
+                    some = related.only(chosen)
+                    part = {
+                        "family": family,
+                        "pivot": xxhash.xxh3_128_hexdigest(related.pivot),
+                        "at_worst": at_worst[chosen].min(),
+                        "at_best": np.array(at_best)[chosen].max(),
+                    }
+                    yield dict(part=part, ids=some.ids, copies=some.copies, sets=some.pack())
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.RecordBatch.from_pylist(list(rows)) for rows in batched(relate(batches), 8))
+            for rows in batched(relate(batches), 8):
+                yield pa.RecordBatch.from_pylist(list(rows), fields)
 
         return (
             texts.join(members, "row")
             .drop("row")
-            .dropDuplicates(["family", "lot", "set_id", "copies"])
+            .dropDuplicates(MEMBER)
             .repartition("family", "lot")
             .sortWithinPartitions("family", "lot")
             .mapInArrow(encode, BLOCKS)
@@ -227,7 +255,7 @@ class JaccardJoin:
         )
 
     def _compare(self, blocks: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Link counts and a spanning forest for each pair of blocks that could hold a link."""
+        """Link counts and a spanning forest for each of the `pairs` of blocks."""
         percent = self.min_percent
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,8 +268,7 @@ class JaccardJoin:
 
         contents = blocks.select("block", "sets")
         return (
-            _block_pairs(blocks, pairs)
-            .join(contents.toDF("left_block", "mine"), "left_block")
+            pairs.join(contents.toDF("left_block", "mine"), "left_block")
             .join(contents.toDF("right_block", "theirs"), "right_block")
             .mapInArrow(compare, "set_id long, other long, links long")
         )
@@ -269,33 +296,56 @@ def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield held
 
 
-def _block_pairs(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of blocks to compare: within a family or a pair of them, but not within a clique."""
-    placed = blocks.select("family", "clique", "block")
-    parts = placed.drop("block").distinct()
+def _part_pairs(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The parts `a` and `b`, of one family or a pair of them, whose bounds allow a link.
+
+    Each has its `first` set and its number of `documents`. If `certain`, all their sets link.
+    """
+    documents = F.aggregate("copies", F.lit(0).cast("long"), lambda total, more: total + more)
+    parts = blocks.groupBy("part").agg(
+        F.min(F.array_min("ids")).alias("first"), F.sum(documents).alias("documents")
+    )
+    parts = materialize(parts.select("part.family", F.struct("*").alias("totals")), "parts")
     within = parts.select(F.col("family").alias("left"), F.col("family").alias("right")).distinct()
-    apart = (F.col("left") != F.col("right")) | (F.col("left_clique") < F.col("right_clique"))
-    both_loose = (F.col("left_clique") == "") & (F.col("right_clique") == "")
+    a, b = F.col("a.part"), F.col("b.part")
+    certain = (a["pivot"] == b["pivot"]) & (a["at_worst"] + b["at_worst"] >= 0)
     return (
         pairs.unionByName(within)
-        .join(parts.toDF("left", "left_clique"), "left")
-        .join(parts.toDF("right", "right_clique"), "right")
-        .where(apart | both_loose)
-        .join(placed.toDF("left", "left_clique", "left_block"), ["left", "left_clique"])
-        .join(placed.toDF("right", "right_clique", "right_block"), ["right", "right_clique"])
-        .where(apart | (F.col("left_block") <= F.col("right_block")))
-        .select("left_block", "right_block")
+        .join(parts.toDF("left", "a"), "left")
+        .join(parts.toDF("right", "b"), "right")
+        .where((a <= b) & (a["at_best"] + b["at_best"] >= 0))
+        .select("a", "b", certain.alias("certain"))
     )
 
 
-def _clique_links(blocks: DataFrame) -> DataFrame:
-    """Every set of a clique links to all the clique's other documents."""
-    members = blocks.where(F.col("clique") != "").select(
-        "family", "clique", F.inline(F.arrays_zip("ids", "copies")).alias("set_id", "copies")
+def _block_pairs(blocks: DataFrame, parts: DataFrame) -> DataFrame:
+    placed = blocks.select("part", "block")
+    return (
+        parts.select(F.col("a.part").alias("left"), F.col("b.part").alias("right"))
+        .join(placed.toDF("left", "left_block"), "left")
+        .join(placed.toDF("right", "right_block"), "right")
+        .where((F.col("left") != F.col("right")) | (F.col("left_block") <= F.col("right_block")))
+        .select("left_block", "right_block")
     )
-    totals = members.groupBy("family", "clique").agg(
-        F.min("set_id").alias("other"), F.sum("copies").alias("documents")
+
+
+def _all_linked(blocks: DataFrame, parts: DataFrame) -> DataFrame:
+    """The answers for pairs of parts in which every set links to every other, from their totals."""
+    a, b = F.col("a"), F.col("b")
+    ends = (F.struct(own.alias("own"), other.alias("other")) for own, other in ((a, b), (b, a)))
+    partners = (
+        parts.select(F.inline(F.array_distinct(F.array(*ends))))
+        .groupBy("own.part")
+        .agg(
+            F.min("other.first").alias("other"),
+            F.sum("other.documents").alias("documents"),
+            F.max(F.col("own") == F.col("other")).alias("with_itself"),
+        )
     )
-    return members.join(materialize(totals, "cliques"), ["family", "clique"]).select(
-        "set_id", "other", (F.col("documents") - F.col("copies")).alias("links")
+    sets = blocks.select("part", F.inline(F.arrays_zip("ids", "copies")).alias("set_id", "copies"))
+    links = F.col("documents") - F.when(F.col("with_itself"), F.col("copies")).otherwise(0)
+    return (
+        sets.join(materialize(partners, "partners"), "part")
+        .select("set_id", "other", links.alias("links"))
+        .union(parts.select("a.first", "b.first", F.lit(0)))
     )

@@ -91,10 +91,6 @@ class RelatedSets:
         numbers = (values[chosen] for values in (self.ids, self.copies, self.sizes, self.n_changes))
         return RelatedSets(*numbers, self.changes[np.repeat(chosen, self.n_changes)], self.pivot)
 
-    def close_to_pivot(self, percent: int) -> np.ndarray:
-        """Sets so near the pivot that any two of them link, by the triangle inequality."""
-        return slack(self.sizes, self.n_changes, percent) >= 0
-
     def distances(self, other: RelatedSets) -> Iterator[np.ndarray]:
         """For each set in turn, its exact symmetric difference from every set of `other`."""
         gap = np.setxor1d(self.pivot, other.pivot, assume_unique=True)

@@ -113,16 +113,22 @@ def test_links_and_components_equal_brute_force(spark, join):
 def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     compared, block_pairs = [], jaccard._block_pairs
 
-    def counted(*tables):
-        compared.append(block_pairs(*tables).count())
-        return block_pairs(*tables)
+    def counted(blocks, parts):
+        compared.append((blocks.count(), block_pairs(blocks, parts).count()))
+        return block_pairs(blocks, parts)
 
     monkeypatch.setattr(jaccard, "_block_pairs", counted)
-    page = " ".join(words(random.Random(0), 150))
-    docs = documents(spark, [f"{page} visitor{i}" for i in range(6000)])
-    found = JaccardJoin(sketch_bits=16, block_load=50_000).components(docs)
-    assert found.select("component_id", "n_links").distinct().collect() == [(0, 5999)]
-    assert compared == [0]
+    page, extra = words(random.Random(0), 150), np.arange(6000) % 40
+    texts = [" ".join(page + [f"own{i}x{k}" for k in range(n)]) for i, n in enumerate(extra)]
+    join = JaccardJoin(sketch_bits=16, block_load=50_000)
+    found = by_id(join.components(documents(spark, texts)))
+    linked = 100 * 146 >= 80 * (146 + extra[:, None] + extra)
+    np.fill_diagonal(linked, False)
+    assert [row.n_links for row in found] == linked.sum(axis=1).tolist()
+    assert [row.component_id for row in found] == [0 if n <= 36 else i for i, n in enumerate(extra)]
+    # A block meets only the few whose bounds straddle the threshold with its own.
+    ((blocks, pairs),) = compared
+    assert blocks > 70 and pairs < 3 * blocks
 
 
 def test_one_row_of_each_group_stays(spark):
