@@ -28,13 +28,23 @@ from pyspark.sql.types import StructType
 
 from magnetide.llm.components import component_roots
 from magnetide.llm.ordering import unused_name
-from magnetide.llm.set_relations import RelatedSets, prefix_length, probe_lists, slack
+from magnetide.llm.set_relations import (
+    RelatedSets,
+    least_overlap,
+    prefix_length,
+    probe_lists,
+    slack,
+)
 from magnetide.llm.shingles import commonness, rarest, shingle_sets
 from magnetide.llm.words import bounds_of, slices, whole_text
-from magnetide.scratch import materialize
+from magnetide.scratch import materialize, materialize_alone
 
 # In a block's load, each set counts as this many shingles more than it has.
 SET_OVERHEAD = 512
+# Candidates must meet in this many lists, which chance and a shared line seldom achieve.
+HITS = 4
+FILTER_WORDS = 1 << 19
+ROW_KEY = ["unnamed", "doc_id", "text_hash"]
 MEMBER = ["family", "lot", "at_best", "set_id", "copies"]
 # Two sets can link only if their `at_best` slacks add up to zero or more, and do link if they have
 # one pivot and their `at_worst` slacks do. Blocks with equal bounds form a part.
@@ -53,19 +63,34 @@ def _row_key() -> Column:
     )
 
 
+def _sift(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be in the one column of `keys`, and those whose key is not.
+
+    A bit filter of at most `FILTER_WORDS` rows decides, so that only the former need a shuffle.
+    """
+    word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)).alias(word)
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), 58)))")
+    marks = keys.toDF(key).groupBy(place).agg(F.bit_or(bit).alias(bits))
+    marked = rows.select("*", place).join(F.broadcast(marks), word, "left")
+    is_set = F.coalesce(bits, F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set).drop(word, bits), marked.where(~is_set).drop(word, bits)
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Documents link when their sets of `shingle_words` words overlap by `min_percent` or more.
 
     The other settings only shape the work. Shingles are counted in 2^`sketch_bits` cells; more
     cells tell rare shingles apart better in a large corpus. A set joins a family once it meets
-    `family_meetings` entries of like size. A block holds about `block_load` shingles.
+    `family_meetings` entries of like size per shingle that it has; from there on, listing its pairs
+    would cost more than fetching it. A block holds about `block_load` shingles.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     sketch_bits: int = 22
-    family_meetings: int = 8
+    family_meetings: float = 0.5
     block_load: int = 1 << 20
 
     def __post_init__(self) -> None:
@@ -82,25 +107,26 @@ class JaccardJoin:
         rows link like any copies. A null doc_id links too but never names a component. An empty
         table gives an empty result.
         """
-        profiles, classes = self._classes(docs)
-        return profiles.join(classes, "fingerprint", "left").select(
+        return materialize_alone(lambda: self._classes(docs), "classes").select(
             "row.doc_id",
             F.col("size").alias("n_shingles"),
-            F.coalesce("leader.doc_id", "row.doc_id").alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.col("leader.doc_id").alias("component_id"),
+            "n_links",
         )
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """The row with the least doc_id of each component, with all its columns, and only once."""
-        profiles, classes = self._classes(docs)
-        wordless = profiles.where(F.col("size") == 0).select("row")
-        key = unused_name(docs, "row")
-        kept = classes.select("leader").union(wordless).distinct().toDF(key)
-        unique = docs.withColumn(key, _row_key()).dropDuplicates([key])
-        return unique.join(kept, key, "left_semi").drop(key)
-
-    def _classes(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each row's set, and for each distinct set its component's first row and its links."""
+        classes = materialize_alone(lambda: self._classes(docs), "classes")
+        leaders = classes.groupBy("leader").count().where(F.col("count") > 1).select("leader")
+        leaders, key = materialize(leaders, "leaders"), unused_name(docs, "row")
+        contested = classes.where(F.col("n_links") > 0).select("row").union(leaders)
+        doubtful, alone = _sift(docs.withColumn(key, _row_key()), key, contested)
+        followers = classes.where(F.col("row") != F.col("leader")).select(F.col("row").alias(key))
+        kept = doubtful.join(followers, key, "left_anti").dropDuplicates([key])
+        return alone.drop(key).union(kept.drop(key))
+
+    def _classes(self, docs: DataFrame) -> DataFrame:
+        """Each input `row` with its set's `size`, its `n_links` and its component's `leader`."""
         texts = docs.select(_row_key().alias("row"), whole_text("text").alias("text"))
         profiles = materialize(self._profiles(texts), "prefixes")
         first = "set_id", "row"
@@ -110,10 +136,13 @@ class JaccardJoin:
             .agg(F.count("*").alias("copies"), *(F.min(key).alias(key) for key in first))
         )
         sets = materialize(sets, "sets")
-        entries = _shared_entries(profiles.join(sets, "set_id", "left_semi"))
+        copied = sets.where(F.col("copies") > 1)
+        doubtful, single = _sift(profiles, "fingerprint", copied.select("fingerprint"))
+        firsts = doubtful.join(sets, "set_id", "left_semi").unionByName(single)
+        entries = _shared_entries(firsts)
         homes = materialize(self._families(entries), "families")
         pairs = materialize(self._family_pairs(entries, homes), "family-pairs")
-        members = self._members(sets, entries, homes, pairs)
+        members = materialize(self._members(sets, entries, homes, pairs), "lots")
         blocks = materialize(self._blocks(texts, members), "blocks")
         parts = materialize(_part_pairs(blocks, pairs), "part-pairs")
         compared = self._compare(blocks, _block_pairs(blocks, parts.where(~F.col("certain"))))
@@ -129,7 +158,13 @@ class JaccardJoin:
         )
         rooted = materialize(rooted, "rooted")
         leaders = materialize(rooted.groupBy("root").agg(F.min("row").alias("leader")), "leaders")
-        return profiles, rooted.join(leaders, "root").select("fingerprint", "leader", "n_links")
+        led = rooted.drop("row").join(leaders, "root")
+        return profiles.join(led, "fingerprint", "left").select(
+            "row",
+            "size",
+            F.coalesce("leader", "row").alias("leader"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
 
     def _profiles(self, texts: DataFrame) -> DataFrame:
         """Each row's set size, a 128-bit fingerprint of the set, its prefix and a new id."""
@@ -139,7 +174,8 @@ class JaccardJoin:
 
         def profile(rows: pa.RecordBatch) -> pa.RecordBatch:
             sets = list(shingle_sets(rows["text"], width))
-            prefixes = [rarest(s, levels.value, prefix_length(len(s), percent)) for s in sets]
+            firsts = (rarest(s, levels.value, prefix_length(len(s), percent, HITS)) for s in sets)
+            prefixes, n_rare = zip(*firsts)
             tokens = np.concatenate(prefixes).view(np.int64)
             return pa.record_batch(
                 {
@@ -147,6 +183,7 @@ class JaccardJoin:
                     "size": [len(s) for s in sets],
                     "fingerprint": [xxhash.xxh3_128_digest(s) for s in sets],
                     "prefix": pa.ListArray.from_arrays(bounds_of(list(map(len, prefixes))), tokens),
+                    "n_rare": n_rare,
                 }
             )
 
@@ -154,7 +191,7 @@ class JaccardJoin:
             return (profile(batch[part]) for batch in batches for part in slices(batch["text"]))
 
         key = texts.schema["row"].dataType.simpleString()
-        schema = f"row {key}, size long, fingerprint binary, prefix array<long>"
+        schema = f"row {key}, size long, fingerprint binary, prefix array<long>, n_rare long"
         found = texts.mapInArrow(profile_all, schema)
         return found.withColumn("set_id", F.monotonically_increasing_id())
 
@@ -166,22 +203,24 @@ class JaccardJoin:
         longest = F.max(F.struct("count", "list"))["list"].bitwiseOR(-(1 << 63))
         return (
             classed.join(lists, "list")
-            .groupBy("set_id")
+            .groupBy("set_id", "size")
             .agg(F.sum(F.col("count") - 1).alias("meetings"), longest.alias("family"))
-            .where(F.col("meetings") >= self.family_meetings)
-            .drop("meetings")
+            .where(F.col("meetings") >= self.family_meetings * F.col("size"))
+            .select("set_id", "family")
         )
 
     def _family_pairs(self, entries: DataFrame, homes: DataFrame) -> DataFrame:
-        """Each pair of different families with entries that pass the filters in some list."""
+        """Each pair of different families with entries that pass the filters in enough lists."""
         percent = self.min_percent
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for token, size, position, family in _whole_lists(batches):
-                for probes, found in probe_lists(token, size, position, percent):
-                    ends = np.sort([family[probes], family[found]], axis=0)
-                    left, right = np.unique(ends[:, ends[0] < ends[1]], axis=1)
-                    yield pa.record_batch({"left": left, "right": right})
+                for probes, found in probe_lists(token, size, position, percent, HITS):
+                    left, right = np.sort([family[probes], family[found]], axis=0)
+                    needed = np.minimum(least_overlap(size[probes], percent), HITS)
+                    met = pa.table({"left": left, "right": right, "needed": needed})
+                    counted = met.filter(left < right).group_by(met.column_names, use_threads=False)
+                    yield from counted.aggregate([([], "count_all")]).to_batches()
 
         return (
             entries.join(homes, "set_id", "left")
@@ -190,8 +229,11 @@ class JaccardJoin:
             .select("token", "size", "position", "family")
             .repartition("token")
             .sortWithinPartitions("token", "size", "position")
-            .mapInArrow(probe, "left long, right long")
-            .distinct()
+            .mapInArrow(probe, "left long, right long, needed long, count_all long")
+            .groupBy("left", "right")
+            .agg((F.sum("count_all") >= F.min("needed")).alias("enough"))
+            .where("enough")
+            .drop("enough")
         )
 
     def _members(
@@ -244,10 +286,14 @@ class JaccardJoin:
             for rows in batched(relate(batches), 8):
                 yield pa.RecordBatch.from_pylist(list(rows), fields)
 
+        wanted, _ = _sift(texts, "row", members.select("row"))
+        # On plain columns, the join reuses the shuffle that drops repeated rows.
+        key = {name: F.coalesce(F.col("row")[name].cast("long"), F.lit(0)) for name in ROW_KEY}
+        wanted, members = (rows.withColumns(key).drop("row") for rows in (wanted, members))
         return (
-            texts.join(members, "row")
-            .drop("row")
-            .dropDuplicates(MEMBER)
+            wanted.dropDuplicates(ROW_KEY)
+            .join(members, ROW_KEY)
+            .drop(*ROW_KEY)
             .repartition("family", "lot")
             .sortWithinPartitions("family", "lot")
             .mapInArrow(encode, BLOCKS)
@@ -275,12 +321,16 @@ class JaccardJoin:
 
 
 def _shared_entries(profiles: DataFrame) -> DataFrame:
-    """The index entries of the tokens that stand in more than one prefix."""
-    entries = materialize(profiles.select("set_id", "size", "prefix"), "index").select(
-        "set_id", "size", F.posexplode("prefix").alias("position", "token")
+    """The index entries of tokens that are in several prefixes, or too common to be checked."""
+    crowded = F.col("position") >= F.col("n_rare")
+    entry = "token", "set_id", "size", "position"
+    alike = Window.partitionBy("token", "salt")
+    entries = (
+        profiles.select("*", F.posexplode("prefix").alias("position", "token"))
+        .select(*entry, F.when(crowded, F.col("set_id")).alias("salt"))
+        .withColumn("shared", F.col("salt").isNotNull() | (F.count("*").over(alike) > 1))
     )
-    shared = entries.groupBy("token").count().where(F.col("count") > 1).drop("count")
-    return materialize(entries.join(materialize(shared, "tokens"), "token"), "entries")
+    return materialize(entries.where("shared").select(*entry), "entries")
 
 
 def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -25,25 +25,31 @@ def slack(size: np.ndarray, distance: np.ndarray, percent: int) -> np.ndarray:
     return (100 - percent) * size - (100 + percent) * distance
 
 
-def prefix_length(size: int, percent: int) -> int:
-    """Linked sets share a token among this many of their first."""
-    return size - -(-size * percent // 100) + 1
+def least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
+    return -(-size * percent // 100)
+
+
+def prefix_length(size: int, percent: int, hits: int = 1) -> int:
+    """The first `hits` tokens that linked sets share are among this many of their first."""
+    return size - least_overlap(size, percent) + hits
 
 
 def probe_lists(
-    token: np.ndarray, size: np.ndarray, position: np.ndarray, percent: int
+    token: np.ndarray, size: np.ndarray, position: np.ndarray, percent: int, hits: int = 1
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of entries of one token that pass the length and position filters, a step at a time.
+    """Pairs of entries whose token can be among the first `hits` shared by two linked sets.
 
-    Entries are sorted by token, size and position. Each probes the blocks of sizes up to its own.
+    Entries are sorted by token, size and position. Each probes the blocks of sizes up to its own,
+    and the pairs come a bounded step at a time.
     """
+    position = np.maximum(position - hits + 1, 0)
     new_list = np.append(True, token[1:] != token[:-1])
     new_block = new_list | np.append(True, size[1:] != size[:-1])
     in_list, in_block = np.cumsum(new_list) - 1, np.cumsum(new_block) - 1
     block_starts = np.flatnonzero(new_block)
     block_keys, entry_keys = (in_list << 32 | size)[block_starts], in_block << 32 | position
 
-    smallest = -(-size * percent // 100)
+    smallest = least_overlap(size, percent)
     largest = np.clip((size - position) * (100 + percent) // percent - size, smallest - 1, size)
     first = np.searchsorted(block_keys, in_list << 32 | smallest)
     n_blocks = np.searchsorted(block_keys, in_list << 32 | largest, side="right") - first

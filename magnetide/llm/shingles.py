@@ -7,11 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from magnetide.llm.words import Words, combine, owners, raw_bytes, slices, whole_text
+from magnetide.llm.words import Words, combine, owners, slices, whole_text
 
 HASH_BITS = 58
 LONGEST = (1 << 64 - HASH_BITS) - 1
 CELLS_PER_SEGMENT = 1 << 12
+LEVELS_PER_DOUBLING = 2000
+# From this level on, a shingle may be in too many sets to gather its entries in one task.
+CROWDED = 8 * LEVELS_PER_DOUBLING
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -51,36 +54,44 @@ def commonness(docs: DataFrame, width: int, bits: int) -> np.ndarray:
     The scale is logarithmic, in two bytes per cell whatever the size of the corpus.
     """
     n_cells = 1 << bits
+    shape = -1, min(n_cells, CELLS_PER_SEGMENT)
     schema = "segment long, counts binary"
 
+    def pack(counts: np.ndarray) -> bytes:
+        return pa.compress(counts, "zstd", asbytes=True)
+
+    def unpack(packed: bytes) -> np.ndarray:
+        return np.frombuffer(pa.decompress(packed, 4 * shape[1], "zstd"), np.uint32)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_cells, np.uint32)
         for batch in batches:
             for tokens in shingle_sets(batch["text"], width):
                 np.add.at(counts, _cells(tokens, n_cells), np.uint32(1))
-        segments = counts.reshape(-1, min(n_cells, CELLS_PER_SEGMENT))
+        segments = counts.reshape(shape)
         if (used := np.flatnonzero(segments.any(axis=1))).size:
-            packed = [segments[segment].tobytes() for segment in used]
+            packed = [pack(segments[segment]) for segment in used]
             yield pa.record_batch({"segment": used, "counts": packed})
 
     def add(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            parts = np.frombuffer(raw_bytes(batch["counts"])[0], np.uint32)
-            total = total + parts.reshape(batch.num_rows, -1).sum(axis=0, dtype=np.int64)
+        parts = (unpack(packed) for batch in batches for packed in batch["counts"].to_pylist())
+        total = sum(parts, np.zeros(shape[1], np.int64))
         counts = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
-        yield pa.record_batch({"segment": [key[0].as_py()], "counts": [counts.tobytes()]})
+        yield pa.record_batch({"segment": [key[0].as_py()], "counts": [pack(counts)]})
 
     partial = docs.select(whole_text("text").alias("text")).mapInArrow(count, schema)
     totals = np.zeros(n_cells, np.float32)
     for segment, counts in partial.groupBy("segment").applyInArrow(add, schema).collect():
-        totals.reshape(-1, len(counts) // 4)[segment] = np.frombuffer(counts, np.uint32)
-    excess = np.maximum(totals - np.median(totals), 0)
-    return (np.log2(1 + excess) * 2000).astype(np.uint16)
+        totals.reshape(shape)[segment] = unpack(counts)
+    totals -= np.median(totals) - 1
+    np.log2(totals.clip(1, out=totals), out=totals)
+    return (totals * LEVELS_PER_DOUBLING).astype(np.uint16)
 
 
-def rarest(tokens: np.ndarray, levels: np.ndarray, count: int) -> np.ndarray:
-    """The first `count` of a sorted set, in the order of `commonness` and then of the token."""
-    return tokens[np.argsort(levels[_cells(tokens, len(levels))], kind="stable")[:count]]
+def rarest(tokens: np.ndarray, levels: np.ndarray, count: int) -> tuple[np.ndarray, int]:
+    """The first `count` of a sorted set by `commonness`, and how many of them are not crowded."""
+    level = levels[_cells(tokens, len(levels))]
+    first = np.argsort(level, kind="stable")[:count]
+    return tokens[first], int(np.searchsorted(level[first], CROWDED))
