@@ -150,8 +150,8 @@ class Store:
         return stored.unionByName(rows) if pending else stored
 
     def read_from(self, first: str) -> DataFrame:
-        """The partitions from the hour, day or month `first` on."""
-        return self.read(name for name in self.partitions() if name >= first)
+        """The partitions from the hour, day or month `first` on, and the rest of an hour's day."""
+        return self.read(name for name in self.partitions() if name >= first or name == first[:10])
 
     def split_by_hour(self, first_day: date) -> None:
         """Give each hour of a daily table from `first_day` on a partition of its own.
@@ -185,7 +185,7 @@ class Store:
                 if len(batches) > limit and f"batch={batch_id}" not in batches:
                     scattered.add(name)
             if scattered:
-                self.replace(self.read(scattered), scattered)
+                self.replace(self.read(scattered).hint("rebalance"), scattered)
             self._writer(rows, batch=batch_id).mode("overwrite").parquet(self.path)
 
     def upsert(

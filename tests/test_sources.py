@@ -90,11 +90,13 @@ def test_another_process_may_read_but_not_write_until_the_claim_ends(spark, stor
 
 
 def test_a_table_split_by_hour_keeps_its_rows_and_its_days(spark, store, tmp_path):
+    store.append(minutes(spark, [1.5], e_avg=[4.0]))
     store.split_by_hour(CUTOVER.date())
     store.upsert(minutes(spark, [1, 1.25], e_avg=[8.0, 9.0]))
     assert store.partitions() == ["2026-01-01", "2026-01-02", "2026-01-02T06"]
     for rows in (store.read(with_day=True), Dataset(spark, str(tmp_path))["disturbance_store"]):
-        assert figures(rows.where("day = '2026-01-02'")) == [(8, 6), (9, None)]
+        assert figures(rows.where("day = '2026-01-02'")) == [(8, 6), (9, None), (4, None)]
+    assert figures(store.read_from("2026-01-02T06"))[-2:] == [(9, None), (4, None)]
 
 
 def test_a_replayed_micro_batch_is_folded_once(spark, store):
