@@ -8,7 +8,8 @@ sample is set aside to calibrate the probabilities, on which rejection then rest
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -132,6 +133,25 @@ class Calibration:
         return min((cls(*point) for point in grid), key=surprise)
 
 
+def _learn(learner: Sgd, texts: pa.Array, names: list[str]) -> tuple:
+    languages = tuple(sorted(set(names)))
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values")
+    labels = np.array([languages.index(name) for name in names], int)
+    aside = np.zeros(len(labels), bool)
+    for label in range(len(languages)):
+        aside[np.flatnonzero(labels == label)[4::5]] = True
+
+    random = np.random.default_rng(learner.seed)
+    taught = list(_excerpts(texts.filter(~aside), labels[~aside], learner.steps, random))
+    embeddings, output = learner.train(taught, len(languages), random)
+    votes = embeddings @ output
+    unseen = list(_excerpts(texts.filter(aside), labels[aside], learner.steps // 5, random))
+    logits = np.array([votes[buckets].mean(axis=0) for buckets, _ in unseen])
+    calibration = Calibration.fit(logits, unseen) if unseen else Calibration()
+    return languages, votes.T.copy(), astuple(calibration)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """`votes` holds the embeddings times the softmax's weights: a megabyte per language."""
@@ -148,23 +168,9 @@ class LanguageModel:
         learner: Sgd = Sgd(),
     ) -> LanguageModel:
         """Learn from a bounded `sample` of the rows that have both `text` and `lang`."""
-        texts, names = sample.draw(docs, F.col("lang").cast("string"))
-        languages = tuple(sorted(set(names)))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"lang has over {MAX_LANGUAGES} values")
-        labels = np.array([languages.index(name) for name in names], int)
-        aside = np.zeros(len(labels), bool)
-        for label in range(len(languages)):
-            aside[np.flatnonzero(labels == label)[4::5]] = True
-
-        random = np.random.default_rng(learner.seed)
-        taught = list(_excerpts(texts.filter(~aside), labels[~aside], learner.steps, random))
-        embeddings, output = learner.train(taught, len(languages), random)
-        votes = embeddings @ output
-        unseen = list(_excerpts(texts.filter(aside), labels[aside], learner.steps // 5, random))
-        logits = np.array([votes[buckets].mean(axis=0) for buckets, _ in unseen])
-        calibration = Calibration.fit(logits, unseen) if unseen else Calibration()
-        return cls(languages, votes.T.copy(), calibration)
+        learn, labels = partial(_learn, learner), F.col("lang").cast("string")
+        languages, votes, calibration = sample.teach(learn, docs, labels)
+        return cls(languages, votes, Calibration(*calibration))
 
     def identify(self, docs: DataFrame, min_score: float = 0.6, text: str = "text") -> DataFrame:
         """Add each whole text's likeliest language `lang_pred` and its probability `score`.

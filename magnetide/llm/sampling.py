@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -26,9 +28,12 @@ class TrainingSample:
     max_rows: int = 12_000
     max_bytes: int = 16 << 20
 
-    def draw(self, docs: DataFrame, labels: DataFrame | Column) -> tuple[pa.Array, list]:
-        """Texts and their labels, from a column of `docs` or from a table of doc_id and label.
+    def teach(
+        self, learn: Callable[[pa.Array, list], tuple], docs: DataFrame, labels: DataFrame | Column
+    ) -> tuple:
+        """What `learn` makes of the sample's texts and labels. It runs in a task, beside the texts.
 
+        The labels are a column of `docs`, or a table of doc_id and label.
         Null labels and null or empty texts teach nothing. A text with two labels appears with both.
         """
         text = whole_text("text")
@@ -52,11 +57,19 @@ class TrainingSample:
             if row.size <= room:
                 chosen.append((row.key, row.label))
                 room -= row.size
+        if not chosen:
+            return learn(pa.array([], pa.string()), [])
         chosen.sort(key=lambda example: (example[0] % 1_000_003, example))
 
         keys = pa.array([key for key, _ in chosen], pa.int64())
         wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"key": keys})))
         found = docs.select(key, text.alias("text")).join(wanted, "key", "left_semi")
-        found = found.dropDuplicates(["key"]).toArrow()
-        texts = found["text"].take(pc.index_in(keys, found["key"].combine_chunks()))
-        return texts.combine_chunks(), [label for _, label in chosen]
+        marks = [label for _, label in chosen]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(batches)
+            texts = rows["text"].take(pc.index_in(keys, rows["key"].combine_chunks()))
+            yield pa.record_batch({"learned": [pickle.dumps(learn(texts.combine_chunks(), marks))]})
+
+        sample = found.dropDuplicates(["key"]).repartition(1)
+        return pickle.loads(sample.mapInArrow(run, "learned binary").collect()[0].learned)

@@ -98,16 +98,12 @@ def tokenize_pieces(
     none. `tokenizer_file` is read here and sent to the executors.
 
     `by_word` gives the same ids many times faster. It is only for byte-level tokenizers that
-    lower-case, drop white space and part letters from punctuation; others are refused.
+    lower-case, drop white space and part letters from punctuation; with others the job fails.
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1")
-    definition = Path(tokenizer_file).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     encode = _encode_words if by_word else _encode_texts
-    trial = Tokenizer.from_str(definition), [pa.record_batch({"doc_id": [0], "text": [PROBE]})]
-    if list(encode(*trial)) != list(_encode_texts(*trial)):
-        raise ValueError(f"{tokenizer_file} cannot be applied word by word")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
     end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def pieces(encoded: Encoded) -> Iterator[tuple]:
@@ -121,6 +117,9 @@ def tokenize_pieces(
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        probe = [pa.record_batch({"doc_id": [0], "text": [PROBE]})]
+        if list(encode(tokenizer, probe)) != list(_encode_texts(tokenizer, probe)):
+            raise ValueError(f"{tokenizer_file} cannot be applied word by word")
         parts = (batch[part] for batch in batches for part in slices(batch["text"]))
         for rows in batched(pieces(encode(tokenizer, parts)), 500):
             yield pa.record_batch(list(map(list, zip(*rows))), PIECES)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +111,26 @@ class Ftrl:
         return current(slice(None))
 
 
+def _learn(learner: Ftrl, texts: pa.Array, marks: list[int]) -> tuple:
+    if len(set(marks)) < 2:
+        odds = (marks.count(1) + 1) / (marks.count(0) + 1)
+        return np.zeros(0, np.int64), np.zeros(0), float(np.log(odds))
+
+    examples, marks = [], np.array(marks)
+    for part in slices(texts):
+        text, feature = _features(texts[part])
+        cuts = np.searchsorted(text, np.arange(1, len(texts[part])))
+        examples += np.split(feature.astype(np.int32), cuts)
+    values = learner.feature_values(examples, marks)
+    used = np.flatnonzero(values)
+    # The bias is a last coordinate that every example has.
+    examples = [np.append(used.searchsorted(x[values[x] > 0]), len(used)) for x in examples]
+    values = np.append(values[used], 3.0)
+    *weights, bias = learner.weights(examples, marks, values) * values
+    kept = np.flatnonzero(weights)
+    return used[kept], np.array(weights)[kept], float(bias)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The non-zero weights, at most `N_FEATURES` and usually some hundreds."""
@@ -131,24 +152,8 @@ class ToxicityModel:
         Without examples of both labels, every text scores the smoothed share of toxic examples.
         """
         known = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
-        texts, marks = sample.draw(docs, known.where(F.col("label").isin(0, 1)))
-        if len(set(marks)) < 2:
-            odds = (marks.count(1) + 1) / (marks.count(0) + 1)
-            return cls(np.zeros(0, np.int64), np.zeros(0), float(np.log(odds)))
-
-        examples, marks = [], np.array(marks)
-        for part in slices(texts):
-            text, feature = _features(texts[part])
-            cuts = np.searchsorted(text, np.arange(1, len(texts[part])))
-            examples += np.split(feature.astype(np.int32), cuts)
-        values = learner.feature_values(examples, marks)
-        used = np.flatnonzero(values)
-        # The bias is a last coordinate that every example has.
-        examples = [np.append(used.searchsorted(x[values[x] > 0]), len(used)) for x in examples]
-        values = np.append(values[used], 3.0)
-        *weights, bias = learner.weights(examples, marks, values) * values
-        kept = np.flatnonzero(weights)
-        return cls(used[kept], np.array(weights)[kept], float(bias))
+        known = known.where(F.col("label").isin(0, 1))
+        return cls(*sample.teach(partial(_learn, learner), docs, known))
 
     def score(self, docs: DataFrame, threshold: float = 0.7, text: str = "text") -> DataFrame:
         """Add each whole text's `score`, and `predicted`: 1 from `threshold` on, else 0.

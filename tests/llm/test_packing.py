@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from magnetide.llm import queries
@@ -69,8 +70,8 @@ def test_encoding_by_word_gives_the_tokenizer_s_ids(texts):
 
 
 def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_word(spark):
-    with pytest.raises(ValueError, match="word by word"):
-        tokenize_pieces(documents(spark, ["a"]), BYTE_FILE, 8, 1, by_word=True)
+    with pytest.raises(PythonException, match="word by word"):
+        tokenize_pieces(documents(spark, ["a"]), BYTE_FILE, 8, 1, by_word=True).collect()
 
 
 @pytest.mark.parametrize("file, by_word", [(WORD_FILE, True), (BYTE_FILE, False)])
