@@ -6,11 +6,13 @@ distance, which is the negated inner product. It then reads exact vectors in ord
 bound until no unread one can enter the result.
 
 Every block of queries meets every block of the index in a task of its own, so neither side is
-broadcast or gathered, and only k rows per query leave a task.
+broadcast or gathered, and only k rows per query leave a task. A block of either kind travels as one
+row, in the narrowest integers that hold its values.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from io import BytesIO
 from typing import Self
 
 import numpy as np
@@ -24,7 +26,7 @@ from magnetide.scratch import materialize
 # Below this squared length, every inner product fits a 64-bit integer.
 MAX_SQUARED_NORM = 9.2e18
 READS_PER_STEP = 16
-BLOCKS = "ids binary, vectors binary, cells binary, lows binary, highs binary, dimensions int"
+INTEGER_TYPES = (np.int8, np.uint8, np.int16, np.int32, np.int64)
 FOUND = ("query_id", "query_key", "vec_id", "score")
 
 
@@ -39,13 +41,24 @@ def to_integers(vector: Column, scale: int) -> Column:
     return F.when(squared_norm < MAX_SQUARED_NORM, F.transform(scaled, lambda x: F.floor(x)))
 
 
-def _matrix(vectors: pa.Array, dimensions: int | None = None) -> np.ndarray:
-    """The vectors as rows, cut or filled with zeros to `dimensions`, or to the longest."""
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """The vectors as rows, filled with zeros to the longest."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    width = max(int(lengths.max()), dimensions or 1)
+    width = max(int(lengths.max()), 1)
     matrix = np.zeros((len(lengths), width), np.int64)
     matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix[:, :dimensions]
+    return matrix
+
+
+def _pack(values: np.ndarray) -> bytes:
+    low, high, packed = values.min(), values.max(), BytesIO()
+    fits = (kind for kind in map(np.iinfo, INTEGER_TYPES) if kind.min <= low and high <= kind.max)
+    np.save(packed, values.astype(next(fits).dtype))
+    return packed.getvalue()
+
+
+def _unpack(block: pa.Table) -> Iterator[np.ndarray]:
+    return (np.load(BytesIO(packed)).astype(np.int64) for packed in block["arrays"][0].as_py())
 
 
 @dataclass(frozen=True)
@@ -70,18 +83,6 @@ class ApproximationFile:
             np.maximum.at(highs[:, axis], cells[:, axis], values)
         return cls(ids, vectors, cells, lows, highs)
 
-    def to_row(self) -> dict:
-        arrays = {name: values.tobytes() for name, values in vars(self).items()}
-        return {**arrays, "dimensions": np.int32(self.vectors.shape[1])}
-
-    @classmethod
-    def from_row(cls, row: dict) -> Self:
-        def table(name: str, kind: type = np.int64) -> np.ndarray:
-            return np.frombuffer(row[name], kind).reshape(-1, row["dimensions"])
-
-        ids, cells = np.frombuffer(row["ids"], np.int64), table("cells", np.uint8)
-        return cls(ids, table("vectors"), cells, table("lows"), table("highs"))
-
     def bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the least and the greatest distance that each vector's cells allow."""
         axes = np.arange(self.cells.shape[1])
@@ -114,14 +115,26 @@ class ApproximationFile:
         return rows, distances, read
 
 
-def _in_blocks(vectors: DataFrame, rows_per_block: int, block: str) -> tuple[DataFrame, int]:
-    """The distinct usable vectors with a `key` and a block number, and the number of blocks."""
+def _in_blocks(
+    vectors: DataFrame, rows_per_block: int, arrange: Callable[..., Iterable[np.ndarray]]
+) -> tuple[DataFrame, int]:
+    """A written table of blocks of the distinct usable vectors, and the number of blocks.
+
+    Each `block` has the `arrays` that `arrange` makes of its ids and its matrix of vectors.
+    """
+
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        arrays = arrange(rows["vec_id"].to_numpy(), _matrix(rows["vector"]))
+        return pa.table({"block": [key[0]], "arrays": [list(map(_pack, arrays))]})
+
     usable = vectors.select(
         F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")
     ).where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
-    blocks = max(-(-usable.count() // rows_per_block), 1)
-    keyed = usable.distinct().withColumn("key", F.xxhash64("vec_id", "vector"))
-    return keyed.withColumn(block, F.pmod("key", F.lit(blocks)).cast("int")), blocks
+    # All rows are counted, usable or not, because that reads no vectors.
+    count = max(-(-vectors.count() // rows_per_block), 1)
+    block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count)).cast("int")
+    dealt = usable.distinct().withColumn("block", block).groupBy("block")
+    return materialize(dealt.applyInArrow(pack, "block int, arrays array<binary>"), "blocks"), count
 
 
 @dataclass(frozen=True)
@@ -140,13 +153,10 @@ class VectorIndex:
         if not 1 <= bits <= 8 or rows_per_block < 1:
             raise ValueError("bits must be from 1 to 8, and a block must hold a row")
 
-        def approximate(key: tuple, rows: pa.Table) -> pa.Table:
-            file = ApproximationFile.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), bits)
-            return pa.Table.from_pylist([{"block": np.int32(key[0].as_py()), **file.to_row()}])
+        def approximate(ids: np.ndarray, matrix: np.ndarray) -> Iterable[np.ndarray]:
+            return vars(ApproximationFile.build(ids, matrix, bits)).values()
 
-        dealt, n_blocks = _in_blocks(vectors, rows_per_block, "block")
-        files = dealt.groupBy("block").applyInArrow(approximate, f"block int, {BLOCKS}")
-        return cls(materialize(files, "approximations"), n_blocks)
+        return cls(*_in_blocks(vectors, rows_per_block, approximate))
 
     def search(self, queries: DataFrame, k: int, queries_per_block: int = 8_192) -> DataFrame:
         """Each query's k highest inner products: query_id, rank from 1, vec_id and score.
@@ -159,18 +169,21 @@ class VectorIndex:
         if k < 1 or queries_per_block < 1:
             raise ValueError("k and queries_per_block must be at least 1")
 
-        def scan(block: pa.Table, asked: pa.Table) -> pa.Table:
+        def scan(tile: tuple, block: pa.Table, asked: pa.Table) -> pa.Table:
             found = [np.empty((len(FOUND), 0), np.int64)]
             if block.num_rows and asked.num_rows:
-                file = ApproximationFile.from_row(block.to_pylist()[0])
-                matrix = _matrix(asked["vector"], file.vectors.shape[1])
-                names = zip(asked["vec_id"].to_pylist(), asked["key"].to_pylist())
-                for (own_id, key), query, bounds in zip(names, matrix, file.bounds(matrix)):
+                file, (ids, matrix) = ApproximationFile(*_unpack(block)), _unpack(asked)
+                width = file.vectors.shape[1]
+                matrix = np.pad(matrix[:, :width], ((0, 0), (0, max(width - matrix.shape[1], 0))))
+                # A query's place in the written blocks tells it from others with the same id.
+                keys = (tile[1].as_py() << 32) + np.arange(len(ids))
+                for own_id, key, query, bounds in zip(ids, keys, matrix, file.bounds(matrix)):
                     rows, distances, _ = file.nearest(query, own_id, *bounds, k)
                     found.append(np.broadcast_arrays(own_id, key, file.ids[rows], -distances))
             return pa.table(dict(zip(FOUND, np.hstack(found))))
 
-        dealt, query_blocks = _in_blocks(queries, queries_per_block, "query_block")
+        dealt, query_blocks = _in_blocks(queries, queries_per_block, lambda *arrays: arrays)
+        dealt = dealt.withColumnRenamed("block", "query_block")
         tasks = min(self.n_blocks * query_blocks, 100_000)
 
         def tiles(side: DataFrame, other: str, count: int):

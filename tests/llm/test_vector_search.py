@@ -41,6 +41,15 @@ def test_many_blocks_with_ties_give_the_brute_force_result(spark):
     ]
 
 
+@pytest.mark.parametrize("largest", [127, 255, 32_768, 2**31])
+def test_components_at_the_limits_of_their_stored_type_keep_exact_scores(spark, largest):
+    far = -(2**62)
+    rows = table(spark, [(far, [largest, 0]), (1, [largest - 1, 1]), (2, [0, largest])], VECTORS)
+    asked = table(spark, [(7, [largest, 1]), (7, [-1, largest, 5])], VECTORS)
+    found = VectorIndex.build(rows, rows_per_block=2).search(asked, 1).collect()
+    assert sorted(map(tuple, found)) == [(7, 1, far, largest**2), (7, 1, 2, largest**2)]
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1e30, 1.0]]
     rows = [(0, [1.0, -0.001])] * 2 + [(1, [0.5]), (2, []), (3, [0.0, 1.0, 9.0]), (None, [1.0])]
