@@ -1,15 +1,18 @@
 """Chat formatting of reply trees: choose root-to-leaf paths and write each as one conversation.
 
 Paths are found by self-joins that double their reach, so a depth of d takes about log2(d) of them.
-They carry ids and scores only. Texts are joined once, to the chosen paths.
+They carry ids and scores only. Texts are joined once, to the chosen paths, and gathered in segments
+of a bounded number of turns.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +23,7 @@ from magnetide.llm.ordering import number_rows
 from magnetide.llm.words import whole_text
 from magnetide.scratch import materialize
 
+BRANCH = ("branch", "branch_score", "n_turns")
 DIGEST = pa.schema(
     [
         ("conv_id", pa.int64()),
@@ -82,8 +86,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """The messages on each conversation's best `branches` root-to-leaf paths, or on all of them.
 
     `messages` has conv_id, message_id, parent_id, role, text and score. The result has conv_id,
-    branch (from 1), branch_score, position (from 0), role and text. Branches are ranked by the
-    mean score of their messages, then the longer first, then by the smaller id of the leaf.
+    branch (from 1), branch_score, n_turns, position (from 0), role and text. Branches are ranked by
+    the mean score of their messages, then the longer first, then by the smaller id of the leaf.
 
     A message whose parent is null or not in its conversation is a root. A null score is 0, and a
     null conv_id is a conversation like any other. Messages without an id, and those on or below a
@@ -92,13 +96,16 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     if branches is not None and branches < 1:
         raise ValueError("branches must be at least 1")
     score = F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")
-    nodes = (
-        messages.where(F.col("message_id").isNotNull())
-        .groupBy(_address("conv_id", "message_id").alias("node"))
-        .agg(F.max(F.struct(score, "parent_id", "role", "text")).alias("message"))
-        .select("node", "message.*")
-    )
-    nodes = materialize(nodes, "messages")
+
+    def best(*columns: str) -> DataFrame:
+        return (
+            messages.where(F.col("message_id").isNotNull())
+            .groupBy(_address("conv_id", "message_id").alias("node"))
+            .agg(F.max(F.struct(score, "parent_id", *columns)).alias("message"))
+            .select("node", "message.*")
+        )
+
+    nodes = materialize(best(), "replies")
     parent = _address("node.conv_id", "parent_id")
     rooted, jumps = _climb(nodes.select("node", parent.alias("above"), "score"))
 
@@ -108,13 +115,14 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         "node",
         F.row_number().over(best_first).alias("branch"),
         mean.alias("branch_score"),
+        F.col("depth").alias("n_turns"),
         (F.col("depth") - 1).alias("position"),
     )
     chosen = leaves if branches is None else leaves.where(F.col("branch") <= branches)
     return (
         _unfold(chosen, jumps)
-        .join(nodes, "node")
-        .select("node.conv_id", "branch", "branch_score", "position", "role", "text")
+        .join(best("role", "text"), "node")
+        .select("node.conv_id", *BRANCH, "position", "role", "text")
     )
 
 
@@ -156,7 +164,7 @@ def _unfold(leaves: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:
             F.col("above").alias("node"), (F.col("position") - (1 << level)).alias("position")
         )
         both = F.inline(F.array(F.struct("node", "position"), higher))
-        steps = steps.join(jump, "node", "left").select("branch", "branch_score", both)
+        steps = steps.join(jump, "node", "left").select(*BRANCH, both)
         steps = steps.where(F.col("position") >= 0)
     return steps
 
@@ -165,25 +173,34 @@ def format_paths(
     paths: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Sequence[str] = ("assistant",),
+    turns_per_segment: int = 1_000,
 ) -> DataFrame:
-    """One row per path of `best_paths`: conv_id, branch, branch_score, `text` and `loss_spans`.
+    """Each path of `best_paths` as conv_id, branch, branch_score, `text` and `loss_spans`.
+
+    A path of up to `turns_per_segment` turns is one row. A longer one has `n_segments` rows, whose
+    texts in order of `segment` make up the conversation, so no task has to hold it whole.
 
-    The spans give the start and length, in code points from 0, of the escaped text of each turn by
-    one of `loss_roles`. A null role or text is empty. A path becomes one value, so it has to fit in
-    a task; a tree need not. No messages give no rows.
+    The spans give the start and length, in code points from 0 in their row, of the escaped text of
+    each turn by one of `loss_roles`. A null role or text is empty. No messages give no rows.
     """
+    if turns_per_segment < 1:
+        raise ValueError("turns_per_segment must be at least 1")
+    segments = {
+        "segment": F.floor(F.col("position") / turns_per_segment),
+        "n_segments": F.ceil(F.col("n_turns") / turns_per_segment),
+    }
     role = template.escape(whole_text("role"))
     head, tail = F.concat(F.lit(template.start), role, F.lit(template.body)), f"{template.end}\n"
-    in_path = Window.partitionBy("conv_id", "branch").orderBy("position")
+    in_segment = Window.partitionBy("conv_id", "branch", "segment").orderBy("position")
     length = F.length("body").cast("long")
-    start = F.sum(F.length("turn")).over(in_path) - len(tail) - length
+    start = F.sum(F.length("turn")).over(in_segment) - len(tail) - length
     span = F.struct(start.alias("start"), length.alias("length"))
     turns = F.array_sort(F.collect_list(F.struct("position", "turn")))
     return (
-        paths.withColumn("body", template.escape(whole_text("text")))
+        paths.withColumns({**segments, "body": template.escape(whole_text("text"))})
         .withColumn("turn", F.concat(head, "body", F.lit(tail)))
         .withColumn("span", F.when(F.col("role").isin(*loss_roles), span))
-        .groupBy("conv_id", "branch", "branch_score")
+        .groupBy("conv_id", "branch", "branch_score", *segments)
         .agg(
             F.array_join(turns["turn"], "").alias("text"),
             F.array_sort(F.collect_list("span")).alias("loss_spans"),
@@ -191,34 +208,46 @@ def format_paths(
     )
 
 
-def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Counts and digests (`DIGEST`) taken from the formatted texts and their loss spans alone.
-
-    They equal those of the original turns exactly when formatting has lost nothing.
-    """
-
-    def sha256(text: str) -> str:
-        return hashlib.sha256(text.encode()).hexdigest()
-
-    def digest(row: dict) -> dict:
-        text, spans = row["text"], row["loss_spans"]
+def _digest(segments: Iterable[dict], template: ChatTemplate) -> dict:
+    """The counts and digests of one conversation, a segment at a time."""
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for text, spans in map(itemgetter("text", "loss_spans"), segments):
         turns = template.parse(text)
         masked = (text[span["start"] : span["start"] + span["length"]] for span in spans)
         loss = "".join(map(template.unescape, masked))
-        return {
-            "conv_id": row["conv_id"],
-            "n_turns": len(turns),
-            "turns_sha256": sha256("".join(f"{role}\n{said}\n" for role, said in turns)),
-            "loss_chars": len(loss),
-            "loss_sha256": sha256(loss),
-            "formatted_chars": len(text),
-            "branch": row["branch"],
-        }
+        of_turns.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
+        of_loss.update(loss.encode())
+        n_turns += len(turns)
+        loss_chars += len(loss)
+        formatted_chars += len(text)
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": of_turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": of_loss.hexdigest(),
+        "formatted_chars": formatted_chars,
+    }
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [digest(row.as_py()) for row in batch.to_struct_array()]
-            yield pa.RecordBatch.from_pylist(rows, DIGEST)
 
-    needed = formatted.select("conv_id", "branch", "text", "loss_spans")
-    return needed.mapInArrow(digests, from_arrow_schema(DIGEST))
+def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Each path's counts and digests (`DIGEST`), from its formatted text and loss spans alone.
+
+    They equal those of the original turns exactly when formatting has lost nothing. SHA-256 can
+    only be taken in order, so the segments of a long path are streamed through one task.
+    """
+    path = ["conv_id", "branch"]
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        paths = groupby(rows, itemgetter(*path))
+        found = (dict(zip(path, key)) | _digest(segments, template) for key, segments in paths)
+        return (pa.RecordBatch.from_pylist(list(some), DIGEST) for some in batched(found, 4096))
+
+    needed, whole = [*path, "text", "loss_spans"], F.col("n_segments") == 1
+    in_order = formatted.where(~whole).repartition(*path).sortWithinPartitions(*path, "segment")
+    short, long = (
+        rows.select(needed).mapInArrow(digests, from_arrow_schema(DIGEST))
+        for rows in (formatted.where(whole), in_order)
+    )
+    return short.union(long)
