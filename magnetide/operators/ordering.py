@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from magnetide.functions.clock import HOUR, MINUTE, SECOND, day_of, slot_of
+from magnetide.functions.values import present
 from magnetide.operators.periods import Periods
 from magnetide.scratch import materialize
 
@@ -140,6 +141,23 @@ def newest(rows: DataFrame, n: int, time: str = "ts", ties: Sequence[str] = ())
     return ranked.where(F.col("newer") + F.col("rank") <= n).select(*rows.columns)
 
 
+def newest_complete(rows: DataFrame, n: int, values: Sequence[str]) -> DataFrame:
+    """`newest` among the rows that have `ts` and all `values`, which also break ties.
+
+    Nearly all rows are complete, so the `2 * n` newest of any kind are taken first: finding those
+    reads no values. Only a station with too few complete ones among them is searched further back.
+    """
+    timed, complete = rows.where(present("ts")), present(*values)
+    latest = materialize(newest(timed, 2 * n, ties=values), "newest-rows")
+    too_few = (F.count("*") == 2 * n) & (F.count_if(complete) < n)
+    short = latest.groupBy("station").agg(too_few.alias("short")).where("short")
+    if not short.isEmpty():
+        older = newest(timed.where(complete).join(short, "station", "left_semi"), n, ties=values)
+        latest = latest.join(short, "station", "left_anti").unionByName(older)
+    order = [F.desc(name) for name in ("ts", *values)]
+    return top_rows(latest.where(complete), ["station"], order, n).select(*rows.columns)
+
+
 def with_next(rows: DataFrame, *columns: str) -> DataFrame:
     """Add `day`, `next_ts` and `next_<column>` from the station's following row.
 

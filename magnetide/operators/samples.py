@@ -21,8 +21,8 @@ from magnetide.functions.clock import (
     require_ordered,
 )
 from magnetide.functions.values import finite, present
-from magnetide.operators.asof import readings_since, with_total_field
-from magnetide.operators.ordering import newest
+from magnetide.operators.asof import readings_near, readings_since, with_total_field
+from magnetide.operators.ordering import newest_complete
 from magnetide.scratch import materialize
 
 COMPONENTS = ("x", "y", "z")
@@ -179,7 +179,7 @@ def field_minutes(samples: DataFrame, baselines: DataFrame) -> DataFrame:
 
 def newest_samples(samples: DataFrame, n: int = VIEW_LENGTH) -> DataFrame:
     """Each station's `n` newest samples that have all three components."""
-    found = newest(samples.where(present("ts", *COMPONENTS)), n, ties=COMPONENTS)
+    found = newest_complete(samples.drop("received_at"), n, COMPONENTS)
     return materialize(found.select("station", "ts", *COMPONENTS), "newest-samples")
 
 
@@ -187,8 +187,9 @@ def field_view(
     samples: DataFrame, scalar_readings: DataFrame, stations: DataFrame, models: DataFrame
 ) -> DataFrame:
     """`matched_field_view` of samples that have yet to be given their total field."""
-    starts = samples.groupBy("station").agg(F.min("ts").alias("start"))
-    readings = readings_since(scalar_readings, materialize(starts, "view-starts"))
+    ends = F.min("ts").alias("start"), F.max("ts").alias("end")
+    spans = materialize(with_settings(samples, stations).groupBy("station").agg(*ends), "in-view")
+    readings = readings_since(readings_near(scalar_readings, spans), spans)
     return matched_field_view(with_total_field(samples, readings), stations, models)
 
 

@@ -10,14 +10,8 @@ from pyspark.sql import functions as F
 from magnetide.functions.clock import EPOCH
 from magnetide.functions.values import present
 from magnetide.operators.asof import readings_since, with_total_field
-from magnetide.operators.ordering import top_rows
-from magnetide.operators.samples import (
-    COMPONENTS,
-    VIEW_LENGTH,
-    matched_field_view,
-    newest_samples,
-    with_settings,
-)
+from magnetide.operators.ordering import newest, top_rows
+from magnetide.operators.samples import COMPONENTS, VIEW_LENGTH, matched_field_view, with_settings
 from magnetide.scratch import materialize
 from magnetide.sources.store import Layout
 from magnetide.streaming.job import LiveJob, split_once_caught_up
@@ -59,8 +53,9 @@ class FieldViewJob(LiveJob):
             readings = materialize(rows.where(present("ts", "f")), "scalar-readings", self.spark)
             split_once_caught_up(readings, "received_at", self.readings)
             self.readings.append_batch(readings, batch_id, self.readings.partitions_of(readings))
-            matched = self._matched(newest_samples(rows, self.n), readings)
-            self.samples.replace(matched, batch_id=batch_id)
+            complete = rows.where(present("ts", *COMPONENTS)).select(*_KEYS, *COMPONENTS)
+            latest = materialize(newest(complete, self.n, ties=COMPONENTS), "newest-samples")
+            self.samples.replace(self._matched(latest, readings), batch_id=batch_id)
         self.view.replace(matched_field_view(self.samples.read(), self.stations, self.models))
 
     def _matched(self, new_samples: DataFrame, new_readings: DataFrame) -> DataFrame:

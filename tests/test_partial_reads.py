@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from magnetide.functions import clock
-from magnetide.operators import minutes
+from magnetide.operators import minutes, ordering
+from magnetide.operators.asof import readings_near
 from magnetide.operators.inventory import Inventory
 from magnetide.operators.ordering import newest
 from magnetide.operators.periods import MAX_RANGES, Periods
-from magnetide.operators.samples import Readings
+from magnetide.operators.samples import Readings, field_view, newest_samples
 from magnetide.operators.spectral import disturbance_view
 from magnetide.plans.disturbance import _newest_days
 from magnetide.plans.k_index import backfill_k, compute_k
@@ -109,3 +110,38 @@ def test_recent_views_scan_only_needed_days_however_long_a_station_is_silent(spa
     for view in views:
         assert days_scanned(view) == {"2025-01-01", "2026-01-01"}
         assert_same(view.select("station", "ts"), pd.DataFrame(rows).iloc[[1, 5], :2])
+
+
+def test_the_newest_samples_are_found_behind_any_number_of_incomplete_ones(spark):
+    complete_days = {"AAA": range(9), "BBB": (0, 1, 2, 8), "CCC": (4,), "DDD": ()}
+    rows = [
+        {"station": station, "ts": CUTOVER + day * DAY, "x": float(day), "y": y, "z": 0.0}
+        for station, days in complete_days.items()
+        for day in range(9)
+        for y in [0.0 if day in days else None]
+    ]
+    found = newest_samples(as_spark(spark, "variometer", rows), 2).select("station", "x").collect()
+    assert sorted(found) == [("AAA", 7), ("AAA", 8), ("BBB", 2), ("BBB", 8), ("CCC", 4)]
+
+
+def test_the_whole_record_is_counted_without_reading_its_components(tiny):
+    with mock.patch.object(ordering, "materialize", wraps=ordering.materialize) as written:
+        newest_samples(tiny["variometer"])
+    counting = written.call_args_list[0].args[0]._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"ReadSchema: (\S+)", counting) == ["struct<station:string,ts:timestamp>"]
+
+
+def test_scalar_readings_come_from_the_days_in_view_unless_the_last_is_older(spark, tmp_path):
+    noon, codes = CUTOVER + 12 * HOUR, ["AAA", "BBB", "CCC"]
+    times = [noon - 30 * DAY, noon, noon - 400 * DAY, noon - 365 * DAY, noon + MINUTE]
+    rows = {"station": ["AAA"] * 2 + ["BBB"] * 3, "ts": times, "f": [1.0, 2.0, 3.0, 4.0, 5.0]}
+    daily = as_spark(spark, "scalar_readings", rows).withColumn("day", clock.day_of("ts"))
+    daily.write.partitionBy("day").parquet(str(tmp_path / "scalar_readings.parquet"))
+    readings = Dataset(spark, str(tmp_path))["scalar_readings"]
+    samples = as_spark(spark, "variometer", {"station": codes, "ts": noon})
+    stations = as_spark(spark, "stations", register(*codes))
+
+    view = field_view(samples, readings, stations, Products(spark, str(tmp_path)).models())
+    assert dict(view.select("station", "f").collect()) == {"AAA": 2, "BBB": 4, "CCC": None}
+    spans = samples.where("station = 'AAA'").selectExpr("station", "ts AS start", "ts AS end")
+    assert days_scanned(readings_near(readings, spans)) == {"2026-01-01"}
