@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from functools import partial
+from itertools import batched, chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from magnetide.llm.words import Words, from_bytes, raw_bytes, slices, whole_text
+from magnetide.llm.words import Words, bounds_of, from_bytes, raw_bytes, slices, whole_text
 
 ID_TYPE = np.dtype("<u4")
 PIECES = pa.schema(
@@ -44,48 +46,67 @@ def _encode_texts(tokenizer: Tokenizer, parts: Iterator[pa.RecordBatch]) -> Enco
             yield doc_id, np.array(ids, ID_TYPE).tobytes()
 
 
+class _SplitTexts(NamedTuple):
+    """Texts as `Words`, with each distinct word cut into lower-cased plain letters and the rest."""
+
+    doc_ids: list[int | None]
+    codes: np.ndarray
+    bounds: np.ndarray
+    letters: pa.Array
+    rest: pa.Array
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> _SplitTexts:
+        words = Words.split(rows["text"])
+        distinct = words.vocabulary.cast(pa.string())
+        plain = pc.match_substring_regex(distinct, PLAIN_WORD)
+        letters = pc.if_else(plain, pc.ascii_rtrim(distinct, CLOSING_MARKS), "")
+        data, bounds = raw_bytes(distinct)
+        cuts = np.repeat(bounds, 2)[:-1]
+        cuts[1::2] += pc.binary_length(letters).to_numpy()
+        rest = from_bytes(data, cuts).take(np.arange(1, len(cuts), 2)).cast(pa.string())
+        codes = words.codes.astype(np.int32)
+        return cls(rows["doc_id"].to_pylist(), codes, words.bounds, pc.utf8_lower(letters), rest)
+
+
 def _encode_words(tokenizer: Tokenizer, parts: Iterator[pa.RecordBatch]) -> Encoded:
     """As `_encode_texts`, for a tokenizer that lower-cases and drops white space.
 
-    Such a tokenizer treats each word alone, so a word is encoded once per group of slices.
+    Such a tokenizer treats each word alone, so a word is encoded once per group of slices. Only
+    one group is held at a time.
     """
-    split = ((rows["doc_id"].to_pylist(), Words.split(rows["text"])) for rows in parts)
-    for group in batched(split, SLICES_PER_VOCABULARY):
-        coded = pa.concat_arrays([words.vocabulary for _, words in group]).dictionary_encode()
-        ids = _word_ids(tokenizer, coded.dictionary.cast(pa.large_string()))
-        codes = coded.indices.to_numpy()
-        for doc_ids, words in group:
-            data, bounds = raw_bytes(ids.take(codes[words.codes]))
-            yield from zip(doc_ids, (data[a:b] for a, b in pairwise(bounds[words.bounds].tolist())))
-            codes = codes[len(words.vocabulary) :]
-
-
-def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    groups = batched(map(_SplitTexts.of, parts), SLICES_PER_VOCABULARY)
+    return chain.from_iterable(map(partial(_encode_group, tokenizer), groups))
+
+
+def _encode_group(tokenizer: Tokenizer, group: tuple[_SplitTexts, ...]) -> Encoded:
     """Plain letters go straight to the tokenizer's model, and all else through all its steps."""
     model_only = Tokenizer(tokenizer.model)
     model_only.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-    plain = pc.match_substring_regex(words, PLAIN_WORD)
-    letters = pc.if_else(plain, pc.ascii_rtrim(words, CLOSING_MARKS), "")
-    data, bounds = raw_bytes(words)
-    cuts = np.repeat(bounds, 2)[:-1]
-    cuts[1::2] += pc.binary_length(letters).to_numpy()
-    rest = from_bytes(data, cuts).take(np.arange(1, len(cuts), 2)).cast(pa.large_string())
-    return pc.binary_join_element_wise(
-        _ids_of_each(model_only, pc.utf8_lower(letters)),
-        _ids_of_each(tokenizer, rest),
-        pa.scalar(b"", pa.large_binary()),
-    )
-
-
-def _ids_of_each(tokenizer: Tokenizer, strings: pa.Array) -> pa.Array:
-    coded, found = strings.dictionary_encode(), [pa.array([], pa.large_binary())]
+    of_letters = _ids_of_each(model_only, [texts.letters for texts in group])
+    of_rest = _ids_of_each(tokenizer, [texts.rest for texts in group])
+    for texts, *halves in zip(group, of_letters, of_rest):
+        ids = pc.binary_join_element_wise(*halves, pa.scalar(b"", pa.large_binary()))
+        data, bounds = raw_bytes(ids.take(texts.codes))
+        ends = pairwise(bounds[texts.bounds].tolist())
+        yield from zip(texts.doc_ids, (data[start:end] for start, end in ends))
+
+
+def _ids_of_each(tokenizer: Tokenizer, strings: list[pa.Array]) -> Iterator[pa.Array]:
+    """For each array, the ids of its strings."""
+    coded = pa.chunked_array(strings).dictionary_encode().combine_chunks()
+    # Arrow would keep the memory of that hash table, which the tokenizer and NumPy cannot use.
+    pa.default_memory_pool().release_unused()
+    found = [pa.array([], pa.large_binary())]
     for start in range(0, len(coded.dictionary), WORDS_PER_CALL):
         some = coded.dictionary[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False)
         encoded = tokenizer.encode(some.tolist(), is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
         ids = np.array(encoded.ids, ID_TYPE)
         found.append(from_bytes(ids.tobytes(), bounds * ids.itemsize))
-    return pa.concat_arrays(found).take(coded.indices)
+    known, codes = pa.concat_arrays(found), coded.indices
+    ends = pairwise(bounds_of(list(map(len, strings))))
+    return (known.take(codes[start:end]) for start, end in ends)
 
 
 def tokenize_pieces(
