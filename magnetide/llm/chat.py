@@ -120,7 +120,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     )
     chosen = leaves if branches is None else leaves.where(F.col("branch") <= branches)
     return (
-        _unfold(chosen, jumps)
+        materialize(_unfold(chosen, jumps), "paths")
         .join(best("role", "text"), "node")
         .select("node.conv_id", *BRANCH, "position", "role", "text")
     )
