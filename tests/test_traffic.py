@@ -14,6 +14,7 @@ from magnetide.operators.despiking import minute_parts
 from magnetide.operators.inventory import Inventory
 from magnetide.operators.quiet_days import summarise_days
 from magnetide.operators.samples import Readings
+from magnetide.streaming.clean_minutes import CleanMinutesJob
 from tests.compare import assert_same
 from tests.made_up import CUTOVER, SECOND, as_spark, register
 from tests.traffic import shuffled
@@ -61,3 +62,10 @@ def test_cell_masks_give_the_rows_of_a_join_on_either_side_of_the_bound(spark, b
 def test_samples_are_despiked_and_summarised_for_a_few_bytes_each(samples):
     assert shuffled(minute_parts(samples))["bytes"] < 3 * N_SAMPLES
     assert shuffled(summarise_days(samples.withColumnRenamed("x", "h")))["rows"] < 200
+
+
+def test_landed_samples_are_matched_with_their_hours_unshuffled(samples, stations, tmp_path):
+    job = CleanMinutesJob(stations, str(tmp_path))
+    job.process(samples, batch_id=0)
+    found = job.samples_in(job.hours.read().select("station", "slot", "ts"))
+    assert (found.count(), shuffled(found)["rows"]) == (N_SAMPLES, 0)
