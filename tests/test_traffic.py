@@ -15,6 +15,7 @@ from magnetide.operators.inventory import Inventory
 from magnetide.operators.ordering import newest
 from magnetide.operators.quiet_days import summarise_days
 from magnetide.operators.samples import Readings
+from magnetide.operators.variables import preview
 from magnetide.sources import exports
 from magnetide.streaming.clean_minutes import CleanMinutesJob
 from tests.compare import assert_same
@@ -78,3 +79,9 @@ def test_views_shuffle_neither_whole_hours_nor_exported_text(spark, samples, sta
     exports.export_variable({"variometer": samples, "stations": stations}, "h", str(tmp_path))
     lines = exports.read_exports(spark, str(tmp_path))
     assert (lines.count(), shuffled(lines)["rows"]) == (N_SAMPLES + 2, 0)
+
+
+def test_a_preview_shuffles_only_the_rows_at_its_probes(samples, stations):
+    thinned = preview({"variometer": samples, "stations": stations}, ["h"], points=20)
+    assert thinned.where("ts = probe_ts").count() == thinned.count() == 14
+    assert shuffled(thinned)["rows"] < N_SAMPLES / 100
