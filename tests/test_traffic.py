@@ -16,6 +16,7 @@ from magnetide.operators.ordering import newest
 from magnetide.operators.quiet_days import summarise_days
 from magnetide.operators.samples import Readings
 from magnetide.operators.variables import preview
+from magnetide.plans.k_index import _unchanged
 from magnetide.sources import exports
 from magnetide.streaming.clean_minutes import CleanMinutesJob
 from tests.compare import assert_same
@@ -85,3 +86,15 @@ def test_a_preview_shuffles_only_the_rows_at_its_probes(samples, stations):
     thinned = preview({"variometer": samples, "stations": stations}, ["h"], points=20)
     assert thinned.where("ts = probe_ts").count() == thinned.count() == 14
     assert shuffled(thinned)["rows"] < N_SAMPLES / 100
+
+
+def test_only_curves_with_a_saved_counterpart_are_moved_for_comparison(spark):
+    built = spark.range(200).selectExpr(
+        "'AAA' AS station",
+        "date_from_unix_date(int(id)) AS day",
+        "transform(sequence(1, 1440), m -> sin(m + 1440 * id)) AS curve",
+        *(f"1 AS {name}" for name in ("sr_start", "sr_end", "quiet_days_used", "sr_months_used")),
+    )
+    unchanged = _unchanged(built.where("unix_date(day) < 2"), built)
+    assert unchanged.count() == 2
+    assert shuffled(unchanged)["bytes"] < 10 * 1440 * 8
