@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from magnetide.operators import lookups
+from magnetide.operators.closes import day_stretches
 from magnetide.operators.despiking import minute_parts
 from magnetide.operators.inventory import Inventory
 from magnetide.operators.ordering import newest
@@ -98,3 +99,15 @@ def test_only_curves_with_a_saved_counterpart_are_moved_for_comparison(spark):
     unchanged = _unchanged(built.where("unix_date(day) < 2"), built)
     assert unchanged.count() == 2
     assert shuffled(unchanged)["bytes"] < 10 * 1440 * 8
+
+
+def test_days_are_sliced_for_their_closes_unshuffled(spark):
+    days = spark.range(1).select(
+        F.lit("AAA").alias("station"),
+        F.lit(CUTOVER.date()).alias("day"),
+        F.array_repeat(F.lit(1.0), 1440).alias("minutes"),
+    )
+    times = [CUTOVER + seconds * SECOND for seconds in (10_800, 10_800, 21_601)]
+    found = day_stretches(days, as_spark(spark, "k_store", {"station": "AAA", "time_calc": times}))
+    assert found.select(F.size("minutes")).collect() == [(180,)]
+    assert shuffled(found)["rows"] == 0
