@@ -17,8 +17,10 @@ from magnetide.operators.ordering import newest
 from magnetide.operators.quiet_days import summarise_days
 from magnetide.operators.samples import Readings
 from magnetide.operators.variables import preview
+from magnetide.plans import disturbance
 from magnetide.plans.k_index import _unchanged
 from magnetide.sources import exports
+from magnetide.sources.products import Products
 from magnetide.streaming.clean_minutes import CleanMinutesJob
 from tests.compare import assert_same
 from tests.made_up import CUTOVER, SECOND, as_spark, register
@@ -111,3 +113,20 @@ def test_days_are_sliced_for_their_closes_unshuffled(spark):
     found = day_stretches(days, as_spark(spark, "k_store", {"station": "AAA", "time_calc": times}))
     assert found.select(F.size("minutes")).collect() == [(180,)]
     assert shuffled(found)["rows"] == 0
+
+
+def test_decomposed_minutes_are_not_shuffled_to_meet_the_register(spark, stations, tmp_path):
+    times = pd.date_range(CUTOVER, periods=3000, freq="min")
+    rows = {"station": "AAA", "ts": times, "e_avg": np.sin(np.arange(3000))}
+    products = Products(spark, str(tmp_path))
+    products["disturbance_store"].append(as_spark(spark, "disturbance_store", rows))
+    moved, write = [], disturbance.materialize
+
+    def measuring(parts, label):
+        moved.append(shuffled(parts)["rows"])
+        return write(parts, label)
+
+    with mock.patch.object(disturbance, "materialize", measuring):
+        outcome = disturbance.decompose_history(stations, products)
+    assert outcome.rows.where("updated").count() == len(times)
+    assert moved[0] < len(times) / 10
