@@ -14,6 +14,7 @@ from magnetide.operators.closes import day_stretches
 from magnetide.operators.despiking import minute_parts
 from magnetide.operators.inventory import Inventory
 from magnetide.operators.ordering import newest
+from magnetide.operators.packed import pack, summarise_packed
 from magnetide.operators.quiet_days import summarise_days
 from magnetide.operators.samples import Readings
 from magnetide.operators.variables import preview
@@ -130,3 +131,21 @@ def test_decomposed_minutes_are_not_shuffled_to_meet_the_register(spark, station
         outcome = disturbance.decompose_history(stations, products)
     assert outcome.rows.where("updated").count() == len(times)
     assert moved[0] < len(times) / 10
+
+
+def test_a_task_holds_the_minutes_of_only_a_few_days_at_once(spark):
+    rows = spark.range(1000).selectExpr("id", "timestamp_seconds(id) AS ts", "1.0D AS h")
+
+    class Figures(dict):
+        alive = 0
+
+        def __del__(self):
+            Figures.alive -= 1
+
+    def summarise(micros, values):
+        Figures.alive += 1
+        return Figures(held=Figures.alive)
+
+    days = summarise_packed(pack(rows, ["id"], "h").coalesce(1), summarise, "held int")
+    count, most = days.agg(F.count("*"), F.max("held")).first()
+    assert count == 1000 and most <= 256
