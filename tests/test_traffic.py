@@ -149,3 +149,9 @@ def test_a_task_holds_the_minutes_of_only_a_few_days_at_once(spark):
     days = summarise_packed(pack(rows, ["id"], "h").coalesce(1), summarise, "held int")
     count, most = days.agg(F.count("*"), F.max("held")).first()
     assert count == 1000 and most <= 256
+
+
+def test_saved_tables_are_compressed_with_zstd(spark, tmp_path):
+    rows = as_spark(spark, "archive_minutes", {"station": ["AAA"], "ts": CUTOVER, "h": 1.0})
+    Products(spark, str(tmp_path))["archive_minutes"].replace(rows)
+    assert {path.suffixes[-2] for path in tmp_path.rglob("part-*.parquet")} == {".zstd"}
