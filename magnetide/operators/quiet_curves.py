@@ -23,6 +23,7 @@ from magnetide.functions.curves import SPLINE, coefficient_map, curve_map, fit_q
 from magnetide.functions.values import present
 from magnetide.operators.lookups import broadcast_if_small
 from magnetide.operators.ordering import spread
+from magnetide.operators.packed import small_batches
 from magnetide.operators.quiet_days import STATION_DAY, Lookback, choose_lookback
 from magnetide.scratch import materialize
 
@@ -117,7 +118,7 @@ def _fit_days(
     """Add the columns that `fit` makes of the `anchors`, given as a matrix with a row per day."""
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             anchors = batch["anchors"].flatten().to_numpy().reshape(-1, HOURS_PER_DAY)
             for name, values in fit(anchors).items():
                 batch = batch.append_column(name, pa.array(list(values)))

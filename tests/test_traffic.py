@@ -15,6 +15,7 @@ from magnetide.operators.despiking import minute_parts
 from magnetide.operators.inventory import Inventory
 from magnetide.operators.ordering import newest
 from magnetide.operators.packed import pack, summarise_packed
+from magnetide.operators.quiet_curves import _fit_days
 from magnetide.operators.quiet_days import summarise_days
 from magnetide.operators.samples import Readings
 from magnetide.operators.variables import preview
@@ -155,3 +156,9 @@ def test_saved_tables_are_compressed_with_zstd(spark, tmp_path):
     rows = as_spark(spark, "archive_minutes", {"station": ["AAA"], "ts": CUTOVER, "h": 1.0})
     Products(spark, str(tmp_path))["archive_minutes"].replace(rows)
     assert {path.suffixes[-2] for path in tmp_path.rglob("part-*.parquet")} == {".zstd"}
+
+
+def test_curves_are_fitted_to_a_few_days_at_once(spark):
+    days = spark.range(0, 1000, 1, 1).select(F.array_repeat(F.lit(1.0), 24).alias("anchors"))
+    fitted = _fit_days(days, lambda some: {"held": np.full(len(some), len(some))}, "held bigint")
+    assert tuple(fitted.agg(F.count("*"), F.max("held")).first()) == (1000, 128)
