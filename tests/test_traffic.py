@@ -24,6 +24,7 @@ from magnetide.plans.k_index import _unchanged
 from magnetide.sources import exports
 from magnetide.sources.products import Products
 from magnetide.streaming.clean_minutes import CleanMinutesJob
+from magnetide.streaming.replay import replay
 from tests.compare import assert_same
 from tests.made_up import CUTOVER, SECOND, as_spark, register
 from tests.traffic import shuffled
@@ -162,3 +163,11 @@ def test_curves_are_fitted_to_a_few_days_at_once(spark):
     days = spark.range(0, 1000, 1, 1).select(F.array_repeat(F.lit(1.0), 24).alias("anchors"))
     fitted = _fit_days(days, lambda some: {"held": np.full(len(some), len(some))}, "held bigint")
     assert tuple(fitted.agg(F.count("*"), F.max("held")).first()) == (1000, 128)
+
+
+def test_a_stream_lands_days_side_by_side_in_its_own_session(spark, samples, stations, tmp_path):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    job = CleanMinutesJob(stations, str(tmp_path))
+    job.process = lambda batch, _: seen.append(int(batch.sparkSession.conf.get(setting)))
+    replay([samples], job.start, deliveries=1)
+    assert seen[0] > 1 and spark.conf.get(setting) == "0"
