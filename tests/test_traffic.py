@@ -17,7 +17,7 @@ from magnetide.operators.ordering import newest
 from magnetide.operators.packed import pack, summarise_packed
 from magnetide.operators.quiet_curves import _fit_days
 from magnetide.operators.quiet_days import summarise_days
-from magnetide.operators.samples import Readings
+from magnetide.operators.samples import Readings, mean_duplicates
 from magnetide.operators.variables import preview
 from magnetide.plans import disturbance
 from magnetide.plans.k_index import _unchanged
@@ -171,3 +171,21 @@ def test_a_stream_lands_days_side_by_side_in_its_own_session(spark, samples, sta
     job.process = lambda batch, _: seen.append(int(batch.sparkSession.conf.get(setting)))
     replay([samples], job.start, deliveries=1)
     assert seen[0] > 1 and spark.conf.get(setting) == "0"
+
+
+def test_duplicates_are_averaged_as_by_sql_without_shuffling_each_time(spark, samples):
+    odd = spark.sql(
+        """
+        SELECT station, timestamp_micros(micros) AS ts, double(x), double(y), double(NULL) AS z
+        FROM VALUES ('AAA', -1, 'NaN', '1'), ('AAA', -1, '2', NULL), (NULL, 0, 'Infinity', '-0.0'),
+                    (NULL, 0, '1', '3'), (NULL, 1, NULL, NULL), ('AAA', NULL, '1', '1')
+             AS t(station, micros, x, y)
+        """
+    )
+    repeated = samples.where("x > 1").withColumn("x", F.lit(0.5))
+    rows = odd.union(samples.union(repeated).select(*odd.columns))
+    means = (F.avg(name).alias(name) for name in "xyz")
+    by_time = rows.dropna(subset="ts").groupBy("station", "ts")
+    expected, found = by_time.agg(F.count("*").alias("n"), *means), mean_duplicates(rows)
+    assert found.count() == N_SAMPLES + 3 and found.exceptAll(expected).isEmpty()
+    assert shuffled(found)["rows"] < N_SAMPLES / 100
