@@ -189,3 +189,10 @@ def test_duplicates_are_averaged_as_by_sql_without_shuffling_each_time(spark, sa
     expected, found = by_time.agg(F.count("*").alias("n"), *means), mean_duplicates(rows)
     assert found.count() == N_SAMPLES + 3 and found.exceptAll(expected).isEmpty()
     assert shuffled(found)["rows"] < N_SAMPLES / 100
+
+
+def test_samples_travel_packed_to_their_export_files(samples):
+    rows = samples.select("station", "ts", F.nullif("x", F.lit(0.0)).alias("value"))
+    ordered = exports._in_file_order(rows, exports.LINES_PER_FILE)
+    assert_same(ordered.dropna(subset="ts").select(*rows.columns), rows, 0)
+    assert shuffled(ordered)["bytes"] < 3 * N_SAMPLES
