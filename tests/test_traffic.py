@@ -196,3 +196,17 @@ def test_samples_travel_packed_to_their_export_files(samples):
     ordered = exports._in_file_order(rows, exports.LINES_PER_FILE)
     assert_same(ordered.dropna(subset="ts").select(*rows.columns), rows, 0)
     assert shuffled(ordered)["bytes"] < 3 * N_SAMPLES
+
+
+def test_short_exports_share_a_task_and_keep_their_own_headers(spark, tmp_path):
+    codes = [f"S{number:02}" for number in range(30)]
+    tables = {
+        "stations": as_spark(spark, "stations", register(*codes)),
+        "k_store": as_spark(spark, "k_store", {"station": codes, "time_calc": CUTOVER, "k_est": 3}),
+    }
+    exports.export_variable(tables, "k", str(tmp_path), exports.IAGA)
+    paths = sorted(tmp_path.glob("*/station=*/*.txt"))
+    assert len({path.name for path in paths}) == 1
+    for code, path in zip(codes, paths, strict=True):
+        lines = path.read_text().splitlines()
+        assert f"{code} Observatory" in lines[1] and lines[3:] == [f"{CUTOVER}   3"]
