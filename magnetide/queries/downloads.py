@@ -12,7 +12,7 @@ from magnetide.queries.samples import ABSOLUTE_FIELD_SQL
 from magnetide.scratch import concurrently, new_folder
 from magnetide.sources import iaga
 from magnetide.sources.dataset import Dataset, Source
-from magnetide.sources.exports import CSV, IAGA, TextFormat, export_variable, read_exports
+from magnetide.sources.exports import CSV, IAGA_GZIP, TextFormat, export_variable, read_exports
 from magnetide.sources.files import read_folder
 
 VARIABLE_VALUES_SQL = f"""
@@ -109,8 +109,8 @@ EXPORT_CSV_SQL = EXPORT_LINES_SQL.format(
 
 
 def export_iaga_text(spark: SparkSession, folder: Source) -> DataFrame:
-    """Export declination and total field under IAGA-style headers, and read them back."""
-    return _export_and_read(spark, folder, ("d", "f"), IAGA)
+    """Export declination and total field as gzipped IAGA-style text, and read them back."""
+    return _export_and_read(spark, folder, ("d", "f"), IAGA_GZIP)
 
 
 EXPORT_IAGA_TEXT_SQL = EXPORT_LINES_SQL.format(

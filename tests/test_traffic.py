@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from unittest import mock
 
 import numpy as np
@@ -21,6 +22,7 @@ from magnetide.operators.samples import Readings, mean_duplicates
 from magnetide.operators.variables import preview
 from magnetide.plans import disturbance
 from magnetide.plans.k_index import _unchanged
+from magnetide.queries import downloads
 from magnetide.sources import exports
 from magnetide.sources.products import Products
 from magnetide.streaming.clean_minutes import CleanMinutesJob
@@ -210,3 +212,23 @@ def test_short_exports_share_a_task_and_keep_their_own_headers(spark, tmp_path):
     for code, path in zip(codes, paths, strict=True):
         lines = path.read_text().splitlines()
         assert f"{code} Observatory" in lines[1] and lines[3:] == [f"{CUTOVER}   3"]
+
+
+def test_iaga_downloads_take_a_fraction_of_their_text_on_disk(spark, samples, stations, tmp_path):
+    readings = as_spark(spark, "scalar_readings", {"station": ["AAA"], "ts": CUTOVER, "f": 1.0})
+    tables = {"stations": stations, "variometer": samples, "scalar_readings": readings}
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    target = tmp_path / "exports"
+    with mock.patch.object(downloads, "new_folder", return_value=str(target)):
+        found = sorted(downloads.export_iaga_text(spark, str(tmp_path)).collect())
+    on_disk = sum(path.stat().st_size for path in target.rglob("part-*"))
+    assert len(found) == N_SAMPLES + 1 + 3 * 3
+    assert on_disk < sum(len(row.line) for row in found) / 4
+
+    numbers, lines = zip(*(row[2:] for row in found if row[:2] == ("AAA", "d")))
+    paths = sorted(target.glob("variable=d/station=AAA/*.txt.gz"))
+    files = [tuple(gzip.decompress(path.read_bytes()).decode().splitlines()) for path in paths]
+    assert numbers == tuple(range(1, N_SAMPLES // 2 + 4)) and "AAA Observatory" in lines[1]
+    assert {file[:3] for file in files} == {lines[:3]}
+    assert [line for file in files for line in file[3:]] == list(lines[3:]) == sorted(lines[3:])
